@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.geo import cell_index
@@ -98,20 +99,19 @@ def classify_points(points: DataFrame, terms: DataFrame, lon: str = "lon", lat:
 
 def nearest_in_group(left: DataFrame, right: DataFrame, group: list[str], left_key: list[str],
                      order: list[str], payload: list[str],
-                     levels: tuple[float, ...] = (0.05, 0.5, 5.0, 1000.0),
+                     levels: tuple[float, ...] = (0.1, 2.0, 1000.0),
                      lat: str = "lat", lon: str = "lon") -> DataFrame:
     """For each left row, the right row of the same group with the smallest
     planar distance in degrees (ties broken by ``order``), as columns
     ``payload`` prefixed ``nn_`` plus ``dist``.  Left rows whose group has no
     right row are dropped.  Left key columns must identify left rows."""
-    r_cols = [F.col(c).alias(f"nn_{c}") for c in (lat, lon, *order, *payload)
-              if c not in (lat, lon)] + [F.col(lat).alias("nn_lat"), F.col(lon).alias("nn_lon")]
-    right = right.select(*group, *r_cols)
-    remaining = left
+    extra = list(dict.fromkeys(c for c in (*order, *payload) if c not in (lat, lon)))
+    r_cols = [F.col(c).alias(f"nn_{c}") for c in extra] + [F.col(lat).alias("nn_lat"), F.col(lon).alias("nn_lon")]
+    right = right.select(*group, *r_cols).persist(StorageLevel.MEMORY_AND_DISK)
+    remaining = left.select(*left_key, *[g for g in group if g not in left_key], lat, lon)
     found = []
     for i, size in enumerate(levels):
-        l = remaining.select(*left_key, *[g for g in group if g not in left_key], lat, lon)
-        l = l.withColumns({"_cx": cell_index(F.col(lon), size), "_cy": cell_index(F.col(lat), size)})
+        l = remaining.withColumns({"_cx": cell_index(F.col(lon), size), "_cy": cell_index(F.col(lat), size)})
         l = (l.withColumn("_dx", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
              .withColumn("_dy", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
              .withColumns({"_ncx": F.col("_cx") + F.col("_dx"), "_ncy": F.col("_cy") + F.col("_dy")})
@@ -122,13 +122,18 @@ def nearest_in_group(left: DataFrame, right: DataFrame, group: list[str], left_k
         dist = F.sqrt(F.pow(F.col(lat) - F.col("nn_lat"), 2) + F.pow(F.col(lon) - F.col("nn_lon"), 2))
         best = (j.withColumn("dist", dist)
                 .groupBy(*left_key)
-                .agg(F.min(F.struct("dist", *[f"nn_{c}" for c in order],
-                                    *[f"nn_{c}" for c in payload if c not in order], "nn_lat", "nn_lon")).alias("b"))
+                .agg(F.min(F.struct("dist", *[f"nn_{c}" for c in extra], "nn_lat", "nn_lon")).alias("b"))
                 .select(*left_key, "b.*"))
         last = i == len(levels) - 1
-        settled = best if last else best.where(F.col("dist") <= size)
+        if last:
+            found.append(best)
+            break
+        # one row per unsettled left row: small, kept so that later levels
+        # and the final union do not recompute earlier joins
+        best = best.persist(StorageLevel.MEMORY_AND_DISK)
+        settled = best.where(F.col("dist") <= size)
         found.append(settled)
-        if not last:
-            remaining = remaining.join(settled.select(*left_key), left_key, "left_anti")
+        remaining = remaining.join(settled.select(*left_key), left_key, "left_anti").persist(
+            StorageLevel.MEMORY_AND_DISK)
     res = reduce(lambda a, b: a.unionByName(b), found)
     return left.join(res, left_key)
