@@ -74,18 +74,21 @@ def _norm(v):
         v = float(v)
     if v is pd.NA:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return None
     return v
 
 
+def _key(t):
+    return tuple((x is None, str(type(x)), (round(x, 5) if isinstance(x, float) else x) if x is not None else 0)
+                 for x in t)
+
+
 def normalize_rows(rows, columns):
     out = []
     for r in rows:
         out.append(tuple(_norm(r[c]) for c in columns))
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
+    return sorted(out, key=_key)
 
 
 def assert_same_rows(actual, expected, columns, rel=1e-6):
