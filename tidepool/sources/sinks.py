@@ -13,7 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -52,10 +52,17 @@ def write_sorted(df: DataFrame, path: str, sort: list[str], partition_by: list[s
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], sort: list[str] | None = None,
                       dynamic: bool = False) -> None:
     """Write with a folder per partition value.  With ``dynamic`` only the
-    partitions present in ``df`` are replaced; others are left untouched."""
-    out = df.repartition(*partition_by)
-    if sort:
-        out = out.sortWithinPartitions(*partition_by, *sort)
+    partitions present in ``df`` are replaced; others are left untouched.
+
+    Rows are range-partitioned on the folder columns followed by the sort
+    key (or a row hash when there is none), so a small folder value lands in
+    one task and one file while a heavy one is split over several tasks
+    instead of all its rows going to one."""
+    order = [F.col(c) for c in (*partition_by, *(sort or []))]
+    if not sort:
+        hashable = [F.col(f.name) for f in df.schema.fields if not f.dataType.typeName() == "map"]
+        order.append(F.xxhash64(*hashable))
+    out = df.repartitionByRange(*order).sortWithinPartitions(*order)
     (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
      .partitionBy(*partition_by).parquet(path))
