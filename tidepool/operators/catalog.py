@@ -1,8 +1,12 @@
 """Catalog maintenance over metadata sheets and catalog tables.
 
 The catalog tables (datasets, variables, keywords, references, links,
-vocabularies) are small; joins against them are broadcast.  Data-sized
-inputs (observations) only enter through aggregates computed beforehand.
+vocabularies) are small.  Joins against them carry no broadcast hint: the
+planner broadcasts a side whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold`` and adaptive execution re-plans with
+the measured size, falling back to a sort-merge join when a catalog grows
+beyond it.  Data-sized inputs (observations) only enter through aggregates
+computed beforehand.
 """
 
 from __future__ import annotations
@@ -56,7 +60,7 @@ def vocabulary(terms: DataFrame, kind: str) -> DataFrame:
 def lookup_ids(df: DataFrame, terms: DataFrame, label_col: str, kind: str, out: str) -> DataFrame:
     """Attach the vocabulary id of ``label_col`` (trimmed, case ignored); null,
     blank and unknown labels get 0."""
-    vocab = F.broadcast(vocabulary(terms, kind))
+    vocab = vocabulary(terms, kind)
     key = F.lower(trim_ws(F.col(label_col)))
     j = df.withColumn("_key", key).join(vocab, "_key", "left")
     return j.withColumn(out, F.coalesce(F.col("_id"), F.lit(0)).cast("bigint")).drop("_key", "_id")
@@ -112,13 +116,13 @@ def declared_cruise_names(sheets: DataFrame) -> DataFrame:
 def link_cruises(names: DataFrame, cruises: DataFrame, name_col: str = "cruise_name") -> DataFrame:
     """Rows of ``names`` joined to every cruise whose name or nickname equals
     ``name_col`` ignoring case."""
-    aliases = F.broadcast(cruise_aliases(cruises))
+    aliases = cruise_aliases(cruises)
     return names.withColumn("alias", F.lower(trim_ws(F.col(name_col)))).join(aliases, "alias").drop("alias")
 
 
 def match_cruises(names: DataFrame, cruises: DataFrame) -> DataFrame:
     """(submission, cruise_name lower-cased, matched) per declared name."""
-    aliases = F.broadcast(cruise_aliases(cruises).select("alias").distinct().withColumn("matched", F.lit(True)))
+    aliases = cruise_aliases(cruises).select("alias").distinct().withColumn("matched", F.lit(True))
     n = names.select("submission", F.lower(F.col("cruise_name")).alias("cruise_name")).distinct()
     return (n.join(aliases, n["cruise_name"] == aliases["alias"], "left")
             .select("submission", "cruise_name", F.coalesce("matched", F.lit(False)).alias("matched")))
@@ -128,7 +132,7 @@ def variable_ids(var_sheets: DataFrame, ds: DataFrame) -> DataFrame:
     """dataset_id and variable_id for every variable-sheet row.  Variable ids
     number the distinct (dataset_id, short name) pairs in that order."""
     rows = var_sheets.select("submission", "row_no", trim_ws(F.col("var_short_name")).alias("var_short_name"))
-    rows = rows.join(F.broadcast(ds.select("submission", "dataset_id")), "submission", "left")
+    rows = rows.join(ds.select("submission", "dataset_id"), "submission", "left")
     pairs = rows.where(F.col("dataset_id").isNotNull()).select("dataset_id", "var_short_name").distinct()
     pairs = dense_ids(pairs, ["dataset_id", "var_short_name"], "variable_id")
     return rows.join(pairs, ["dataset_id", "var_short_name"], "left")
@@ -137,7 +141,7 @@ def variable_ids(var_sheets: DataFrame, ds: DataFrame) -> DataFrame:
 def remove_datasets(catalog: dict[str, DataFrame], dataset_ids: DataFrame) -> dict[str, DataFrame]:
     """Every catalog table without the rows of the given datasets.  Tables
     keyed by variable lose the rows of the datasets' variables."""
-    ids = F.broadcast(dataset_ids.select("dataset_id").distinct())
+    ids = dataset_ids.select("dataset_id").distinct()
     out = {}
     for name, t in catalog.items():
         out[name] = t.join(ids, "dataset_id", "left_anti") if "dataset_id" in t.columns else t

@@ -156,6 +156,8 @@ def check_organisms(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("_k", F.lit(1)))
     v = _vars(spark, root).select("submission", "row_no", "var_short_name", "var_long_name", "var_unit").withColumn(
         "_k", F.lit(1))
+    # orgs is one aggregated row, so broadcasting it is bounded; without the
+    # broadcast the constant key would send every variable row to one task
     j = v.join(F.broadcast(orgs), "_k")
     text_hit = F.filter("orgs", lambda o: F.lower(F.coalesce("var_short_name", F.lit(""))).contains(o["key"])
                         | F.lower(F.coalesce("var_long_name", F.lit(""))).contains(o["key"]))
@@ -264,4 +266,5 @@ def ingest_metadata_only(spark: SparkSession, root: str, table_name: str = "unde
         *[F.coalesce(F.col(f"d.{c}"), F.lit(0)).cast("bigint").alias(c) for c in catalog.VOCABULARY_COLUMNS],
         "n_values", "n_rows", "time_min", "time_max", "lat_min", "lat_max", "lon_min", "lon_max",
         "depth_min", "depth_max", "has_depth")
+    # global_id is a single aggregated row
     return out.withColumn("_k", F.lit(1)).join(F.broadcast(global_id.withColumn("_k", F.lit(1))), "_k").drop("_k")

@@ -340,7 +340,7 @@ def dataset_regions(clean_df: DataFrame, terms: DataFrame) -> DataFrame:
     inside = spatial.classify_points(clean_df.select("dataset", "lat", "lon"), terms)
     names = terms.where(F.col("kind") == "region").select(F.col("term_id").alias("region_id"),
                                                           F.col("label").alias("region_name"))
-    return inside.select("dataset", "region_id").distinct().join(F.broadcast(names), "region_id").select(
+    return inside.select("dataset", "region_id").distinct().join(names, "region_id").select(
         "dataset", "region_id", "region_name")
 
 
@@ -435,7 +435,7 @@ def register_variables_from(clean_df: DataFrame, var_sheets: DataFrame, terms: D
     bounds = [f"{c}_{e}" for c in ("time", "lat", "lon", "depth") for e in ("min", "max")]
     counts = per.select("dataset", *bounds, F.map_from_arrays(
         F.array(*[F.lit(c) for c in data_cols]), F.array(*[F.col(f"n__{c}") for c in data_cols])).alias("_n"))
-    j = v.join(F.broadcast(counts), "dataset", "left")
+    j = v.join(counts, "dataset", "left")
     has = F.coalesce(F.col("_n")[F.col("var_short_name")] > 0, F.lit(False))
     return j.select("submission", "var_short_name", trim_ws(F.col("var_long_name")).alias("long_name"),
                     trim_ws(F.col("var_unit")).alias("unit"), *VOCAB_OUT, has.alias("has_data"), *bounds)

@@ -63,7 +63,7 @@ def replace_cruise_trajectories(spark: SparkSession, root: str, split_year: int
 def _registered(clean_df: DataFrame, cruises: DataFrame) -> DataFrame:
     """Attach cruise_id to rows whose cruise is registered (name, ignoring case)."""
     reg = cruises.select("cruise_id", "name", F.upper("name").alias("cruise"))
-    return clean_df.join(F.broadcast(reg), "cruise")
+    return clean_df.join(reg, "cruise")
 
 
 def new_cruises(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +73,7 @@ def new_cruises(spark: SparkSession, root: str) -> DataFrame:
     tokens = (log.select(cleaning.norm_token(F.col("cruise")).alias("cruise"), "source_file", "line_no")
               .dropDuplicates(["source_file", "line_no"]))
     known = cruises.select(F.upper("name").alias("cruise"))
-    return (tokens.join(F.broadcast(known), "cruise", "left_anti")
+    return (tokens.join(known, "cruise", "left_anti")
             .groupBy("cruise").agg(F.count(F.lit(1)).alias("n_rows")))
 
 
@@ -82,7 +82,7 @@ def cruises_by_year(spark: SparkSession, root: str) -> DataFrame:
     cruises = read_table(spark, root, "cruises")
     counts = clean(spark, root).groupBy("cruise").agg(F.count(F.lit(1)).alias("n_points"))
     reg = cruises.select("cruise_id", "name", F.year("start_time").alias("year"), F.upper("name").alias("cruise"))
-    return counts.join(F.broadcast(reg), "cruise").select("year", "cruise_id", "name", "n_points")
+    return counts.join(reg, "cruise").select("year", "cruise_id", "name", "n_points")
 
 
 def cruise_coverage(usable: DataFrame) -> DataFrame:
@@ -107,13 +107,13 @@ def register_cruises(spark: SparkSession, root: str, out: str) -> dict[str, str]
     paths = {k: f"{out}/{k}" for k in ("coverage", "trajectories", "regions", "unmatched")}
     cruise_coverage(usable).write.mode("overwrite").parquet(paths["coverage"])
     traj = trajectories(usable.select("cruise", "time", "lat", "lon"))
-    traj = traj.join(F.broadcast(cruises.select("cruise_id", F.upper("name").alias("cruise"))), "cruise")
+    traj = traj.join(cruises.select("cruise_id", F.upper("name").alias("cruise")), "cruise")
     merged = sinks.replace_by_key(sinks.read_published(spark, paths["trajectories"]),
                                   traj.select("cruise_id", "time", "lat", "lon"), ["cruise_id"])
     sinks.publish(spark, merged, paths["trajectories"], sort=["cruise_id", "time"])
     links = spatial.classify_points(usable.select("cruise_id", "lat", "lon"), terms)
     links.select("cruise_id", "region_id").distinct().write.mode("overwrite").parquet(paths["regions"])
-    unmatched = (pos.join(F.broadcast(cruises.select(F.upper("name").alias("cruise"))), "cruise", "left_anti")
+    unmatched = (pos.join(cruises.select(F.upper("name").alias("cruise")), "cruise", "left_anti")
                  .groupBy("cruise").agg(F.count(F.lit(1)).alias("n_rows")))
     unmatched.write.mode("overwrite").parquet(paths["unmatched"])
     return paths
