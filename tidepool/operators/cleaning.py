@@ -23,15 +23,27 @@ SUBMITTED_TEXT = ("time", "lat", "lon", "depth", "cruise_name", "station",
                   "prochlorococcus", "synechococcus", "nitrate", "comment")
 
 
+
+def drop_copies(df: DataFrame) -> DataFrame:
+    """One row per group of exact copies.
+
+    The raw tables guarantee that rows agreeing on their key are exact
+    copies, so a whole-row distinct over the selected columns gives one row
+    per key.  It runs as a hash aggregation with map-side combining, where
+    ``dropDuplicates(key)`` keeps the first value of every other column with
+    a sort-based aggregate.  Select only the needed columns first: long text
+    left out is never hashed."""
+    return df.distinct()
+
+
 # ---------------------------------------------------------------- underway
 
 def underway_positions(log: DataFrame) -> DataFrame:
     """Distinct underway records with a latitude, carrying cruise token,
     time and -180..180 longitude; no range check on latitude."""
-    return (log.select("source_file", "line_no", "cruise", "year", "day_of_year", "lat", "lon",
-                       "temperature", "salinity", "flag_word")
-            .where(F.col("lat").isNotNull())
-            .dropDuplicates(["source_file", "line_no"])
+    return (drop_copies(log.select("source_file", "line_no", "cruise", "year", "day_of_year", "lat", "lon",
+                                   "temperature", "salinity", "flag_word")
+                        .where(F.col("lat").isNotNull()))
             .select("source_file", "line_no",
                     norm_token(F.col("cruise")).alias("cruise"),
                     from_decimal_day(F.col("year").cast("int"), F.col("day_of_year")).alias("time"),
@@ -57,20 +69,21 @@ def clean_underway(log: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- submissions
 
-def parse_submitted(rows: DataFrame) -> DataFrame:
+def parse_submitted(rows: DataFrame, extra: tuple = ("cruise_name", "station", "comment")) -> DataFrame:
     """Submitted sheet rows with text read as typed values, before any row is
-    dropped.  One row per (submission, line_no)."""
-    trimmed = rows.dropDuplicates(["submission", "line_no"]).select(
-        "submission", "line_no", "cruise_name", "station", "comment",
+    dropped.  One row per (submission, line_no); ``extra`` text columns are
+    carried along (name only those needed: each is part of the de-duplication)."""
+    extra = tuple(extra)
+    trimmed = drop_copies(rows.select("submission", "line_no", *extra, "time", *SUBMITTED_NUMERIC)).select(
+        "submission", "line_no", *extra,
         *[trim_ws(F.col(c)).alias(c) for c in ("time", *SUBMITTED_NUMERIC)])
     num = {c: parse_decimal(F.col(c), sentinels=(-999.0,)) for c in SUBMITTED_NUMERIC}
     typed = trimmed.select(
-        "submission", "line_no", "cruise_name", "station", "comment",
+        "submission", "line_no", *extra,
         parse_time(F.col("time")).alias("time"), *[num[c].alias(c) for c in SUBMITTED_NUMERIC])
     return typed.select(
         trim_ws(F.col("submission")).alias("dataset"), "submission", "line_no", "time",
-        *[(wrap_lon(F.col(c)) if c == "lon" else F.col(c)).alias(c) for c in SUBMITTED_NUMERIC],
-        "cruise_name", "station", "comment")
+        *[(wrap_lon(F.col(c)) if c == "lon" else F.col(c)).alias(c) for c in SUBMITTED_NUMERIC], *extra)
 
 
 def valid_position(df: DataFrame) -> DataFrame:
@@ -82,9 +95,10 @@ def clean_submitted(rows: DataFrame, keep_extra: bool = False) -> DataFrame:
     """The clean observation table of every submitted dataset: rows whose time
     parses and whose position is valid.  Negative depths are kept."""
     cols = ["dataset", "line_no", "time", *SUBMITTED_NUMERIC]
+    extra = ("cruise_name", "station") if keep_extra else ()
     if keep_extra:
-        cols += ["submission", "cruise_name", "station"]
-    return valid_position(parse_submitted(rows)).select(*cols)
+        cols += ["submission", *extra]
+    return valid_position(parse_submitted(rows, extra)).select(*cols)
 
 
 def submitted_cruise(c: str = "cruise_name"):
@@ -101,8 +115,9 @@ def _level_value(arr: str, i):
 def float_profiles_clean(profiles: DataFrame) -> DataFrame:
     """Float files that can be loaded, once each, with decoded platform; when
     two files carry the same platform and cycle the first by name wins."""
+    # copies of a file share its name, so the first-by-name pick below also
+    # keeps one row of each repeated file
     p = (profiles.where(F.col("juld").isNotNull() & finite(F.col("latitude")) & finite(F.col("longitude")))
-         .dropDuplicates(["source_file"])
          .withColumn("platform", trim_ws(decode_bytes(F.col("platform_number"))).try_cast("bigint")))
     first = Window.partitionBy("platform", "cycle_number").orderBy("source_file")
     return p.withColumn("_r", F.row_number().over(first)).where("_r = 1").drop("_r")
@@ -144,7 +159,7 @@ def float_file_problems(profiles: DataFrame) -> DataFrame:
               .when(F.coalesce(ragged, F.lit(True)), "ragged_levels"))
     return (profiles.select("source_file", reason.alias("reason"))
             .where(F.col("reason").isNotNull())
-            .dropDuplicates(["source_file"]))
+            .distinct())
 
 
 # ------------------------------------------------------------------- grids
@@ -185,14 +200,14 @@ def grid_cells(slices: DataFrame, keep_file: bool = False) -> DataFrame:
 def eddy_detections(obs: DataFrame) -> DataFrame:
     """Distinct eddy detections of both polarities in one table with track age
     in whole days, normalized longitudes and calendar columns."""
-    d = (obs.dropDuplicates(["source_file", "track"])
-         .select(paths.polarity(F.col("source_file")).alias("polarity"),
-                 "track", F.col("obs_time").alias("time"),
-                 F.col("latitude").alias("lat"), wrap_lon(F.col("longitude")).alias("lon"),
-                 "amplitude", "speed_radius", "speed_average",
-                 F.col("contour_lat")[0].alias("contour_lat0"),
-                 wrap_lon(F.col("contour_lon")[0]).alias("contour_lon0")))
-    return d
+    d = drop_copies(obs.select(
+        "source_file", paths.polarity(F.col("source_file")).alias("polarity"),
+        "track", F.col("obs_time").alias("time"),
+        F.col("latitude").alias("lat"), wrap_lon(F.col("longitude")).alias("lon"),
+        "amplitude", "speed_radius", "speed_average",
+        F.col("contour_lat")[0].alias("contour_lat0"),
+        wrap_lon(F.col("contour_lon")[0]).alias("contour_lon0")))
+    return d.drop("source_file")
 
 
 def with_track_age(d: DataFrame) -> DataFrame:
@@ -235,8 +250,9 @@ def station_number(label):
 
 def bottles_positioned(bottles: DataFrame) -> DataFrame:
     """Distinct bottle samples with a position, longitude east-positive."""
-    return (bottles.where(F.col("lat").isNotNull() & F.col("lon_west").isNotNull())
-            .dropDuplicates(["cruise", "station", "cast", "rosette"])
+    raw = bottles.select("cruise", "station", "cast", "rosette", "lat", "lon_west", "pressure", "nitrate",
+                         "phosphate", "silicate", "oxygen")
+    return (drop_copies(raw.where(F.col("lat").isNotNull() & F.col("lon_west").isNotNull()))
             .select(F.upper(trim_ws(F.col("cruise"))).alias("cruise"),
                     station_number(F.col("station")).alias("station"),
                     "cast", "rosette", "lat", (-F.col("lon_west")).alias("lon"),

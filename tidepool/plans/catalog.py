@@ -125,8 +125,8 @@ def draft_variable_metadata(spark: SparkSession, root: str) -> DataFrame:
     cruise export: names and units from the variable sheet where described,
     else derived from the column name; flag columns get the flag legend; the
     dataset name is templated per cruise."""
-    manifest = sub_plans.cruise_manifest(read_table(spark, root, "submitted_rows").dropDuplicates(
-        ["submission", "line_no"]))
+    manifest = sub_plans.cruise_manifest(cleaning.drop_copies(read_table(spark, root, "submitted_rows").select(
+        "submission", "line_no", "cruise_name", *sub_plans.SPLIT_COLUMNS)))
     st = {"time", "lat", "lon", "depth"}
     data_cols = manifest.where(~F.col("column_name").isin(*st))
     vs = catalog.variables(_vars(spark, root)).select(

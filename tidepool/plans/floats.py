@@ -131,6 +131,7 @@ def float_depth_climatology(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_float_text(spark: SparkSession, root: str) -> DataFrame:
     """Byte-string identifiers of float files as clean text."""
-    p = read_table(spark, root, "float_profiles").dropDuplicates(["source_file"])
+    p = cleaning.drop_copies(read_table(spark, root, "float_profiles").select(
+        "source_file", "platform_number", "project_name"))
     return p.select("source_file", trim_ws(decode_bytes(F.col("platform_number"))).alias("platform"),
                     trim_ws(decode_bytes(F.col("project_name"))).alias("project"))

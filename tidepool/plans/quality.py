@@ -54,15 +54,16 @@ def check_schema_drift(spark: SparkSession, root: str) -> DataFrame:
     product, level and tile stream, oldest by file date then issue) and float
     files (a dataset is one float in one processing mode, since adjusted
     values exist only in some modes; oldest by cycle)."""
-    g = read_table(spark, root, "grid_slices").dropDuplicates(["source_file", "issued"])
+    g = read_table(spark, root, "grid_slices")  # holds no repeated (source_file, issued)
     gs = file_signatures(
         g,
         F.concat_ws("/", "product", "level", paths.tile(F.col("source_file")).cast("string")),
         F.struct(paths.ydoy_date(F.col("source_file")), F.col("issued")),
         F.coalesce(F.size(F.filter("cell_values", lambda v: v.isNotNull())) == 0, F.lit(True)))
-    f = read_table(spark, root, "float_profiles").dropDuplicates(["source_file"])
+    f = read_table(spark, root, "float_profiles")
+    # copies of a file give equal signature rows, removed after the (narrow) signature
     fs = file_signatures(
         f, F.concat_ws("/", F.lit("float"), trim_ws(decode_bytes(F.col("platform_number"))), F.col("data_mode")),
         F.struct(F.col("cycle_number"), F.col("juld")),
-        F.coalesce(F.size("pres") == 0, F.lit(True)))
+        F.coalesce(F.size("pres") == 0, F.lit(True))).distinct()
     return drift(gs.select(*fs.columns)).unionByName(drift(fs))

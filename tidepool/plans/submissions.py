@@ -32,7 +32,7 @@ def clean(spark: SparkSession, root: str, keep_extra: bool = False) -> DataFrame
 def check_values(spark: SparkSession, root: str, k: float = 5.0) -> DataFrame:
     """Range checks on coordinates and depth, and variables with values more
     than ``k`` sample standard deviations from the mean, per submission."""
-    p = cleaning.parse_submitted(_rows(spark, root))
+    p = cleaning.parse_submitted(_rows(spark, root), extra=())
     aggs = [F.count_if(~F.col("lat").between(-90, 90)).alias("lat_range"),
             F.count_if(~F.col("lon").between(-180, 180)).alias("lon_range"),
             F.count_if(F.col("depth") < 0).alias("depth_negative")]
@@ -58,13 +58,13 @@ def check_contract(spark: SparkSession, root: str) -> DataFrame:
     """Per submission: rows missing a key value after parsing, line numbers
     used twice, and numeric cells holding text that is not a number."""
     rows = _rows(spark, root)
-    p = cleaning.parse_submitted(rows)
+    p = cleaning.parse_submitted(rows, extra=())
     nulls = p.groupBy("submission").agg(
         F.count_if(F.col("time").isNull() | F.col("lat").isNull() | F.col("lon").isNull()).alias("n")
     ).withColumn("check", F.lit("null_key"))
     dup = (rows.groupBy("submission", "line_no").count().where("count >= 2")
            .groupBy("submission").agg(F.count(F.lit(1)).alias("n")).withColumn("check", F.lit("duplicate_line")))
-    distinct_rows = rows.dropDuplicates(["submission", "line_no"])
+    distinct_rows = cleaning.drop_copies(rows.select("submission", "line_no", *SUBMITTED_NUMERIC))
 
     def bad(c):
         t = trim_ws(F.col(c))
@@ -178,7 +178,7 @@ def stats_json(spark: SparkSession, root: str) -> DataFrame:
 
 def infer_submission_schema(spark: SparkSession, root: str) -> DataFrame:
     """Column type and nullability per submission and column, from the text."""
-    rows = _rows(spark, root).dropDuplicates(["submission", "line_no"])
+    rows = cleaning.drop_copies(_rows(spark, root).select("submission", "line_no", *SUBMITTED_TEXT))
     aggs = []
     for c in SUBMITTED_TEXT:
         t = trim_ws(F.col(c))
@@ -205,7 +205,7 @@ def infer_submission_schema(spark: SparkSession, root: str) -> DataFrame:
 def hoist_constant_columns(spark: SparkSession, root: str) -> DataFrame:
     """Columns holding one raw value on every row of a submission (or null on
     every row), with that value."""
-    rows = _rows(spark, root).dropDuplicates(["submission", "line_no"])
+    rows = cleaning.drop_copies(_rows(spark, root).select("submission", "line_no", *SUBMITTED_TEXT))
     aggs = [F.count(F.lit(1)).alias("_n")]
     for c in SUBMITTED_TEXT:
         aggs += [F.count(c).alias(f"n__{c}"), F.min(c).alias(f"lo__{c}"), F.max(c).alias(f"hi__{c}")]
@@ -234,19 +234,19 @@ def unpack_sparse(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def pack_sparse_columns(spark: SparkSession, root: str) -> DataFrame:
-    rows = _rows(spark, root).dropDuplicates(["submission", "line_no"])
+    rows = cleaning.drop_copies(_rows(spark, root))
     return pack_sparse(rows, SPARSE_COLUMNS).select("submission", "line_no", "time", "lat", "lon", "depth", "sparse")
 
 
 def sanitize_export_text(spark: SparkSession, root: str) -> DataFrame:
     """Free-text comments made safe for delimited export."""
-    rows = _rows(spark, root).dropDuplicates(["submission", "line_no"])
+    rows = cleaning.drop_copies(_rows(spark, root).select("submission", "line_no", "comment"))
     return rows.select("submission", "line_no", sanitize_export(F.col("comment")).alias("comment"))
 
 
 def forward_fill_stations(spark: SparkSession, root: str) -> DataFrame:
     """The last known station label carried down each submitted sheet."""
-    rows = _rows(spark, root).dropDuplicates(["submission", "line_no"]).select("submission", "line_no", "station")
+    rows = cleaning.drop_copies(_rows(spark, root).select("submission", "line_no", "station"))
     return windows.forward_fill(rows, "station", ["submission"], "line_no")
 
 
@@ -272,7 +272,7 @@ def split_by_cruise(rows: DataFrame, out: str) -> DataFrame:
     """Write one folder per (submission, cruise).  Each row keeps only the
     cells of columns that hold data for its cruise, as a map, and the folder's
     column list is written beside it; returns the column manifest."""
-    rows = rows.dropDuplicates(["submission", "line_no"])
+    rows = cleaning.drop_copies(rows.select("submission", "line_no", "cruise_name", *SPLIT_COLUMNS))
     manifest = cruise_manifest(rows)
     cols = manifest.groupBy("submission", "cruise").agg(F.collect_set("column_name").alias("_cols"))
     r = rows.where(F.col("cruise_name").isNotNull()).withColumn("cruise", norm_token(F.col("cruise_name")))
@@ -293,7 +293,8 @@ def split_submissions_by_cruise(spark: SparkSession, root: str) -> DataFrame:
 
 def shared_variables(spark: SparkSession, root: str) -> DataFrame:
     """Variables a cruise has data for that the variable sheet also describes."""
-    rows = _rows(spark, root).dropDuplicates(["submission", "line_no"])
+    rows = cleaning.drop_copies(_rows(spark, root).select("submission", "line_no", "cruise_name",
+                                                         *SUBMITTED_VARIABLES))
     r = rows.where(F.col("cruise_name").isNotNull()).withColumn("cruise", norm_token(F.col("cruise_name")))
     wide = r.groupBy("submission", "cruise").agg(*[F.count_if(_present(c)).alias(c) for c in SUBMITTED_VARIABLES])
     has = (wide.select("submission", "cruise", F.explode(F.array(*[
@@ -308,7 +309,7 @@ def shared_variables(spark: SparkSession, root: str) -> DataFrame:
 def fill_position_by_minute(spark: SparkSession, root: str) -> DataFrame:
     """Submitted rows without a position, paired with every ship position of
     their cruise recorded in the same minute."""
-    p = cleaning.parse_submitted(_rows(spark, root))
+    p = cleaning.parse_submitted(_rows(spark, root), extra=("cruise_name",))
     left = (p.where(F.col("time").isNotNull() & F.col("cruise_name").isNotNull()
                     & (F.col("lat").isNull() | F.col("lon").isNull()))
             .select("submission", "line_no", "time", norm_token(F.col("cruise_name")).alias("cruise"),

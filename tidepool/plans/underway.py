@@ -70,8 +70,8 @@ def new_cruises(spark: SparkSession, root: str) -> DataFrame:
     """Cruise tokens found in stored underway data but absent from the catalog."""
     log = read_table(spark, root, "underway_log")
     cruises = read_table(spark, root, "cruises")
-    tokens = (log.select(cleaning.norm_token(F.col("cruise")).alias("cruise"), "source_file", "line_no")
-              .dropDuplicates(["source_file", "line_no"]))
+    tokens = cleaning.drop_copies(
+        log.select(cleaning.norm_token(F.col("cruise")).alias("cruise"), "source_file", "line_no"))
     known = cruises.select(F.upper("name").alias("cruise"))
     return (tokens.join(known, "cruise", "left_anti")
             .groupBy("cruise").agg(F.count(F.lit(1)).alias("n_rows")))

@@ -30,10 +30,10 @@ def eddy_stream(spark: SparkSession, source: str, schema, out: str, checkpoint:
     stream = reader.parquet(source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        d = (batch.dropDuplicates(["source_file", "track"])
-             .select("source_file", cleaning.paths.polarity(F.col("source_file")).alias("polarity"), "track",
-                     F.col("obs_time").alias("time"), F.col("latitude").alias("lat"),
-                     cleaning.wrap_lon(F.col("longitude")).alias("lon"))
+        d = (cleaning.drop_copies(batch.select(
+                "source_file", cleaning.paths.polarity(F.col("source_file")).alias("polarity"), "track",
+                F.col("obs_time").alias("time"), F.col("latitude").alias("lat"),
+                cleaning.wrap_lon(F.col("longitude")).alias("lon")))
              .withColumns({"month": F.trunc(F.col("time").cast("date"), "month"),
                           "batch_id": F.lit(batch_id).cast("long")}))
         # the months a batch covers: a short list, used to prune stored partitions

@@ -31,7 +31,8 @@ def ingest_underway_stream(spark: SparkSession, source: str, schema, table: str,
         new = cleaning.clean_underway(batch)
         touched = new.select("source_file").distinct()
         stored = read_or_empty(spark, table, CLEAN_SCHEMA).join(touched, "source_file", "left_semi")
-        merged = materialize(stored.unionByName(new).dropDuplicates(["source_file", "line_no"]))
+        # a row delivered twice is cleaned to the same values both times
+        merged = materialize(cleaning.drop_copies(stored.unionByName(new)))
         sinks.write_partitioned(merged, table, ["source_file"], sort=["line_no"], dynamic=True)
 
     run_available(spark, stream, handle, checkpoint, "underway_ingest")
