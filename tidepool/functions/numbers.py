@@ -10,13 +10,16 @@ from .text import trim_ws
 DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # An optionally signed whole number
 INTEGER = r"^[+-]?\d+$"
+# DECIMAL between optional white space, captured without it
+_PADDED_DECIMAL = r"(?U)^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
 
 
 def parse_decimal(c: Column, sentinels: tuple = ()) -> Column:
     """Trimmed text read as a double; anything that is not a plain decimal
     number (blank, 'nan', 'BD', 'inf', malformed) is null, as are sentinels."""
-    t = trim_ws(c)
-    v = F.when(t.rlike(DECIMAL), t.try_cast("double"))
+    # one regular expression per value: the text is read once, which keeps
+    # the generated code of wide parsing projections small
+    v = F.regexp_extract(c, _PADDED_DECIMAL, 1).try_cast("double")
     if sentinels:
         v = F.when(~v.isin(*sentinels), v)
     return v

@@ -16,10 +16,35 @@ SUBMITTED_TIME_FORMATS = (
 )
 
 
-def parse_time(c: Column, formats=SUBMITTED_TIME_FORMATS) -> Column:
-    """The first format that parses the trimmed text, as TIMESTAMP_NTZ; else null."""
+# The text shape that selects each submitted format: a string of one shape can
+# only be parsed by its own format, never by an earlier one
+SUBMITTED_TIME_SHAPES = (
+    r"^\d{4}-\d{1,2}-\d{1,2}T",
+    r"^\d{4}-\d{1,2}-\d{1,2} ",
+    r"^\d{4}-\d{1,2}-\d{1,2}$",
+    r"^\d{4}/",
+    r"^\d{1,2}/\d{1,2}/\d{4} ",
+)
+
+
+def parse_time(c: Column, formats=SUBMITTED_TIME_FORMATS, shapes=None) -> Column:
+    """The first format that parses the trimmed text, as TIMESTAMP_NTZ; else null.
+
+    With ``shapes`` (one pattern per format, of which a string matches at
+    most one), a string is parsed only by the format of its shape, so a row
+    costs one parse instead of one failed attempt per earlier format; text
+    of no known shape still tries every format in order."""
     t = trim_ws(c)
-    return F.coalesce(*[F.try_to_timestamp(t, F.lit(f)) for f in formats]).cast("timestamp_ntz")
+    every = F.coalesce(*[F.try_to_timestamp(t, F.lit(f)) for f in formats])
+    if shapes is None and tuple(formats) == SUBMITTED_TIME_FORMATS:
+        shapes = SUBMITTED_TIME_SHAPES
+    if not shapes:
+        return every.cast("timestamp_ntz")
+    routed = None
+    for shape, f in zip(shapes, formats):
+        one = F.try_to_timestamp(t, F.lit(f))
+        routed = F.when(t.rlike(shape), one) if routed is None else routed.when(t.rlike(shape), one)
+    return routed.otherwise(every).cast("timestamp_ntz")
 
 
 def year_start(year: Column) -> Column:

@@ -74,13 +74,12 @@ def parse_submitted(rows: DataFrame, extra: tuple = ("cruise_name", "station", "
     dropped.  One row per (submission, line_no); ``extra`` text columns are
     carried along (name only those needed: each is part of the de-duplication)."""
     extra = tuple(extra)
-    trimmed = drop_copies(rows.select("submission", "line_no", *extra, "time", *SUBMITTED_NUMERIC)).select(
-        "submission", "line_no", *extra,
-        *[trim_ws(F.col(c)).alias(c) for c in ("time", *SUBMITTED_NUMERIC)])
-    num = {c: parse_decimal(F.col(c), sentinels=(-999.0,)) for c in SUBMITTED_NUMERIC}
-    typed = trimmed.select(
-        "submission", "line_no", *extra,
-        parse_time(F.col("time")).alias("time"), *[num[c].alias(c) for c in SUBMITTED_NUMERIC])
+    # Values are parsed before copies are dropped: the de-duplication then
+    # compares typed values, and filters placed later (which the optimizer
+    # moves below it) read the parsed columns instead of parsing again.
+    typed = drop_copies(rows.select(
+        "submission", "line_no", *extra, parse_time(F.col("time")).alias("time"),
+        *[parse_decimal(F.col(c), sentinels=(-999.0,)).alias(c) for c in SUBMITTED_NUMERIC]))
     return typed.select(
         trim_ws(F.col("submission")).alias("dataset"), "submission", "line_no", "time",
         *[(wrap_lon(F.col(c)) if c == "lon" else F.col(c)).alias(c) for c in SUBMITTED_NUMERIC], *extra)
