@@ -131,25 +131,27 @@ def map_footprint(spark: SparkSession, root: str) -> DataFrame:
                     wide.alias("wide"), "n_cells", "max_cell_rows")
 
 
-def sample_rows(df: DataFrame, by: str, key: list[str], n: int = MAP_SAMPLE_SIZE, oversample: float = 3.0) -> DataFrame:
+def sample_rows(df: DataFrame, by: str, key: list[str], n: int = MAP_SAMPLE_SIZE, levels: int = 48) -> DataFrame:
     """Exactly min(n, group size) distinct rows per group, chosen by a hash of
     the row key, so the same input gives the same sample.
 
-    Each row gets a uniform number u from the hash.  Rows with u below
-    ``oversample * n / size`` are candidates (about 3n per large group); the n
-    smallest u among candidates are kept.  A group whose candidates fall short
-    (vanishingly rare) ranks all its rows instead, so the result stays exact.
+    Each row gets a uniform number u in [0, 1) from the hash; the sample is
+    the n rows of smallest u.  One aggregation counts, per group, the rows
+    with u below each threshold 2^-k; the smallest threshold still holding
+    min(n, size) rows selects the candidates, about 2n per large group at
+    most, and only those are ranked.  The input is read twice, no group is
+    ever gathered whole, and the result is exact.
     """
     u = (F.xxhash64(*[F.col(c) for c in [by, *key]]).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53)))
     d = df.withColumn("_u", u)
-    sizes = d.groupBy(by).agg(F.count(F.lit(1)).alias("_size"))
-    d = d.join(sizes, by)
-    cand = d.where(F.col("_u") < F.lit(oversample * n) / F.col("_size"))
-    enough = (cand.groupBy(by).agg(F.count(F.lit(1)).alias("_c"), F.first("_size").alias("_size"))
-              .where(F.col("_c") >= F.least(F.col("_size"), F.lit(n))).select(by))
-    pool = cand.join(enough, by, "left_semi").unionByName(d.join(enough, by, "left_anti"))
+    counts = d.groupBy(by).agg(F.count(F.lit(1)).alias("_size"),
+                               *[F.count_if(F.col("_u") < F.lit(2.0 ** -k)).alias(f"_c{k}") for k in range(1, levels)])
+    need = F.least(F.col("_size"), F.lit(n))
+    deepest = F.greatest(F.lit(0), *[F.when(F.col(f"_c{k}") >= need, F.lit(k)) for k in range(1, levels)])
+    cut = counts.select(by, F.pow(F.lit(2.0), -deepest).alias("_cut"))
+    cand = d.join(cut, by).where(F.col("_u") < F.col("_cut"))
     w = Window.partitionBy(by).orderBy("_u", *key)
-    return pool.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn", "_u", "_size")
+    return cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn", "_u", "_cut")
 
 
 def sample_map_points(spark: SparkSession, root: str) -> DataFrame:
