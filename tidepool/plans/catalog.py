@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.text import blank_to_null, trim_ws
 from ..operators import catalog, cleaning
+from ..session import fresh_dir
+from ..sources import sinks
 from ..sources.tables import read_table
 from . import submissions as sub_plans
 from . import underway as underway_plans
@@ -95,28 +97,45 @@ def build_catalog(spark: SparkSession, root: str) -> dict[str, DataFrame]:
             "dataset_cruises": cruises, "dataset_regions": regions, "stats": st}
 
 
+def store_catalog(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Write every catalog table of :func:`build_catalog` as a published
+    table under ``out``; returns the table folders."""
+    folders = {}
+    for name, df in build_catalog(spark, root).items():
+        folders[name] = f"{out}/{name}"
+        sinks.publish(spark, df, folders[name])
+    return folders
+
+
 def remove_datasets(spark: SparkSession, root: str, prefix: str = "trace_metals_", keep_releases: int = 3) -> DataFrame:
     """Remove the datasets whose short name starts with ``prefix`` with all
     their dependent catalog rows, and retire releases beyond the latest
     ``keep_releases`` of each dataset family (short name without its
-    trailing number).  Returns per catalog table the rows before, removed
-    and after."""
-    cat = build_catalog(spark, root)
-    ds = cat["datasets"]
+    trailing number).
+
+    The catalog is stored first; each table then gets a new published
+    version without the removed rows, so readers see either the old or the
+    new catalog, never a half-removed one.  Returns per catalog table the
+    rows before, removed and after."""
+    folders = store_catalog(spark, root, fresh_dir(spark, "catalog"))
+    before = {name: sinks.read_published(spark, f) for name, f in folders.items()}
+    ds = before["datasets"]
     chosen = ds.where(F.col("short_name").startswith(prefix)).select("dataset_id")
     family = F.regexp_replace(F.col("short_name"), r"_\d+$", "")
     old = catalog.keep_recent_releases(ds, family, keep_releases).select("dataset_id")
-    after = catalog.remove_datasets(cat, chosen.unionByName(old).distinct())
+    after = catalog.remove_datasets(before, chosen.unionByName(old).distinct())
+    for name, df in after.items():
+        sinks.publish(spark, df, folders[name])
     counts = None
-    for name in cat:
-        for phase, t in (("n_before", cat[name]), ("n_after", after[name])):
-            c = t.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"),
-                                                           F.lit(phase).alias("phase"), "n")
-            counts = c if counts is None else counts.unionByName(c)
-    out = counts.groupBy("table_name").agg(
-        F.sum(F.when(F.col("phase") == "n_before", F.col("n"))).alias("n_before"),
-        F.sum(F.when(F.col("phase") == "n_after", F.col("n"))).alias("n_after"))
-    return out.withColumn("n_removed", F.col("n_before") - F.col("n_after")).select(
+    for name, f in folders.items():
+        now = sinks.read_published(spark, f)
+        c = (before[name].select(F.lit(1).alias("b"), F.lit(0).alias("a"))
+             .unionByName(now.select(F.lit(0).alias("b"), F.lit(1).alias("a")))
+             .agg(F.sum("b").cast("bigint").alias("n_before"), F.sum("a").cast("bigint").alias("n_after"))
+             .select(F.lit(name).alias("table_name"), F.coalesce("n_before", F.lit(0)).alias("n_before"),
+                     F.coalesce("n_after", F.lit(0)).alias("n_after")))
+        counts = c if counts is None else counts.unionByName(c)
+    return counts.withColumn("n_removed", F.col("n_before") - F.col("n_after")).select(
         "table_name", "n_before", "n_removed", "n_after")
 
 
