@@ -10,8 +10,13 @@ from .text import trim_ws
 DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # An optionally signed whole number
 INTEGER = r"^[+-]?\d+$"
-# DECIMAL between optional white space, captured without it
-_PADDED_DECIMAL = r"(?U)^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
+# The same forms between optional white space (read without trimming first;
+# digits are ASCII, as in the forms above)
+_PADDED_DECIMAL = r"(?U)^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+_PADDED_INTEGER = r"(?U)^\s*[+-]?[0-9]+\s*$"
+# Text read as missing: empty, white space only, or 'nan' in any case
+_MISSING_TEXT = r"(?iU)^\s*(nan)?\s*$"
+_BLANK = r"(?U)^\s*$"
 
 
 def parse_decimal(c: Column, sentinels: tuple = ()) -> Column:
@@ -35,3 +40,17 @@ def null_if(c: Column, *values) -> Column:
 
 def finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & ~c.isin(float("inf"), float("-inf"))
+
+
+def text_kind(c: Column) -> Column:
+    """0 for missing text (null, blank or 'nan'), 1 for a whole number, 2 for
+    another decimal number, 3 for anything else.  Each test is one regular
+    expression on the raw text, with no separate trimming, so classifying
+    many columns in one aggregation keeps its generated code small."""
+    return (F.when(c.isNull() | c.rlike(_MISSING_TEXT), 0).when(c.rlike(_PADDED_INTEGER), 1)
+            .when(c.rlike(_PADDED_DECIMAL), 2).otherwise(3))
+
+
+def has_text(c: Column) -> Column:
+    """True when the text is neither null nor blank."""
+    return c.isNotNull() & ~c.rlike(_BLANK)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ..functions.numbers import DECIMAL, INTEGER
+from ..functions.numbers import has_text, text_kind
 from ..functions.text import blank_to_null, norm_token, sanitize_export, trim_ws
 from ..functions.time import trunc_ntz
 from ..operators import catalog, cleaning, spatial, stats, windows
@@ -67,9 +67,8 @@ def check_contract(spark: SparkSession, root: str) -> DataFrame:
     distinct_rows = cleaning.drop_copies(rows.select("submission", "line_no", *SUBMITTED_NUMERIC))
 
     def bad(c):
-        t = trim_ws(F.col(c))
-        missing = t.isNull() | (t == "") | (F.lower(t) == "nan") | (t == "BD")
-        return F.when(~missing & ~t.rlike(DECIMAL), 1).otherwise(0)
+        # text that is neither missing, 'BD' (below detection) nor a number
+        return F.when((text_kind(F.col(c)) == 3) & ~F.col(c).rlike(r"(?U)^\s*BD\s*$"), 1).otherwise(0)
 
     mism = distinct_rows.groupBy("submission").agg(
         sum(F.sum(bad(c)) for c in SUBMITTED_NUMERIC).alias("n")).withColumn("check", F.lit("type_mismatch"))
@@ -181,14 +180,14 @@ def stats_json(spark: SparkSession, root: str) -> DataFrame:
 def infer_submission_schema(spark: SparkSession, root: str) -> DataFrame:
     """Column type and nullability per submission and column, from the text."""
     rows = cleaning.drop_copies(_rows(spark, root).select("submission", "line_no", *SUBMITTED_TEXT))
+    # each cell is classified once; the aggregation only counts the classes
+    kinds = rows.select("submission", *[text_kind(F.col(c)).alias(c) for c in SUBMITTED_TEXT])
     aggs = []
     for c in SUBMITTED_TEXT:
-        t = trim_ws(F.col(c))
-        val = t.isNotNull() & (t != "") & (F.lower(t) != "nan")
-        aggs += [F.count_if(val).alias(f"v__{c}"),
-                 F.count_if(val & ~t.rlike(INTEGER)).alias(f"ni__{c}"),
-                 F.count_if(val & ~t.rlike(DECIMAL)).alias(f"nd__{c}")]
-    wide = rows.groupBy("submission").agg(*aggs)
+        k = F.col(c)
+        aggs += [F.count_if(k > 0).alias(f"v__{c}"), F.count_if(k > 1).alias(f"ni__{c}"),
+                 F.count_if(k > 2).alias(f"nd__{c}")]
+    wide = kinds.groupBy("submission").agg(*aggs)
     items = []
     for c in SUBMITTED_TEXT:
         v, ni, nd = F.col(f"v__{c}"), F.col(f"ni__{c}"), F.col(f"nd__{c}")
@@ -258,7 +257,7 @@ SPLIT_COLUMNS = ["time", "lat", "lon", "depth", "station", "prochlorococcus", "s
 
 
 def _present(c):
-    return F.col(c).isNotNull() & (trim_ws(F.col(c)) != "")
+    return has_text(F.col(c))
 
 
 def cruise_manifest(rows: DataFrame) -> DataFrame:
