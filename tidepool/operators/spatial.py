@@ -2,12 +2,16 @@
 
 Point in polygon
     Each region's rings are cut into edges.  The bounding box of every ring is
-    covered by square cells, giving a (cell -> region) table whose size depends
-    only on the region geometry, never on the data.  Points look up their cell
-    with an equi-join (broadcast when the cell table is small enough, checked
-    by counting it), and each candidate (point, region) pair evaluates the
-    even-odd rule over the region's edges with a native ``aggregate``.  A point
-    on any edge or vertex is outside.  Holes and split polygons need nothing
+    covered by square cells, and each (region, cell) pair is classified once
+    from the geometry alone: a cell touched by the bounding box of any edge
+    is a boundary cell; any other cell holds no edge, so it lies wholly inside
+    or wholly outside and the test of its centre decides it.  Both tables
+    depend only on the region geometry, never on the data.  Points look up
+    their cell with equi-joins (broadcast when an upper bound on the geometry
+    tables, computed from the region rows, is small enough): points in interior cells are inside with no
+    further work, and only points in boundary cells evaluate the even-odd
+    rule over the region's edges with a native ``aggregate``.  A point on any
+    edge or vertex is outside.  Holes and split polygons need nothing
     special: the parity of crossings over all rings is the parity of the
     number of rings containing the point.
 
@@ -56,6 +60,20 @@ def _maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFra
     return F.broadcast(df) if df.count() <= limit else df
 
 
+def geometry_bound(terms: DataFrame, cell: float = 1.0) -> int:
+    """An upper bound on the rows of every table derived from the region
+    geometry (cells of ring bounding boxes, which include all edge and
+    interior cells, plus one row per edge), from one small aggregation over
+    the region rows."""
+    rings = (terms.where((F.col("kind") == "region") & F.col("rings").isNotNull())
+             .select(F.explode("rings").alias("ring")).where(F.size("ring") > 0))
+    span = lambda lo, hi: cell_index(F.expr(hi), cell) - cell_index(F.expr(lo), cell) + 1
+    per_ring = (span("array_min(transform(ring, p -> p.x))", "array_max(transform(ring, p -> p.x))")
+                * span("array_min(transform(ring, p -> p.y))", "array_max(transform(ring, p -> p.y))")
+                + F.size("ring"))
+    return rings.agg(F.coalesce(F.sum(per_ring), F.lit(0))).first()[0]
+
+
 def region_edges(terms: DataFrame) -> DataFrame:
     """(region_id, label, edges) for every region that has rings."""
     rings = (terms.where((F.col("kind") == "region") & F.col("rings").isNotNull())
@@ -82,19 +100,48 @@ def region_cells(terms: DataFrame, cell: float = 1.0) -> DataFrame:
             .distinct())
 
 
+def edge_cells(terms: DataFrame, cell: float = 1.0) -> DataFrame:
+    """(region_id, cx, cy): cells touched by the bounding box of any edge."""
+    e = region_edges(terms).select("region_id", F.explode("edges").alias("e"))
+    lo_x, hi_x = F.least("e.x1", "e.x2"), F.greatest("e.x1", "e.x2")
+    lo_y, hi_y = F.least("e.y1", "e.y2"), F.greatest("e.y1", "e.y2")
+    return (e.select("region_id", F.explode(F.sequence(cell_index(lo_x, cell), cell_index(hi_x, cell))).alias("cx"),
+                     cell_index(lo_y, cell).alias("cy0"), cell_index(hi_y, cell).alias("cy1"))
+            .select("region_id", "cx", F.explode(F.sequence("cy0", "cy1")).alias("cy"))
+            .distinct())
+
+
+def interior_cells(terms: DataFrame, cell: float = 1.0) -> DataFrame:
+    """(region_id, cx, cy): cells holding no edge whose centre is inside."""
+    free = region_cells(terms, cell).join(edge_cells(terms, cell), ["region_id", "cx", "cy"], "left_anti")
+    centre = free.withColumns({"_x": (F.col("cx") + 0.5) * cell, "_y": (F.col("cy") + 0.5) * cell})
+    inside = F.expr(_PIP_EXPR.format(x="_x", y="_y"))
+    return centre.join(region_edges(terms).drop("label"), "region_id").where(inside).select("region_id", "cx", "cy")
+
+
 def classify_points(points: DataFrame, terms: DataFrame, lon: str = "lon", lat: str = "lat",
-                    cell: float = 1.0) -> DataFrame:
+                    cell: float = 2.0) -> DataFrame:
     """Every (point, region) pair where the point lies strictly inside the
     region.  Adds ``region_id``; points in no region give no row and points in
-    overlapping regions give one row per region."""
-    cells = _maybe_broadcast(region_cells(terms, cell))
-    edges = _maybe_broadcast(region_edges(terms).drop("label"))
+    overlapping regions give one row per region.  ``cell`` (degrees) trades
+    the size of the geometry tables against the share of points that need
+    the edge test."""
+    small = geometry_bound(terms, cell) <= BROADCAST_ROW_LIMIT
+    hint = F.broadcast if small else (lambda d: d)
+    inner = hint(interior_cells(terms, cell))
+    boundary = hint(edge_cells(terms, cell))
+    edges = hint(region_edges(terms).drop("label"))
     pts = points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull()).withColumns({
         "_cx": cell_index(F.col(lon), cell), "_cy": cell_index(F.col(lat), cell)})
-    cand = pts.join(cells, (pts["_cx"] == cells["cx"]) & (pts["_cy"] == cells["cy"]))
-    cand = cand.drop("_cx", "_cy", "cx", "cy").join(edges, "region_id")
+
+    def in_cells(cells):
+        j = pts.join(cells, (pts["_cx"] == cells["cx"]) & (pts["_cy"] == cells["cy"]))
+        return j.drop("_cx", "_cy", "cx", "cy")
+
+    sure = in_cells(inner)
+    tested = in_cells(boundary).join(edges, "region_id")
     inside = F.expr(_PIP_EXPR.format(x=f"`{lon}`", y=f"`{lat}`"))
-    return cand.where(inside).drop("edges")
+    return sure.unionByName(tested.where(inside).drop("edges"))
 
 
 def nearest_in_group(left: DataFrame, right: DataFrame, group: list[str], left_key: list[str],

@@ -102,9 +102,14 @@ def register_cruises(spark: SparkSession, root: str, out: str) -> dict[str, str]
     log = read_table(spark, root, "underway_log")
     cruises = read_table(spark, root, "cruises")
     terms = read_table(spark, root, "catalog_terms")
-    pos = cleaning.underway_positions(log.where(F.col("lat").between(-90, 90)))
+    paths = {k: f"{out}/{k}" for k in ("positions", "coverage", "trajectories", "regions", "unmatched")}
+    # the raw log is parsed and de-duplicated once; the four outputs read the
+    # staged positions, written by cruise and time
+    staged = cleaning.underway_positions(log.where(F.col("lat").between(-90, 90))).select(
+        "source_file", "line_no", "cruise", "time", "lat", "lon")
+    sinks.write_sorted(staged, paths["positions"], ["cruise", "time"])
+    pos = spark.read.parquet(paths["positions"])
     usable = _registered(pos, cruises)
-    paths = {k: f"{out}/{k}" for k in ("coverage", "trajectories", "regions", "unmatched")}
     cruise_coverage(usable).write.mode("overwrite").parquet(paths["coverage"])
     traj = trajectories(usable.select("cruise", "time", "lat", "lon"))
     traj = traj.join(cruises.select("cruise_id", F.upper("name").alias("cruise")), "cruise")
