@@ -21,7 +21,11 @@ Nearest neighbour
     3 x 3 neighbourhood.  A best distance not above the cell size is exact,
     since every point outside the neighbourhood is farther than one cell.
     Rows not settled are retried with larger cells; the last level covers the
-    whole globe, so every row with a candidate in its group is answered.
+    whole globe, so every row with a candidate in its group is answered.  Each
+    level only handles the rows the finer levels left open, so the coarse
+    levels, where a left row meets many right rows, see only the few rows
+    lying far from every right point (for a cruise, bottles with a bad
+    position); the right rows are distinct positions.
 """
 
 from __future__ import annotations
@@ -146,7 +150,7 @@ def classify_points(points: DataFrame, terms: DataFrame, lon: str = "lon", lat:
 
 def nearest_in_group(left: DataFrame, right: DataFrame, group: list[str], left_key: list[str],
                      order: list[str], payload: list[str],
-                     levels: tuple[float, ...] = (0.1, 2.0, 1000.0),
+                     levels: tuple[float, ...] = (0.1, 2.0, 20.0, 1000.0),
                      lat: str = "lat", lon: str = "lon") -> DataFrame:
     """For each left row, the right row of the same group with the smallest
     planar distance in degrees (ties broken by ``order``), as columns
