@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from ..functions.geo import great_circle_km
 from ..operators import cleaning, spatial
 from ..sources.tables import read_table
 
@@ -22,3 +23,21 @@ def eddy_region_census(spark: SparkSession, root: str) -> DataFrame:
     inside = spatial.classify_points(t, read_table(spark, root, "catalog_terms"))
     return (inside.groupBy("region_id", "polarity", "year", "month")
             .agg(F.count(F.lit(1)).alias("n_obs"), F.count_distinct("polarity", "track").alias("n_tracks")))
+
+
+def eddy_track_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per eddy track: first and last detection, number of detections, age in
+    days, path length in km along consecutive detections (great circle),
+    and mean amplitude and speed radius.  The window spans one track, whose
+    length is bounded by an eddy's lifetime."""
+    t = eddy_tracks(spark, root).select("polarity", "track", "time", "lat", "lon", "amplitude", "speed_radius")
+    w = Window.partitionBy("polarity", "track").orderBy("time", "lat", "lon")
+    step = great_circle_km(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon"))
+    return (t.withColumn("step_km", step).groupBy("polarity", "track")
+            .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"),
+                 F.count(F.lit(1)).alias("n_obs"),
+                 F.coalesce(F.sum("step_km"), F.lit(0.0)).alias("path_km"),
+                 F.avg("amplitude").alias("amplitude_mean"), F.avg("speed_radius").alias("speed_radius_mean"))
+            .withColumn("age_days", F.timestamp_diff("DAY", F.col("first_time"), F.col("last_time")).cast("int"))
+            .select("polarity", "track", "first_time", "last_time", "n_obs", "age_days", "path_km",
+                    "amplitude_mean", "speed_radius_mean"))

@@ -157,6 +157,19 @@ def grid_monthly_climatology(spark: SparkSession, root: str) -> DataFrame:
                  F.count_distinct("year").alias("n_years")))
 
 
+def grid_daily_anomaly(spark: SparkSession, root: str) -> DataFrame:
+    """Each reprocessed cell value with the monthly climatology of its product
+    and one-degree cell (as in :func:`grid_monthly_climatology`) and the
+    difference.  The climatology is a window over its own cell, so the cells
+    are read once and no join is needed; a window holds the values of one
+    calendar month of one degree cell across all years."""
+    c = cells(spark, root).where(F.col("level") == "rep").withColumns(
+        {"cell_lat": F.floor("lat").cast("int"), "cell_lon": F.floor("lon").cast("int")})
+    clim = F.avg("value").over(Window.partitionBy("product", "month", "cell_lat", "cell_lon"))
+    return c.select("product", "time", "lat", "lon", "value", clim.alias("climatology")).withColumn(
+        "anomaly", F.col("value") - F.col("climatology"))
+
+
 def colocate(left: DataFrame, grid: DataFrame, half: float = 0.125) -> DataFrame:
     """Each left row matched to the same-day grid cell whose centre lies within
     ``half`` degrees in both lat and lon (smallest cell lat, then lon, among
