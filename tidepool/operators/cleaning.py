@@ -38,24 +38,32 @@ def drop_copies(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- underway
 
-def underway_positions(log: DataFrame) -> DataFrame:
+UNDERWAY_READINGS = ("temperature", "salinity", "flag_word")
+
+
+def underway_positions(log: DataFrame, readings: tuple = UNDERWAY_READINGS) -> DataFrame:
     """Distinct underway records with a latitude, carrying cruise token,
-    time and -180..180 longitude; no range check on latitude."""
-    return (drop_copies(log.select("source_file", "line_no", "cruise", "year", "day_of_year", "lat", "lon",
-                                   "temperature", "salinity", "flag_word")
+    time and -180..180 longitude; no range check on latitude.  ``readings``
+    are the sensor columns carried along; jobs that need positions only pass
+    none, so the scan and the de-duplication skip them."""
+    readings = tuple(readings)
+    return (drop_copies(log.select("source_file", "line_no", "cruise", "year", "day_of_year", "lat", "lon", *readings)
                         .where(F.col("lat").isNotNull()))
             .select("source_file", "line_no",
                     norm_token(F.col("cruise")).alias("cruise"),
                     from_decimal_day(F.col("year").cast("int"), F.col("day_of_year")).alias("time"),
                     F.col("lat"),
                     wrap_lon(F.col("lon")).alias("lon"),
-                    "temperature", "salinity", "flag_word"))
+                    *readings))
 
 
-def clean_underway(log: DataFrame) -> DataFrame:
+def clean_underway(log: DataFrame, readings: bool = True) -> DataFrame:
     """Typed underway observations: one row per (source_file, line_no), latitude
     in range, decimal-day time, -180..180 longitude, sentinels nulled and the
-    two-digit flag word split into per-variable flags."""
+    two-digit flag word split into per-variable flags.  Without ``readings``
+    only the key, cruise, time and position columns are read and returned."""
+    if not readings:
+        return underway_positions(log.where(F.col("lat").between(-90, 90)), readings=())
     pos = underway_positions(log.where(F.col("lat").between(-90, 90)))
     t = F.col("temperature")
     return pos.select(
@@ -196,16 +204,23 @@ def grid_cells(slices: DataFrame, keep_file: bool = False) -> DataFrame:
 
 # ------------------------------------------------------------------ eddies
 
-def eddy_detections(obs: DataFrame) -> DataFrame:
-    """Distinct eddy detections of both polarities in one table with track age
-    in whole days, normalized longitudes and calendar columns."""
+EDDY_MEASURES = ("amplitude", "speed_radius", "speed_average", "contour_lat0", "contour_lon0")
+
+
+def eddy_detections(obs: DataFrame, measures: tuple = EDDY_MEASURES) -> DataFrame:
+    """Distinct eddy detections of both polarities in one table, with
+    normalized longitudes; ``measures`` selects the carried eddy measures
+    (fewer measures, fewer columns scanned and compared)."""
+    every = {
+        "amplitude": F.col("amplitude"), "speed_radius": F.col("speed_radius"),
+        "speed_average": F.col("speed_average"), "contour_lat0": F.col("contour_lat")[0],
+        "contour_lon0": wrap_lon(F.col("contour_lon")[0]),
+    }
     d = drop_copies(obs.select(
         "source_file", paths.polarity(F.col("source_file")).alias("polarity"),
         "track", F.col("obs_time").alias("time"),
         F.col("latitude").alias("lat"), wrap_lon(F.col("longitude")).alias("lon"),
-        "amplitude", "speed_radius", "speed_average",
-        F.col("contour_lat")[0].alias("contour_lat0"),
-        wrap_lon(F.col("contour_lon")[0]).alias("contour_lon0")))
+        *[every[m].alias(m) for m in measures]))
     return d.drop("source_file")
 
 
@@ -215,8 +230,8 @@ def with_track_age(d: DataFrame) -> DataFrame:
     return d.withColumn("age_days", age)
 
 
-def eddy_tracks(obs: DataFrame) -> DataFrame:
-    t = with_track_age(eddy_detections(obs))
+def eddy_tracks(obs: DataFrame, measures: tuple = EDDY_MEASURES) -> DataFrame:
+    t = with_track_age(eddy_detections(obs, measures))
     return t.withColumns(calendar_columns(F.col("time")))
 
 

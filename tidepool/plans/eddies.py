@@ -19,7 +19,8 @@ def eddy_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 def eddy_region_census(spark: SparkSession, root: str) -> DataFrame:
     """Eddy detections and distinct tracks per region, polarity and month."""
-    t = eddy_tracks(spark, root).select("polarity", "track", "lat", "lon", "year", "month")
+    t = (cleaning.eddy_detections(read_table(spark, root, "eddy_obs"), measures=())
+         .select("polarity", "track", "lat", "lon", F.year("time").alias("year"), F.month("time").alias("month")))
     inside = spatial.classify_points(t, read_table(spark, root, "catalog_terms"))
     return (inside.groupBy("region_id", "polarity", "year", "month")
             .agg(F.count(F.lit(1)).alias("n_obs"), F.count_distinct("polarity", "track").alias("n_tracks")))

@@ -86,7 +86,7 @@ def track_bounds(clean_underway: DataFrame) -> DataFrame:
 def check_on_trajectory(spark: SparkSession, root: str) -> DataFrame:
     """Submitted observations outside the time span or area of their cruise's
     ship track."""
-    b = track_bounds(underway_plans.clean(spark, root))
+    b = track_bounds(underway_plans.clean(spark, root, readings=False))
     obs = clean(spark, root, keep_extra=True).withColumn("cruise", norm_token(F.col("cruise_name")))
     j = obs.join(b, "cruise")
     reasons = F.array(
@@ -315,7 +315,7 @@ def fill_position_by_minute(spark: SparkSession, root: str) -> DataFrame:
                     & (F.col("lat").isNull() | F.col("lon").isNull()))
             .select("submission", "line_no", "time", norm_token(F.col("cruise_name")).alias("cruise"),
                     trunc_ntz(F.col("time")).alias("minute")))
-    right = underway_plans.clean(spark, root).select(
+    right = underway_plans.clean(spark, root, readings=False).select(
         "cruise", F.col("source_file"), F.col("line_no").alias("source_line"),
         trunc_ntz(F.col("time")).alias("minute"), "lat", "lon")
     return left.join(right, ["cruise", "minute"]).select(

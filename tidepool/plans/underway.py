@@ -14,8 +14,8 @@ from ..sources.tables import read_table
 UNDERWAY_VARIABLES = ["temperature", "salinity"]
 
 
-def clean(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.clean_underway(read_table(spark, root, "underway_log"))
+def clean(spark: SparkSession, root: str, readings: bool = True) -> DataFrame:
+    return cleaning.clean_underway(read_table(spark, root, "underway_log"), readings)
 
 
 def underway_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +36,7 @@ def trajectories(positions: DataFrame) -> DataFrame:
 def underway_trajectories(spark: SparkSession, root: str) -> DataFrame:
     """One-minute cruise trajectories, each cruise's stored trajectory replaced
     as a whole in a published table."""
-    pos = cleaning.underway_positions(read_table(spark, root, "underway_log"))
+    pos = cleaning.underway_positions(read_table(spark, root, "underway_log"), readings=())
     table = fresh_dir(spark, "trajectories")
     sinks.publish(spark, trajectories(pos), table, sort=["cruise", "time"])
     return sinks.read_published(spark, table)
@@ -49,9 +49,9 @@ def replace_cruise_trajectories(spark: SparkSession, root: str, split_year: int
     is published only once completely written."""
     log = read_table(spark, root, "underway_log")
     table = fresh_dir(spark, "trajectories")
-    old = trajectories(cleaning.underway_positions(log.where(F.col("year") < split_year)))
+    old = trajectories(cleaning.underway_positions(log.where(F.col("year") < split_year), readings=()))
     sinks.publish(spark, old, table, sort=["cruise", "time"])
-    pos = cleaning.underway_positions(log)
+    pos = cleaning.underway_positions(log, readings=())
     touched = (log.where(F.col("year") >= split_year)
                .select(cleaning.norm_token(F.col("cruise")).alias("cruise")).distinct())
     new = trajectories(pos.join(touched, "cruise", "left_semi"))
@@ -80,7 +80,7 @@ def new_cruises(spark: SparkSession, root: str) -> DataFrame:
 def cruises_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Registered cruises that have underway data, by the year they started."""
     cruises = read_table(spark, root, "cruises")
-    counts = clean(spark, root).groupBy("cruise").agg(F.count(F.lit(1)).alias("n_points"))
+    counts = clean(spark, root, readings=False).groupBy("cruise").agg(F.count(F.lit(1)).alias("n_points"))
     reg = cruises.select("cruise_id", "name", F.year("start_time").alias("year"), F.upper("name").alias("cruise"))
     return counts.join(reg, "cruise").select("year", "cruise_id", "name", "n_points")
 
@@ -105,7 +105,7 @@ def register_cruises(spark: SparkSession, root: str, out: str) -> dict[str, str]
     paths = {k: f"{out}/{k}" for k in ("positions", "coverage", "trajectories", "regions", "unmatched")}
     # the raw log is parsed and de-duplicated once; the four outputs read the
     # staged positions, written by cruise and time
-    staged = cleaning.underway_positions(log.where(F.col("lat").between(-90, 90))).select(
+    staged = cleaning.underway_positions(log.where(F.col("lat").between(-90, 90)), readings=()).select(
         "source_file", "line_no", "cruise", "time", "lat", "lon")
     sinks.write_sorted(staged, paths["positions"], ["cruise", "time"])
     pos = spark.read.parquet(paths["positions"])
@@ -132,7 +132,7 @@ def ingest_cruises(spark: SparkSession, root: str) -> DataFrame:
 
 def tag_cruise_regions(spark: SparkSession, root: str) -> DataFrame:
     """Registered cruises linked to the ocean regions their tracks cross."""
-    pts = _registered(clean(spark, root), read_table(spark, root, "cruises"))
+    pts = _registered(clean(spark, root, readings=False), read_table(spark, root, "cruises"))
     inside = spatial.classify_points(pts.select("cruise_id", "lat", "lon"), read_table(spark, root, "catalog_terms"))
     return inside.select("cruise_id", "region_id").distinct()
 
