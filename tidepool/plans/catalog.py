@@ -76,8 +76,9 @@ def catalog_lookup(spark: SparkSession, root: str) -> DataFrame:
     return catalog.variable_ids(_vars(spark, root), ds).select("submission", "row_no", "dataset_id", "variable_id")
 
 
-def build_catalog(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The catalog tables derived from the sheets and the submitted data."""
+def build_catalog(spark: SparkSession, root: str, clean_obs: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The catalog tables derived from the sheets and the submitted data
+    (``clean_obs``: the clean observations, when already stored)."""
     sheets, vs = _sheets(spark, root), _vars(spark, root)
     terms = read_table(spark, root, "catalog_terms")
     ds = catalog.datasets(sheets)
@@ -87,7 +88,8 @@ def build_catalog(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     refs = catalog.references(sheets).join(ds.select("short_name", "dataset_id"), "short_name")
     cruises = (catalog.link_cruises(catalog.declared_cruise_names(sheets), read_table(spark, root, "cruises"))
                .join(ids, "submission").select("dataset_id", "cruise_id").distinct())
-    clean_obs = sub_plans.clean(spark, root)
+    if clean_obs is None:
+        clean_obs = sub_plans.clean(spark, root)
     regions = (sub_plans.dataset_regions(clean_obs, terms)
                .join(ds.select(F.col("short_name").alias("dataset"), "dataset_id"), "dataset")
                .select("dataset_id", "region_id"))
@@ -100,8 +102,12 @@ def build_catalog(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def store_catalog(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Write every catalog table of :func:`build_catalog` as a published
     table under ``out``; returns the table folders."""
+    # the observations feed two catalog tables (region links, statistics):
+    # clean them once and derive both from the stored copy
+    sub_plans.clean(spark, root).write.parquet(f"{out}/observations")
+    clean_obs = spark.read.parquet(f"{out}/observations")
     folders = {}
-    for name, df in build_catalog(spark, root).items():
+    for name, df in build_catalog(spark, root, clean_obs).items():
         folders[name] = f"{out}/{name}"
         sinks.publish(spark, df, folders[name])
     return folders
