@@ -11,6 +11,7 @@ from ..operators import cleaning, incremental, stats
 from ..session import fresh_dir
 from ..sources import paths, sinks
 from ..sources.tables import read_table
+from . import casts as cast_plans
 from . import underway as underway_plans
 
 CELL_COLUMNS = ["product", "level", "time", "lat", "lon", "value", "year", "month", "week", "dayofyear"]
@@ -170,14 +171,15 @@ def grid_daily_anomaly(spark: SparkSession, root: str) -> DataFrame:
         "anomaly", F.col("value") - F.col("climatology"))
 
 
-def colocate(left: DataFrame, grid: DataFrame, half: float = 0.125) -> DataFrame:
+def colocate(left: DataFrame, grid: DataFrame, half: float = 0.125, keys=("source_file", "line_no"),
+             value: str = "sst") -> DataFrame:
     """Each left row matched to the same-day grid cell whose centre lies within
     ``half`` degrees in both lat and lon (smallest cell lat, then lon, among
     several).  Cells are bucketed by ``2 * half`` degrees, so a row probes at
     most four buckets in an equi-join; the exact test follows."""
     size = 2 * half
     g = grid.select(F.col("time").cast("date").alias("date"), F.col("lat").alias("cell_lat"),
-                    F.col("lon").alias("cell_lon"), F.col("value").alias("sst"),
+                    F.col("lon").alias("cell_lon"), F.col("value").alias(value),
                     F.floor(F.col("lat") / size).cast("long").alias("_by"),
                     F.floor(F.col("lon") / size).cast("long").alias("_bx"))
     l = left.withColumn("date", F.col("time").cast("date"))
@@ -186,9 +188,9 @@ def colocate(left: DataFrame, grid: DataFrame, half: float = 0.125) -> DataFrame
     l = l.withColumn("_by", F.explode(by)).withColumn("_bx", F.explode(bx))
     j = l.join(g, ["date", "_by", "_bx"]).where(
         (F.abs(F.col("lat") - F.col("cell_lat")) <= half) & (F.abs(F.col("lon") - F.col("cell_lon")) <= half))
-    keys = ["source_file", "line_no"]
-    best = j.groupBy(*keys).agg(F.min(F.struct("cell_lat", "cell_lon", "sst")).alias("b"))
-    return left.join(best, keys).select(*left.columns, "b.cell_lat", "b.cell_lon", "b.sst")
+    keys = list(keys)
+    best = j.groupBy(*keys).agg(F.min(F.struct("cell_lat", "cell_lon", value)).alias("b"))
+    return left.join(best, keys).select(*left.columns, "b.cell_lat", "b.cell_lon", f"b.{value}")
 
 
 def colocate_underway_with_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -196,3 +198,13 @@ def colocate_underway_with_grid(spark: SparkSession, root: str) -> DataFrame:
     left = underway_plans.clean(spark, root).select("source_file", "line_no", "time", "lat", "lon", "temperature")
     grid = cells(spark, root).where((F.col("product") == "sst") & (F.col("level") == "rep"))
     return colocate(left, grid)
+
+
+def colocate_bottles_with_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Bottle samples, timed by the nearest ship-track point of their cruise,
+    with the same-day reprocessed chlorophyll cell whose centre lies within
+    0.125 degrees (smallest cell lat, then lon, among several)."""
+    bottles = cast_plans.georeference_bottles(spark, root).select(
+        "cruise", "station", "cast", "rosette", "time", "lat", "lon", "pressure", "nitrate")
+    grid = cells(spark, root).where((F.col("product") == "chl") & (F.col("level") == "rep"))
+    return colocate(bottles, grid, keys=("cruise", "station", "cast", "rosette"), value="chl")
