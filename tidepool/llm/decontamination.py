@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -168,14 +169,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     return found
 
 
+def _clean(seeds: Broadcast, threshold: float):
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        return pd.Series([not covered_items(t, seeds.value, threshold) for t in texts], dtype=bool)
+
+    return clean
+
+
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", width: int = 5, threshold: float = 0.5) -> DataFrame:
     """The documents that repeat no benchmark item, judged as in :func:`contaminated`."""
     for block in _blocks(benchmark.select("item_id", "text").where("text is not null")):
         seeds = docs.sparkSession.sparkContext.broadcast(seed_table(block, width))
-
-        @F.pandas_udf("boolean")
-        def clean(texts: pd.Series, seeds=seeds) -> pd.Series:
-            return pd.Series([not covered_items(t, seeds.value, threshold) for t in texts], dtype=bool)
-
-        docs = docs.where(clean(F.col(text)))
+        docs = docs.where(_clean(seeds, threshold)(F.col(text)))
     return docs
