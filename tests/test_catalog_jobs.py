@@ -57,6 +57,8 @@ def test_json_variable_metadata_reports_bad_documents(spark):
          '{"method": {"values": ["x"'),
         ("s1", 5, "phosphate", "Phosphate", "Bottle", "uM", "Irregular", "Irregular", "Chemistry", "0", "",
          '{""method"": {""values"": [""a""], ""descriptions"": [""b""]}}'),
+        ("s1", 6, "iron", "Iron", "Bottle", "nM", "Irregular", "Irregular", "Chemistry", "0", "",
+         '{"method": {"values": ["a"], "descriptions": [""]}}'),
     ]
     write_table(spark, root, "variable_sheets", rows, schema)
     got = {r.var_short_name: r for r in catalog.json_variable_metadata(spark, root).collect()}
@@ -67,6 +69,8 @@ def test_json_variable_metadata_reports_bad_documents(spark):
     assert got["oxygen"].valid_json and not got["oxygen"].equal_lengths
     assert not got["silicate"].valid_json and not got["silicate"].equal_lengths
     assert got["phosphate"].valid_json and got["phosphate"].equal_lengths
+    # a valid document with an empty string comes back unchanged
+    assert got["iron"].valid_json and got["iron"].json_metadata == rows[-1][-1]
 
 
 def test_schema_drift_flags_changed_and_empty_files(spark, sf001):
@@ -91,3 +95,10 @@ def test_schema_drift_flags_changed_and_empty_files(spark, sf001):
     assert not any(n == names["later"] for n, _ in got)
     assert any(n == names["short"] for n, _ in got)
     assert any(n == names["empty"] for n, _ in got)
+
+
+def test_releases_are_retired_by_date_and_only_when_asked(spark):
+    rows = [(1, "cruise a", "2021-03-04"), (2, "cruise a", "2021/12/4"), (3, "cruise a", "03/05/2021"), (4, None, "2001-01-01")]
+    datasets = spark.createDataFrame(rows, "dataset_id long, long_name string, release_date string")
+    assert {r.dataset_id for r in catalog_ops.beyond_recent_releases(datasets, "long_name", 1).collect()} == {1, 3}
+    assert {r.dataset_id for r in catalog_ops.beyond_recent_releases(datasets, "long_name", 2).collect()} == {1}

@@ -106,4 +106,6 @@ def test_draft_variable_metadata_marks_flags_and_undescribed(spark, sf001):
         assert r.n_values > 0
         assert r.var_long_name
         assert r.is_flag == (r.flag_legend is not None)
-        assert r.dataset_name.endswith("_" + r.cruise)
+        assert r.cruise is None or r.dataset_name.endswith("_" + r.cruise)
+    named = spark.read.parquet(f"{sf001}/submitted_rows.parquet").select("submission").distinct().count()
+    assert len({r.submission for r in got}) == named

@@ -11,7 +11,7 @@ computed beforehand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.text import blank_to_null, ltrim_ws, trim_ws
 from .windows import dense_ids, first_per_key
@@ -151,8 +151,10 @@ def remove_datasets(catalog: dict[str, DataFrame], dataset_ids: DataFrame) -> di
     return out
 
 
-def keep_recent_releases(ds: DataFrame, family: F.Column, keep: int = 3) -> DataFrame:
-    """Datasets beyond the ``keep`` latest releases of their family."""
-    from pyspark.sql import Window
-    w = Window.partitionBy(family).orderBy(F.col("release_date").desc_nulls_last(), F.col("dataset_id").desc())
-    return ds.withColumn("_r", F.row_number().over(w)).where(F.col("_r") > keep).drop("_r")
+def beyond_recent_releases(ds: DataFrame, family: str, keep: int) -> DataFrame:
+    """Datasets beyond the ``keep`` latest releases of their family (rows with
+    equal values in that column).  Release dates may be written as 2021-03-04,
+    2021/3/4 or 03/04/2021 (month first); others count as the oldest."""
+    released = F.coalesce(*[F.try_to_timestamp(F.trim("release_date"), F.lit(f)) for f in ("y-M-d", "y/M/d", "M/d/y")])
+    latest = Window.partitionBy(family).orderBy(released.desc_nulls_last(), F.col("dataset_id").desc())
+    return ds.where(F.col(family).isNotNull()).withColumn("_r", F.row_number().over(latest)).where(F.col("_r") > keep).drop("_r")

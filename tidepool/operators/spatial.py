@@ -32,13 +32,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.geo import cell_index
-
-# Broadcast a geometry-derived table only below this many rows
-BROADCAST_ROW_LIMIT = 2_000_000
+from ..session import cut_lineage
 
 _EDGES_EXPR = """
 transform(sequence(0, size(ring) - 1), i -> named_struct(
@@ -59,25 +56,6 @@ aggregate(edges, named_struct('n', 0, 'on_edge', false), (acc, e) -> named_struc
 """
 
 
-def _maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a small derived table, after checking its size."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
-def geometry_bound(terms: DataFrame, cell: float = 1.0) -> int:
-    """An upper bound on the rows of every table derived from the region
-    geometry (cells of ring bounding boxes, which include all edge and
-    interior cells, plus one row per edge), from one small aggregation over
-    the region rows."""
-    rings = (terms.where((F.col("kind") == "region") & F.col("rings").isNotNull())
-             .select(F.explode("rings").alias("ring")).where(F.size("ring") > 0))
-    span = lambda lo, hi: cell_index(F.expr(hi), cell) - cell_index(F.expr(lo), cell) + 1
-    per_ring = (span("array_min(transform(ring, p -> p.x))", "array_max(transform(ring, p -> p.x))")
-                * span("array_min(transform(ring, p -> p.y))", "array_max(transform(ring, p -> p.y))")
-                + F.size("ring"))
-    return rings.agg(F.coalesce(F.sum(per_ring), F.lit(0))).first()[0]
-
-
 def region_edges(terms: DataFrame) -> DataFrame:
     """(region_id, label, edges) for every region that has rings."""
     rings = (terms.where((F.col("kind") == "region") & F.col("rings").isNotNull())
@@ -123,18 +101,23 @@ def interior_cells(terms: DataFrame, cell: float = 1.0) -> DataFrame:
     return centre.join(region_edges(terms).drop("label"), "region_id").where(inside).select("region_id", "cx", "cy")
 
 
+def cell_edges(terms: DataFrame, cell: float = 1.0) -> DataFrame:
+    """(region_id, cx, cy, edges): for each cell that holds an edge, the edges
+    a ray from any of its points to the east can meet."""
+    south, west = F.col("cy") * F.lit(cell), F.col("cx") * F.lit(cell)
+    met = F.filter("edges", lambda e: (F.greatest(e["y1"], e["y2"]) >= south) & (F.least(e["y1"], e["y2"]) <= south + cell)
+                   & (F.greatest(e["x1"], e["x2"]) >= west))
+    return edge_cells(terms, cell).join(region_edges(terms).drop("label"), "region_id").withColumn("edges", met)
+
+
 def classify_points(points: DataFrame, terms: DataFrame, lon: str = "lon", lat: str = "lat",
                     cell: float = 2.0) -> DataFrame:
     """Every (point, region) pair where the point lies strictly inside the
     region.  Adds ``region_id``; points in no region give no row and points in
     overlapping regions give one row per region.  ``cell`` (degrees) trades
     the size of the geometry tables against the share of points that need
-    the edge test."""
-    small = geometry_bound(terms, cell) <= BROADCAST_ROW_LIMIT
-    hint = F.broadcast if small else (lambda d: d)
-    inner = hint(interior_cells(terms, cell))
-    boundary = hint(edge_cells(terms, cell))
-    edges = hint(region_edges(terms).drop("label"))
+    the edge test.  Points meet regions by cell only, and each cell brings its
+    own edges."""
     pts = points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull()).withColumns({
         "_cx": cell_index(F.col(lon), cell), "_cy": cell_index(F.col(lat), cell)})
 
@@ -142,10 +125,9 @@ def classify_points(points: DataFrame, terms: DataFrame, lon: str = "lon", lat:
         j = pts.join(cells, (pts["_cx"] == cells["cx"]) & (pts["_cy"] == cells["cy"]))
         return j.drop("_cx", "_cy", "cx", "cy")
 
-    sure = in_cells(inner)
-    tested = in_cells(boundary).join(edges, "region_id")
     inside = F.expr(_PIP_EXPR.format(x=f"`{lon}`", y=f"`{lat}`"))
-    return sure.unionByName(tested.where(inside).drop("edges"))
+    tested = in_cells(cell_edges(terms, cell)).where(inside).drop("edges")
+    return in_cells(interior_cells(terms, cell)).unionByName(tested)
 
 
 def nearest_in_group(left: DataFrame, right: DataFrame, group: list[str], left_key: list[str],
@@ -158,7 +140,7 @@ def nearest_in_group(left: DataFrame, right: DataFrame, group: list[str], left_k
     right row are dropped.  Left key columns must identify left rows."""
     extra = list(dict.fromkeys(c for c in (*order, *payload) if c not in (lat, lon)))
     r_cols = [F.col(c).alias(f"nn_{c}") for c in extra] + [F.col(lat).alias("nn_lat"), F.col(lon).alias("nn_lon")]
-    right = right.select(*group, *r_cols).persist(StorageLevel.MEMORY_AND_DISK)
+    right = cut_lineage(right.select(*group, *r_cols))
     remaining = left.select(*left_key, *[g for g in group if g not in left_key], lat, lon)
     found = []
     for i, size in enumerate(levels):
@@ -181,10 +163,9 @@ def nearest_in_group(left: DataFrame, right: DataFrame, group: list[str], left_k
             break
         # one row per unsettled left row: small, kept so that later levels
         # and the final union do not recompute earlier joins
-        best = best.persist(StorageLevel.MEMORY_AND_DISK)
+        best = cut_lineage(best)
         settled = best.where(F.col("dist") <= size)
         found.append(settled)
-        remaining = remaining.join(settled.select(*left_key), left_key, "left_anti").persist(
-            StorageLevel.MEMORY_AND_DISK)
+        remaining = cut_lineage(remaining.join(settled.select(*left_key), left_key, "left_anti"))
     res = reduce(lambda a, b: a.unionByName(b), found)
     return left.join(res, left_key)

@@ -113,11 +113,12 @@ def store_catalog(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     return folders
 
 
-def remove_datasets(spark: SparkSession, root: str, prefix: str = "trace_metals_", keep_releases: int = 3) -> DataFrame:
+def remove_datasets(spark: SparkSession, root: str, prefix: str = "trace_metals_",
+                    keep_releases: int | None = None, family: str = "long_name") -> DataFrame:
     """Remove the datasets whose short name starts with ``prefix`` with all
-    their dependent catalog rows, and retire releases beyond the latest
-    ``keep_releases`` of each dataset family (short name without its
-    trailing number).
+    their dependent catalog rows.  With ``keep_releases``, retire too what is
+    beyond that many latest releases among datasets of equal ``family``, a
+    column of the dataset table; datasets where it is null are kept.
 
     The catalog is stored first; each table then gets a new published
     version without the removed rows, so readers see either the old or the
@@ -127,9 +128,9 @@ def remove_datasets(spark: SparkSession, root: str, prefix: str = "trace_metals_
     before = {name: sinks.read_published(spark, f) for name, f in folders.items()}
     ds = before["datasets"]
     chosen = ds.where(F.col("short_name").startswith(prefix)).select("dataset_id")
-    family = F.regexp_replace(F.col("short_name"), r"_\d+$", "")
-    old = catalog.keep_recent_releases(ds, family, keep_releases).select("dataset_id")
-    after = catalog.remove_datasets(before, chosen.unionByName(old).distinct())
+    if keep_releases is not None:
+        chosen = chosen.unionByName(catalog.beyond_recent_releases(ds, family, keep_releases).select("dataset_id"))
+    after = catalog.remove_datasets(before, chosen.distinct())
     for name, df in after.items():
         sinks.publish(spark, df, folders[name])
     counts = None
@@ -146,14 +147,14 @@ def remove_datasets(spark: SparkSession, root: str, prefix: str = "trace_metals_
 
 
 def draft_variable_metadata(spark: SparkSession, root: str) -> DataFrame:
-    """Draft variable rows for each data column with values in a submission's
-    cruise export: names and units from the variable sheet where described,
+    """Draft variable rows for each data column with values in a submission,
+    by cruise where rows name one: names and units from the variable sheet where described,
     else derived from the column name; flag columns get the flag legend; the
     dataset name is templated per cruise."""
-    manifest = sub_plans.cruise_manifest(cleaning.drop_copies(read_table(spark, root, "submitted_rows").select(
-        "submission", "line_no", "cruise_name", *sub_plans.SPLIT_COLUMNS)))
-    st = {"time", "lat", "lon", "depth"}
-    data_cols = manifest.where(~F.col("column_name").isin(*st))
+    rows = read_table(spark, root, "submitted_rows")
+    columns = [c for c in rows.columns if c not in ("submission", "line_no", "cruise_name", "time", "lat", "lon", "depth")]
+    data_cols = sub_plans.cruise_manifest(cleaning.drop_copies(rows.select(
+        "submission", "line_no", "cruise_name", *columns)), columns, without_cruise=True)
     vs = catalog.variables(_vars(spark, root)).select(
         "submission", F.col("var_short_name").alias("column_name"),
         trim_ws(F.col("var_long_name")).alias("sheet_long_name"), trim_ws(F.col("var_unit")).alias("sheet_unit"))
@@ -163,7 +164,7 @@ def draft_variable_metadata(spark: SparkSession, root: str) -> DataFrame:
     family = F.regexp_replace(F.col("submission"), r"_[a-z]{2}\d{4}_\d+$", "")
     return j.select(
         "submission", "cruise",
-        F.format_string("%s_%s", family, F.col("cruise")).alias("dataset_name"),
+        F.concat_ws("_", family, "cruise").alias("dataset_name"),
         F.col("column_name").alias("var_short_name"),
         F.coalesce("sheet_long_name", derived).alias("var_long_name"),
         F.col("sheet_unit").alias("var_unit"),
@@ -239,13 +240,15 @@ def json_variable_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Unstructured per-variable metadata as JSON objects whose entries hold
     equal-length ``values`` and ``descriptions`` arrays, parsed back to
     report invalid JSON and unequal lengths.  A comment that is itself a JSON
-    object is taken as user-supplied metadata; doubled quotes are repaired."""
+    object is taken as user-supplied metadata; doubled quotes are repaired
+    if it does not parse."""
     var = catalog.variables(_vars(spark, root))
     kw = catalog.keywords(_vars(spark, root)).groupBy("submission", "var_short_name").agg(
         F.sort_array(F.collect_set("keyword")).alias("kw"))
     v = var.join(kw, ["submission", "var_short_name"], "left")
     comment = blank_to_null(F.col("var_comment"))
-    user_json = F.when(comment.startswith("{"), F.regexp_replace(comment, '""', '"'))
+    user_json = F.when(comment.startswith("{"), F.when(F.try_parse_json(comment).isNotNull(), comment).otherwise(
+        F.regexp_replace(comment, '""', '"')))
     entry = lambda vals, desc: F.struct(vals.alias("values"), desc.alias("descriptions"))
     kws = F.coalesce("kw", F.array().cast("array<string>"))
     built = F.to_json(F.map_from_arrays(

@@ -54,7 +54,8 @@ def float_slice_stats(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_float_files(spark: SparkSession, root: str) -> DataFrame:
     """Float files that cannot be loaded, with the first reason; the rest load
     as in :func:`float_profile_levels`."""
-    return cleaning.float_file_problems(read_table(spark, root, "float_profiles"))
+    paths = process_floats(spark, root, fresh_dir(spark, "float_levels"))
+    return spark.read.parquet(paths["quarantine"])
 
 
 _INT_RANGES = (("tinyint", -128, 127), ("smallint", -32768, 32767), ("int", -2 ** 31, 2 ** 31 - 1))

@@ -69,29 +69,26 @@ def composite_periods(spark: SparkSession, root: str) -> DataFrame:
 def check_grid_complete(spark: SparkSession, root: str) -> DataFrame:
     """Files lacking lat/lon cells present in their product grid: the
     reference grid of a (product, level, tile) is every lat value crossed with
-    every lon value seen on any of its files' axes."""
+    every lon value seen on any of its files' axes.  A file with an empty or
+    null axis lacks all of them."""
     g = cleaning.latest_issue(_slices(spark, root)).select(
         "source_file", "product", "level", paths.tile(F.col("source_file")).alias("tile"), "lat", "lon")
     key = ["product", "level", "tile"]
-    lats = g.select(*key, F.explode("lat").alias("v")).distinct()
-    lons = g.select(*key, F.explode("lon").alias("v")).distinct()
-    ref = (lats.groupBy(*key).agg(F.count(F.lit(1)).alias("n_lat"))
-           .join(lons.groupBy(*key).agg(F.count(F.lit(1)).alias("n_lon")), key))
-    own_lat = g.select("source_file", *key, F.explode(F.array_distinct("lat")).alias("v")).join(lats, [*key, "v"])
-    own_lon = g.select("source_file", *key, F.explode(F.array_distinct("lon")).alias("v")).join(lons, [*key, "v"])
-    n_own = (own_lat.groupBy("source_file", *key).agg(F.count(F.lit(1)).alias("a"))
-             .join(own_lon.groupBy("source_file", *key).agg(F.count(F.lit(1)).alias("b")), ["source_file", *key]))
-    out = n_own.join(ref, key).select(
-        "source_file", (F.col("n_lat") * F.col("n_lon") - F.col("a") * F.col("b")).alias("n_missing"))
-    return out.where(F.col("n_missing") > 0)
+    values = lambda axis: g.select(*key, F.explode(axis).alias("v")).distinct().groupBy(*key).agg(F.count("v").alias(f"n_{axis}"))
+    own = lambda axis: F.size(F.array_distinct(F.array_compact(F.coalesce(axis, F.array().cast("array<double>")))))
+    missing = F.col("n_lat") * F.col("n_lon") - own("lat").cast("bigint") * own("lon")
+    return (g.join(values("lat"), key).join(values("lon"), key)
+            .select("source_file", missing.alias("n_missing")).where(F.col("n_missing") > 0))
 
 
 def compare_nrt_rep_cells(spark: SparkSession, root: str, rel_tol: float = 1e-6) -> DataFrame:
-    """Cell-by-cell comparison of the nrt and rep copies of the same days."""
-    c = cells(spark, root, keep_file=True).withColumn("tile", paths.tile(F.col("source_file")))
-    days = c.select("product", "tile", "time", "level").distinct().groupBy("product", "tile", "time").agg(
-        F.count_distinct("level").alias("n")).where("n = 2").drop("n")
-    both = c.join(days, ["product", "tile", "time"], "left_semi")
+    """Cell-by-cell comparison of the nrt and rep copies of the days that have
+    files of both, whether or not those files hold unmasked cells."""
+    day = ["product", "tile", "date"]
+    slices = _slices(spark, root)
+    days = file_index(slices).groupBy(*day).agg(F.count_distinct("level").alias("n")).where("n = 2").select(*day)
+    files = slices.withColumns({"tile": paths.tile(F.col("source_file")), "date": paths.ydoy_date(F.col("source_file"))})
+    both = cleaning.grid_cells(files.join(days, day, "left_semi").drop("tile", "date"))
     rep = both.where(F.col("level") == "rep").select("product", "time", "lat", "lon", F.col("value").alias("value_rep"))
     nrt = both.where(F.col("level") == "nrt").select("product", "time", "lat", "lon", F.col("value").alias("value_nrt"))
     j = rep.join(nrt, ["product", "time", "lat", "lon"], "full_outer")
@@ -102,12 +99,22 @@ def compare_nrt_rep_cells(spark: SparkSession, root: str, rel_tol: float = 1e-6)
         "product", "time", "lat", "lon", "value_rep", "value_nrt", "status")
 
 
-def overwrite_reissued(spark: SparkSession, cells_df: DataFrame, table: str) -> None:
-    """Replace only the day partitions present in ``cells_df`` of a cell table
-    partitioned by product, level and date."""
+def overwrite_reissued(spark: SparkSession, cells_df: DataFrame, table: str, days: DataFrame | None = None) -> None:
+    """Replace only some day partitions of a cell table partitioned by
+    product, level and date: those in ``cells_df`` and in ``days``."""
+    if days is not None:
+        cells_df = with_empty_days(cells_df, days)
     sinks.write_partitioned(cells_df, table, ["product", "level", "date"], sort=["lat", "lon"], dynamic=True)
 
 
+def with_empty_days(cells_df: DataFrame, days: DataFrame) -> DataFrame:
+    """The cells, and for each day without any a row that has only the day.
+    An overwrite reaches a partition only through a row; readers take the rows
+    whose value is not null."""
+    none_left = days.join(cells_df.select(*days.columns).distinct(), days.columns, "left_anti")
+    return cells_df.unionByName(none_left, allowMissingColumns=True)
+
+
 def overwrite_reissued_days(spark: SparkSession, root: str) -> DataFrame:
     """Latest issue of every file, with its number of issues.  The stored cell
     table is first written from each file's first issue, then the days of
@@ -127,7 +134,7 @@ def overwrite_reissued_days(spark: SparkSession, root: str) -> DataFrame:
     reissued_days = out.where(F.col("n_issues") > 1).select("product", "level", "date").distinct()
     new_cells = (cleaning.grid_cells(s, keep_file=True).withColumn("date", F.col("time").cast("date"))
                  .join(reissued_days, ["product", "level", "date"], "left_semi"))
-    overwrite_reissued(spark, new_cells, table)
+    overwrite_reissued(spark, new_cells, table, reissued_days)
     return out
 
 

@@ -260,12 +260,14 @@ def _present(c):
     return has_text(F.col(c))
 
 
-def cruise_manifest(rows: DataFrame) -> DataFrame:
-    """(submission, cruise, column_name, n_values) for columns with data."""
-    r = rows.where(F.col("cruise_name").isNotNull()).withColumn("cruise", norm_token(F.col("cruise_name")))
-    wide = r.groupBy("submission", "cruise").agg(*[F.count_if(_present(c)).alias(c) for c in SPLIT_COLUMNS])
+def cruise_manifest(rows: DataFrame, columns: list[str] = SPLIT_COLUMNS, without_cruise: bool = False) -> DataFrame:
+    """(submission, cruise, column_name, n_values) for columns with data; with
+    ``without_cruise`` also for rows that name no cruise, under a null one."""
+    r = rows.withColumn("cruise", norm_token(F.col("cruise_name")))
+    r = r if without_cruise else r.where(F.col("cruise_name").isNotNull())
+    wide = r.groupBy("submission", "cruise").agg(*[F.count_if(_present(c)).alias(c) for c in columns])
     return (wide.select("submission", "cruise", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_values")) for c in SPLIT_COLUMNS])).alias("m"))
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_values")) for c in columns])).alias("m"))
         .select("submission", "cruise", "m.*").where(F.col("n_values") > 0))
 
 
@@ -352,8 +354,14 @@ def datasets_without_region(clean_df: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def tag_dataset_regions(spark: SparkSession, root: str) -> DataFrame:
-    """Dataset-region links from the observations' positions."""
-    return dataset_regions(clean(spark, root), read_table(spark, root, "catalog_terms"))
+    """Dataset-region links from the observations' positions, stored with a
+    list of the datasets that lie in no region."""
+    out = fresh_dir(spark, "dataset_regions")
+    observations = clean(spark, root)
+    dataset_regions(observations, read_table(spark, root, "catalog_terms")).write.parquet(f"{out}/links")
+    links = spark.read.parquet(f"{out}/links")
+    datasets_without_region(observations, links).write.parquet(f"{out}/without_region")
+    return links
 
 
 def catalog_search(spark: SparkSession, root: str, keyword: str = "cyto",

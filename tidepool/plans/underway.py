@@ -34,11 +34,17 @@ def trajectories(positions: DataFrame) -> DataFrame:
 
 
 def underway_trajectories(spark: SparkSession, root: str) -> DataFrame:
-    """One-minute cruise trajectories, each cruise's stored trajectory replaced
-    as a whole in a published table."""
+    """One-minute cruise trajectories, stored in a published table."""
     pos = cleaning.underway_positions(read_table(spark, root, "underway_log"), readings=())
-    table = fresh_dir(spark, "trajectories")
-    sinks.publish(spark, trajectories(pos), table, sort=["cruise", "time"])
+    return store_trajectories(spark, trajectories(pos), fresh_dir(spark, "trajectories"))
+
+
+def store_trajectories(spark: SparkSession, new: DataFrame, table: str, touched: DataFrame | None = None) -> DataFrame:
+    """Publish a version of the trajectory table in which the cruises in
+    ``touched`` (by default those of ``new``) have only their new trajectory;
+    all other stored cruises stay."""
+    merged = sinks.replace_by_key(sinks.read_published(spark, table), new, ["cruise"], touched)
+    sinks.publish(spark, merged, table, sort=["cruise", "time"])
     return sinks.read_published(spark, table)
 
 
@@ -50,14 +56,11 @@ def replace_cruise_trajectories(spark: SparkSession, root: str, split_year: int
     log = read_table(spark, root, "underway_log")
     table = fresh_dir(spark, "trajectories")
     old = trajectories(cleaning.underway_positions(log.where(F.col("year") < split_year), readings=()))
-    sinks.publish(spark, old, table, sort=["cruise", "time"])
+    store_trajectories(spark, old, table)
     pos = cleaning.underway_positions(log, readings=())
     touched = (log.where(F.col("year") >= split_year)
                .select(cleaning.norm_token(F.col("cruise")).alias("cruise")).distinct())
-    new = trajectories(pos.join(touched, "cruise", "left_semi"))
-    merged = sinks.replace_by_key(sinks.read_published(spark, table), new, ["cruise"])
-    sinks.publish(spark, merged, table, sort=["cruise", "time"])
-    return sinks.read_published(spark, table)
+    return store_trajectories(spark, trajectories(pos.join(touched, "cruise", "left_semi")), table, touched)
 
 
 def _registered(clean_df: DataFrame, cruises: DataFrame) -> DataFrame:
@@ -145,10 +148,8 @@ def slice_stats_per_file(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_slice_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-cruise statistics merged from per-file statistics, without a rescan."""
-    c = clean(spark, root)
-    per_file = stats.column_stats(c, ["source_file"], UNDERWAY_VARIABLES)
-    owner = c.groupBy("source_file").agg(F.min("cruise").alias("cruise"))
-    return stats.merge_slice_stats(per_file.join(owner, "source_file"), ["cruise"])
+    per_file = stats.column_stats(clean(spark, root), ["source_file", "cruise"], UNDERWAY_VARIABLES)
+    return stats.merge_slice_stats(per_file, ["cruise"])
 
 
 def table_stats(spark: SparkSession, root: str) -> DataFrame:

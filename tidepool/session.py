@@ -2,16 +2,17 @@
 
 Jobs that must cut lineage or keep state (stream checkpoints, published
 snapshots) write under the folder named by ``spark.checkpoint.dir``.  On a
-cluster that folder is shared storage; the session owner sets it.  Only when
-it is unset does :func:`work_root` choose a folder under the SQL warehouse,
-which is shared storage too.
+cluster that folder is shared storage, and the session owner must set it.  A
+session on one machine may leave it unset; :func:`work_root` then chooses a
+folder under the SQL warehouse.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,6 +41,8 @@ def work_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         # spark.checkpoint.dir is fixed when the context starts, so the
         # fallback is recorded on the context, where later calls find it
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
@@ -52,3 +55,14 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under :func:`work_root` for one run of a job."""
     return f"{work_root(spark)}/tidepool/{name}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """The rows computed once and kept in the checkpoint folder, apart from
+    the files they were read from.  Executors may be lost, and nothing stays
+    cached."""
+    work_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return kept

@@ -104,10 +104,13 @@ def read_published(spark: SparkSession, table_root: str, schema=None) -> DataFra
     return spark.read.parquet(f"{table_root}/data/{ver}")
 
 
-def replace_by_key(stored: DataFrame | None, new_rows: DataFrame, key: list[str]) -> DataFrame:
-    """Delete-then-insert by key: stored rows whose key is absent from the new
-    rows, plus all new rows."""
+def replace_by_key(stored: DataFrame | None, new_rows: DataFrame, key: list[str],
+                   keys: DataFrame | None = None) -> DataFrame:
+    """Delete-then-insert by key: stored rows whose key is not replaced, plus
+    all new rows.  ``keys`` lists the replaced keys where the caller knows
+    them; else they are read from the new rows, which computes those twice."""
     if stored is None:
         return new_rows
-    keys = new_rows.select(*key).distinct()
+    if keys is None:
+        keys = new_rows.select(*key).distinct()
     return stored.join(keys, key, "left_anti").unionByName(new_rows)

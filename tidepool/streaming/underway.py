@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import cleaning
-from ..session import fresh_dir, work_root
+from ..session import cut_lineage, fresh_dir, work_root
 from ..sources import sinks
 from ..sources.tables import read_table, table_path
-from .common import materialize, read_or_empty, run_available, single_file_glob
+from .common import read_or_empty, run_available, single_file_glob
 
 CLEAN_SCHEMA = ("source_file string, line_no int, cruise string, time timestamp_ntz, lat double, lon double, "
                 "temperature double, salinity double, temperature_flag int, salinity_flag int")
@@ -32,7 +32,7 @@ def ingest_underway_stream(spark: SparkSession, source: str, schema, table: str,
         touched = new.select("source_file").distinct()
         stored = read_or_empty(spark, table, CLEAN_SCHEMA).join(touched, "source_file", "left_semi")
         # a row delivered twice is cleaned to the same values both times
-        merged = materialize(cleaning.drop_copies(stored.unionByName(new)))
+        merged = cut_lineage(cleaning.drop_copies(stored.unionByName(new)))
         sinks.write_partitioned(merged, table, ["source_file"], sort=["line_no"], dynamic=True)
 
     run_available(spark, stream, handle, checkpoint, "underway_ingest")
