@@ -83,7 +83,7 @@ def find_licenses(docs: DataFrame, text: str = "text", phrases=PHRASES, notices=
         F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"))
     score = F.least(F.lit(1.0), F.col("votes") / F.col("n_kgrams"))
     good = F.when(F.col("exact"), F.col("votes") == F.col("n_kgrams")).otherwise(score >= coverage)
-    span = F.when(good, F.struct("label", "exact", (F.col("first") - 1).alias("start"),
+    span = F.when(F.col("template").isNotNull() & good, F.struct("label", "exact", (F.col("first") - 1).alias("start"),
                                  (F.col("last") - 1 + K).alias("end"), score.alias("score")))
     found = spans.groupBy("_row", "_n").agg(F.sort_array(F.collect_list(span)).alias("licenses"))
     return found.select(*[F.col("_row")[c].alias(c) for c in kept], F.col("_n").cast("long").alias("n_words"), "licenses")
