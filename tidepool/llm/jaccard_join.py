@@ -158,9 +158,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
                     names=["key", "text_hash", "n", "set_id", "bands"])
 
     sketches = _stored(rows.mapInArrow(sketch, f"key {key_type}, text_hash long, n int, set_id long, bands array<long>"), "sketches")
-    in_bands = sketches.where("n > 0").select("set_id", F.explode("bands").alias("band")).distinct()
-    groups = in_bands.groupBy("band").agg(F.count("*").alias("sets")).where("sets > 1")
-    grouped = in_bands.join(groups, "band").select("set_id").distinct()
+    in_bands = sketches.where("n > 0").select("set_id", F.explode("bands").alias("band"))
+    groups = in_bands.groupBy("band").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    grouped = in_bands.join(groups.select("band"), "band").select("set_id").distinct()
     # one text for each grouped set
     texts = sketches.join(grouped, "set_id").groupBy("set_id").agg(F.min(F.struct("key", "text_hash")).alias("one"))
     same = F.col("key").eqNullSafe(F.col("one.key")) & (F.col("text_hash") == F.col("one.text_hash"))
