@@ -8,6 +8,7 @@ from the vocabulary in the same way.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Distinct words kept by a task at most; beyond it the table starts anew.
-TABLE_WORDS = 200_000
+TABLE_WORDS = 100_000
 #: A space after white space and before more or the end, where cutting would split a run.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 SAFE_CUT = re.compile(r"(?<!\s)(?= )|(?= \S)")
@@ -26,6 +27,7 @@ SAFE_CUT = re.compile(r"(?<!\s)(?= )|(?= \S)")
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only hold more memory
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
@@ -80,8 +82,8 @@ def encode_texts(texts: list[str | None], path: str, table: dict[str, bytes]) ->
         if len(table) + len(new) > TABLE_WORDS:
             table.clear()
             new = list(set(words))
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
+        for at in range(0, len(new), 1_000):
+            some = new[at:at + 1_000]
             for word, encoded in zip(some, _tokenizer(path).encode_batch(some, add_special_tokens=False)):
                 table[word] = np.array(encoded.ids, "<u4").tobytes()
         out.append(b"".join(map(table.__getitem__, words)))
@@ -104,6 +106,24 @@ def encoded(text: Column, path: str) -> Column:
     return encode(text)
 
 
+def _text(data: bytes, bytes_of: list[bytes]) -> str:
+    return b"".join(map(bytes_of.__getitem__, np.frombuffer(data, "<u4").tolist())).decode("utf-8", "replace")
+
+
+def encoded_and_checked(text: Column, path: str) -> Column:
+    """Fields ids, as from :func:`encoded`, and decodes: whether they give the text again."""
+
+    @F.pandas_udf("ids binary, decodes boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        table: dict[str, bytes] = {}
+        for texts in batches:
+            ids = encode_texts(texts.tolist(), path, table)
+            same = [_text(i, pieces(path)) == (t or "") for i, t in zip(ids, texts)]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decodes": pd.Series(same, dtype=bool)})
+
+    return encode(text)
+
+
 def decoded(ids: Column, path: str) -> Column:
     """The text of ids as made by :func:`encoded`; bytes that are no UTF-8 become U+FFFD, null stays null."""
 
@@ -111,8 +131,6 @@ def decoded(ids: Column, path: str) -> Column:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bytes_of = pieces(path)
         for column in batches:
-            yield pd.Series([None if data is None else b"".join(
-                map(bytes_of.__getitem__, np.frombuffer(data, "<u4").tolist())).decode("utf-8", "replace")
-                for data in column], dtype=object)
+            yield pd.Series([None if data is None else _text(data, bytes_of) for data in column], dtype=object)
 
     return decode(ids)
