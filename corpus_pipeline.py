@@ -42,9 +42,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], BPE_FILE)
-    encoded = docs.withColumn("ids", bpe.encoded(F.col("text"), path))
-    same = (bpe.decoded(F.col("ids"), path) == F.coalesce("text", F.lit(""))).alias("decodes")
-    return encoded.select("doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", same)
+    coded = docs.withColumn("coded", bpe.encoded_and_checked(F.col("text"), path)).select("*", "coded.*")
+    return coded.select("doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "decodes")
 
 
 STAGES = [

@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.session import fresh_dir
@@ -24,7 +24,7 @@ from tidepool.session import fresh_dir
 PIECE = 1 << 20
 _POSITION = np.uint64((1 << 24) - 1)
 _FACTOR = 0x9E3779B97F4A7C15
-SPAN = "first long, last long, anchor long, cover long"
+SPAN = "first int, last int, anchor long, cover long"
 
 
 @lru_cache(maxsize=1)
@@ -81,14 +81,13 @@ def spans(data: bytes, width: int) -> list[np.ndarray]:
 
 
 def window_hashes(data: bytes, opened: list[dict], width: int) -> list[np.ndarray]:
-    """All windows in the opened spans: first window of the span, start, hash."""
-    parts = [[np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.uint64)]]
+    """Start and hash of all windows in the opened spans.  A row that stands twice in the corpus gives them twice."""
+    parts = [[np.zeros(0, np.int64), np.zeros(0, np.uint64)]]
     for offset, piece in _pieces(data, width):
         own = [s for s in opened if offset <= s["first"] < offset + PIECE]
         if own:
             at = np.concatenate([np.arange(s["first"], s["last"] + 1) for s in own])
-            span = np.repeat([s["first"] for s in own], [s["last"] - s["first"] + 1 for s in own])
-            parts.append([span, at, Hashes(piece).of(at - offset, at - offset + width)])
+            parts.append([at, Hashes(piece).of(at - offset, at - offset + width)])
     return [np.concatenate(column) for column in zip(*parts)]
 
 
@@ -111,6 +110,13 @@ def _columns(batch: pa.RecordBatch, names: list[str], counts: list[int], **found
     return pa.RecordBatch.from_pydict(old | {n: pa.array(v) for n, v in found.items()})
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written to shared storage and read again, so that they are computed once."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 400) -> DataFrame:
     """Removes each byte under a string of ``width`` bytes that also starts elsewhere in the corpus.
 
@@ -120,12 +126,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     documents.  Null texts count as empty; texts shorter than ``width`` stay
     whole.  Keys may repeat or be null.
     """
-    spark = docs.sparkSession
+    key_type = docs.schema[key].dataType.simpleString()
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    # rows of equal key and text lose the same bytes, so these two stand for a row
-    rows = docs.select(F.col(key).alias("key"), data.alias("data")).withColumn("text_hash", F.xxhash64("data"))
-    identity = ["key", "text_hash"]
-    id_schema = f"key {docs.schema[key].dataType.simpleString()}, text_hash long"
+    # rows of equal key and text lose the same bytes and share a number
+    rows = docs.select(F.xxhash64(F.col(key), data).alias("row"), F.col(key).alias("key"), data.alias("data"))
 
     def find_spans(batches):
         for batch in batches:
@@ -133,44 +137,37 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
                 some = batch.slice(at, 500)
                 found = [spans(d, width) for d in some.column("data").to_pylist()]
                 first, last, anchor, cover = (np.concatenate(c) for c in zip(*found))
-                yield _columns(some, identity, [len(f[0]) for f in found], first=first, last=last,
+                yield _columns(some, ["row"], [len(f[0]) for f in found], first=first.astype(np.int32), last=last.astype(np.int32),
                                anchor=anchor.view(np.int64), cover=cover.view(np.int64))
 
-    stored = fresh_dir(spark, "repeated_spans")
-    rows.where(F.length("data") >= width).mapInArrow(find_spans, f"{id_schema}, {SPAN}").write.parquet(stored)
-    found = spark.read.parquet(stored)
-
-    alike = found.groupBy("anchor", "cover").agg(F.count("*").alias("places"), F.min(F.struct(*identity, "first", "last")).alias("one"))
-    whole = found.join(alike.where("places > 1").select("anchor", "cover"), ["anchor", "cover"])
+    long_enough = rows.where(F.length("data") >= width).select("row", "data")
+    found = _stored(long_enough.mapInArrow(find_spans, f"row long, {SPAN}"), "repeated_spans")
+    alike = _stored(found.groupBy("cover").agg(F.min("anchor").alias("anchor"), F.count("*").alias("places"),
+                                               F.min(F.struct("row", "first", "last")).alias("one")), "repeated_covers")
+    whole = found.select("cover", "row", "first", "last").join(alike.where("places > 1").select("cover"), "cover")
     # spans that share an anchor but not all their bytes; one of each kind is enough to compare
-    mixed = alike.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("places").alias("fewest")).where("kinds > 1 and fewest = 1")
-    opened = alike.join(mixed.select("anchor"), "anchor").groupBy("one.key", "one.text_hash").agg(
+    per_anchor = Window.partitionBy("anchor")
+    mixed = alike.withColumns({"kinds": F.count("*").over(per_anchor), "fewest": F.min("places").over(per_anchor)})
+    opened = mixed.where("kinds > 1 and fewest = 1").groupBy(F.col("one.row").alias("opened_row")).agg(
         F.collect_list(F.struct("one.first", "one.last")).alias("opened"))
 
     def find_windows(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 100):
                 some = batch.slice(at, 100)
-                pairs = list(zip(some.column("data").to_pylist(), some.column("opened").to_pylist()))
+                pairs = zip(some.column("data").to_pylist(), some.column("opened").to_pylist())
                 windows = [window_hashes(d, o, width) for d, o in pairs]
-                span, start, hashes = (np.concatenate(c) for c in zip(*windows))
-                yield _columns(some, identity, [len(w[0]) for w in windows], span=span, start=start, hash=hashes.view(np.int64))
-
-    def to_rows(facts: DataFrame, how: str) -> DataFrame:
-        facts = facts.withColumnsRenamed({"key": "_key", "text_hash": "_hash"})
-        same = F.col("key").eqNullSafe(F.col("_key")) & (F.col("text_hash") == F.col("_hash"))
-        return rows.join(facts, same, how).drop("_key", "_hash")
+                start, hashes = (np.concatenate(c) for c in zip(*windows))
+                yield _columns(some, ["row"], [len(w[0]) for w in windows], start=start, hash=hashes.view(np.int64))
 
-    stored = fresh_dir(spark, "repeated_windows")
-    to_rows(opened, "inner").mapInArrow(find_windows, f"{id_schema}, span long, start long, hash long").write.parquet(stored)
-    windows = spark.read.parquet(stored)
-    twice = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    # the windows of a span overlap each other, so the first and last repeated ones bound what goes
-    edges = windows.join(twice, "hash").groupBy(*identity, "span").agg(F.min("start").alias("first"), F.max("start").alias("last"))
+    windows = rows.join(opened, rows["row"] == opened["opened_row"]).mapInArrow(find_windows, "row long, start long, hash long")
+    windows = windows.withColumn("places", F.count("*").over(Window.partitionBy("hash"))).where("places > 1")
+    # windows that start less than ``width`` apart overlap, so the first and last of a stretch bound what goes
+    edges = windows.groupBy("row", F.floor(F.col("start") / width)).agg(F.min("start").alias("first"), F.max("start").alias("last"))
 
-    interval = lambda first, last: F.struct(F.col(first).alias("start"), (F.col(last) + width).alias("end")).alias("interval")
-    repeated = whole.select(*identity, interval("first", "last")).unionByName(edges.select(*identity, interval("first", "last")))
-    repeated = repeated.groupBy(*identity).agg(F.collect_set("interval").alias("repeated"))
+    interval = F.struct(F.col("first").cast("long").alias("start"), (F.col("last") + width).cast("long").alias("end")).alias("interval")
+    repeated = whole.select("row", interval).unionByName(edges.select("row", interval))
+    repeated = repeated.groupBy(F.col("row").alias("cut_row")).agg(F.collect_set("interval").alias("repeated"))
 
     def cut_rows(batches):
         for batch in batches:
@@ -183,5 +180,5 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
                      pa.array([r for _, r in done], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
                     names=[key, "n_bytes", "kept", "removed"])
 
-    return to_rows(repeated, "left").mapInArrow(cut_rows, f"`{key}` {docs.schema[key].dataType.simpleString()}, n_bytes long, kept binary, "
-                                         "removed array<struct<start:long,end:long>>")
+    return rows.join(repeated, rows["row"] == repeated["cut_row"], "left").mapInArrow(
+        cut_rows, f"`{key}` {key_type}, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
