@@ -2,7 +2,8 @@
 
 Every window of ``width`` bytes has an anchor: its half-width string with the
 smallest hash.  Equal windows have equal anchors, so only text around equal
-anchors must be compared.  Neighbouring windows with one anchor form a span.
+anchors must be compared.  Neighbouring windows with one anchor form a span;
+spans whose anchor stands nowhere else are dropped at once.
 Spans that are equal as a whole are repeated as a whole; the few that share
 only their anchor, at the edges of a repeated passage, are opened and compared
 window by window.  All comparisons are joins and counts of hashes, which Spark
@@ -110,13 +111,27 @@ def _columns(batch: pa.RecordBatch, names: list[str], counts: list[int], **found
     return pa.RecordBatch.from_pydict(old | {n: pa.array(v) for n, v in found.items()})
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
+def _stored(df: DataFrame, path: str) -> DataFrame:
     """The rows written to shared storage and read again, so that they are computed once."""
-    path = fresh_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def _meeting(found: DataFrame) -> DataFrame:
+    """The spans whose anchor stands elsewhere too; no other span can hold a repeated window.
+
+    All spans are on disk only until these are chosen.
+    """
+    spark = found.sparkSession
+    path = fresh_dir(spark, "all_spans")
+    found = _stored(found, path)
+    anchors = found.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor")
+    meeting = _stored(found.join(anchors, "anchor"), fresh_dir(spark, "meeting_spans"))
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return meeting
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 400) -> DataFrame:
     """Removes each byte under a string of ``width`` bytes that also starts elsewhere in the corpus.
 
@@ -141,9 +156,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
                                anchor=anchor.view(np.int64), cover=cover.view(np.int64))
 
     long_enough = rows.where(F.length("data") >= width).select("row", "data")
-    found = _stored(long_enough.mapInArrow(find_spans, f"row long, {SPAN}"), "repeated_spans")
+    found = _meeting(long_enough.mapInArrow(find_spans, f"row long, {SPAN}"))
     alike = _stored(found.groupBy("cover").agg(F.min("anchor").alias("anchor"), F.count("*").alias("places"),
-                                               F.min(F.struct("row", "first", "last")).alias("one")), "repeated_covers")
+                                               F.min(F.struct("row", "first", "last")).alias("one")),
+                    fresh_dir(docs.sparkSession, "repeated_covers"))
     whole = found.select("cover", "row", "first", "last").join(alike.where("places > 1").select("cover"), "cover")
     # spans that share an anchor but not all their bytes; one of each kind is enough to compare
     per_anchor = Window.partitionBy("anchor")
