@@ -126,6 +126,8 @@ def _meeting(found: DataFrame) -> DataFrame:
     path = fresh_dir(spark, "all_spans")
     found = _stored(found, path)
     anchors = found.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor")
+    # read from storage, the join can split a very frequent anchor over tasks; behind the count it could not
+    anchors = _stored(anchors, fresh_dir(spark, "shared_anchors"))
     meeting = _stored(found.join(anchors, "anchor"), fresh_dir(spark, "meeting_spans"))
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
