@@ -31,9 +31,10 @@ def cell_index(v: Column, size: float) -> Column:
 EARTH_RADIUS_KM = 6371.0088
 
 
-def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
+                    radius_km: float = EARTH_RADIUS_KM) -> Column:
     """Haversine distance in km between two positions in degrees."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp, dl = p2 - p1, F.radians(lon2 - lon1)
     h = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
+    return F.lit(2 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))

@@ -111,3 +111,21 @@ def composite_period(d: Column, days: int = 8) -> tuple[Column, Column]:
     dec31 = F.try_make_timestamp_ntz(F.year(d), F.lit(12), F.lit(31), F.lit(0), F.lit(0), F.lit(0)).cast("date")
     end = F.least(F.date_add(start, days - 1), dec31)
     return start, end
+
+
+def anchored_period(d: Column, days: int = 7, anchor: str = "1993-01-06") -> Column:
+    """First day of the ``days``-long period holding a date, for periods that
+    run on from ``anchor`` across year ends."""
+    first = F.lit(anchor).cast("date")
+    return F.date_add(first, (F.floor(F.date_diff(d, first) / days) * days).cast("int"))
+
+
+def from_day_and_clock(year: Column, day: Column, hour: Column, minute: Column, second: Column,
+                       msec: Column) -> Column:
+    """Time from a day of the year (1 = 1 January) and UTC clock parts; null
+    when the parts form no valid time."""
+    date = F.date_add(year_start(year).cast("date"), day - 1)
+    clock = (((hour * 60 + minute) * 60 + second) * 1000 + msec).cast("long") * 1000
+    valid = ((F.year(date) == year) & hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
+             & msec.between(0, 999))
+    return F.when(valid, add_micros(date.cast("timestamp_ntz"), clock))

@@ -32,7 +32,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.geo import cell_index
 from ..session import cut_lineage
@@ -169,3 +169,28 @@ def nearest_in_group(left: DataFrame, right: DataFrame, group: list[str], left_k
         remaining = cut_lineage(remaining.join(settled.select(*left_key), left_key, "left_anti"))
     res = reduce(lambda a, b: a.unionByName(b), found)
     return left.join(res, left_key)
+
+
+def near_on_sphere(left: DataFrame, right: DataFrame, group: list[str], left_at=("lat", "lon"),
+                   right_at=("near_lat", "near_lon"), size: float = 0.25) -> DataFrame:
+    """Each left row with right rows of its group, always including the nearest
+    along a great circle, at any distance and across poles and seam.
+
+    Positions are points of the unit sphere, sorted into cubes of edge
+    ``size``.  The sphere meets a few hundred cubes, so comparing the occupied
+    cubes of a group does not grow with its rows.  A cube is opened only if it
+    may hold a point nearer than the farthest point of the closest cube."""
+    def cubes(df, at, prefix):
+        lat, lon = (F.radians(c) for c in at)
+        xyz = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+        return df.withColumns({f"{prefix}{i}": F.floor(v / size).cast("int") for i, v in enumerate(xyz)})
+
+    l, r = cubes(left, left_at, "_l"), cubes(right, right_at, "_r")
+    lc, rc = [f"_l{i}" for i in range(3)], [f"_r{i}" for i in range(3)]
+    gaps = [F.abs(F.col(a) - F.col(b)) for a, b in zip(lc, rc)]
+    nearest = sum((F.greatest(g - 1, F.lit(0)) * F.greatest(g - 1, F.lit(0)) for g in gaps), F.lit(0))
+    farthest = sum(((g + 1) * (g + 1) for g in gaps), F.lit(0))
+    pairs = l.select(*group, *lc).distinct().join(r.select(*group, *rc).distinct(), group)
+    reach = F.min(farthest).over(Window.partitionBy(*group, *lc))
+    opened = pairs.withColumn("_reach", reach).where(nearest <= F.col("_reach")).drop("_reach")
+    return l.join(opened, [*group, *lc]).join(r, [*group, *rc]).drop(*lc, *rc)

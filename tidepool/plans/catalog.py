@@ -43,6 +43,27 @@ def variable_keywords(spark: SparkSession, root: str) -> DataFrame:
     return catalog.keywords(_vars(spark, root))
 
 
+def complete_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Search keywords of every variable: its own, and those of its dataset
+    (declared cruise names, names and nicknames of the linked cruises, and the
+    ocean regions of its observations), trimmed and lower-cased."""
+    cruises = read_table(spark, root, "cruises")
+    declared = catalog.declared_cruise_names(_sheets(spark, root))
+    linked = catalog.link_cruises(declared, cruises).select("submission", "cruise_id").distinct().join(cruises, "cruise_id")
+    observations = cleaning.clean_submitted(read_table(spark, root, "submitted_rows"))
+    regions = sub_plans.dataset_regions(observations, read_table(spark, root, "catalog_terms"))
+    dataset = trim_ws(F.col("submission")).alias("dataset")
+    shared = (declared.select(dataset, F.col("cruise_name").alias("keyword"))
+              .union(linked.select(dataset, F.explode(F.array("name", "nickname"))))
+              .union(regions.select("dataset", "region_name")).distinct())
+    sheets = _vars(spark, root).select("submission", dataset, trim_ws(F.col("var_short_name")).alias("var_short_name"),
+                                       "var_keywords")
+    own = sheets.select("submission", "var_short_name", F.explode(F.split("var_keywords", ",")).alias("keyword"))
+    every = sheets.drop("var_keywords").distinct().join(shared, "dataset").select("submission", "var_short_name", "keyword")
+    return (own.union(every).withColumn("keyword", F.lower(blank_to_null(F.col("keyword"))))
+            .where(F.col("keyword").isNotNull()).distinct())
+
+
 def edit_keywords(spark: SparkSession, root: str, add=("Cruise Survey", "in-situ"), prefix: str = "nutrients_",
                   remove=("PICOPLANKTON", "bottle")) -> DataFrame:
     """Add keywords to all variables of submissions named ``prefix``... and

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions.geo import great_circle_km
+from ..functions.numbers import finite
+from ..functions.time import from_julian_days
 from ..operators import cleaning, spatial
 from ..sources.tables import read_table
 
@@ -42,3 +44,22 @@ def eddy_track_summary(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("age_days", F.timestamp_diff("DAY", F.col("first_time"), F.col("last_time")).cast("int"))
             .select("polarity", "track", "first_time", "last_time", "n_obs", "age_days", "path_km",
                     "amplitude_mean", "speed_radius_mean"))
+
+
+def float_profiles_by_eddy(spark: SparkSession, root: str) -> DataFrame:
+    """Each float profile with the nearest eddy centre of its day, and whether
+    it was taken inside that eddy's speed radius.  Ties go to the smaller
+    polarity, then track, then the earlier detection."""
+    profiles = cleaning.float_profiles_clean(read_table(spark, root, "float_profiles")).where(F.size("pres") > 0).select(
+        "platform", F.col("cycle_number").alias("cycle"), from_julian_days(F.col("juld")).alias("time"),
+        F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    centres = cleaning.eddy_detections(read_table(spark, root, "eddy_obs"), measures=("speed_radius",)).where(
+        finite(F.col("lat")) & finite(F.col("lon"))).select(
+        F.col("time").cast("date").alias("date"), "polarity", "track", F.col("time").alias("seen"), "speed_radius",
+        F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon"))
+    near = spatial.near_on_sphere(profiles.withColumn("date", F.col("time").cast("date")), centres, ["date"])
+    km = great_circle_km(F.col("lat"), F.col("lon"), F.col("near_lat"), F.col("near_lon"), radius_km=6371.0)
+    best = near.withColumn("distance_km", km).groupBy("platform", "cycle", "time", "lat", "lon").agg(
+        F.min(F.struct("distance_km", "polarity", "track", "seen", "speed_radius")).alias("b"))
+    return best.select("platform", "cycle", "time", "lat", "lon", "b.polarity", "b.track", "b.speed_radius",
+                       "b.distance_km", (F.col("b.distance_km") <= F.col("b.speed_radius")).alias("inside"))

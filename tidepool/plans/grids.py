@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ..functions.time import composite_period, day_number
+from ..functions.time import anchored_period, composite_period, day_number
 from ..operators import cleaning, incremental, stats
 from ..session import fresh_dir
 from ..sources import paths, sinks
@@ -165,6 +165,18 @@ def grid_monthly_climatology(spark: SparkSession, root: str) -> DataFrame:
                  F.count_distinct("year").alias("n_years")))
 
 
+def weekly_grid_composites(spark: SparkSession, root: str) -> DataFrame:
+    """Mean value of every cell per seven-day period, over the days it has.
+    Days are counted as bits of the week, so one aggregation with map-side
+    combining gives both columns."""
+    date = F.col("time").cast("date")
+    c = cells(spark, root).select("product", "level", anchored_period(date).alias("period_start"), date.alias("date"),
+                                  "lat", "lon", "value")
+    day = F.pow(F.lit(2), F.date_diff("date", "period_start")).cast("int")
+    return c.groupBy("product", "level", "period_start", "lat", "lon").agg(
+        F.avg("value").alias("value_mean"), F.coalesce(F.bit_count(F.bit_or(day)), F.lit(0)).cast("bigint").alias("n_days"))
+
+
 def grid_daily_anomaly(spark: SparkSession, root: str) -> DataFrame:
     """Each reprocessed cell value with the monthly climatology of its product
     and one-degree cell (as in :func:`grid_monthly_climatology`) and the

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators import cleaning, spatial, stats
 from ..session import fresh_dir
 from ..sources import sinks
-from ..functions.time import trunc_ntz
+from ..functions.text import norm_token
+from ..functions.time import from_day_and_clock, trunc_ntz
 from ..sources.tables import read_table
 
 UNDERWAY_VARIABLES = ["temperature", "salinity"]
@@ -175,3 +176,20 @@ def underway_region_monthly(spark: SparkSession, root: str) -> DataFrame:
     return (inside.groupBy("region_id", "year", "month")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.avg("temperature").alias("temperature_mean"),
                  F.avg("salinity").alias("salinity_mean")))
+
+
+def georeference_wind_records(spark: SparkSession, root: str) -> DataFrame:
+    """Wind records, which carry only a clock time, with the ship positions
+    recorded in the same minute of the same cruise (one row per pair)."""
+    parts = ["year", "jday", "hour", "minute", "second", "msec"]
+    wind = cleaning.drop_copies(read_table(spark, root, "wind_log").select(
+        "source_file", "line_no", "cruise", *parts, "wind_true_speed", "wind_true_heading"))
+    at = from_day_and_clock(*[F.col(c).cast("int") for c in parts])
+    wind = wind.select("source_file", "line_no", norm_token(F.col("cruise")).alias("cruise"),
+                       trunc_ntz(at).alias("time"), "wind_true_speed", "wind_true_heading").where(F.col("time").isNotNull())
+    track = clean(spark, root, readings=False).select(
+        F.col("source_file").alias("track_file"), F.col("line_no").alias("track_line"), "cruise",
+        trunc_ntz(F.col("time")).alias("time"), "lat", "lon")
+    return wind.join(track, ["cruise", "time"]).select(
+        "source_file", "line_no", "track_file", "track_line", "cruise", "time", "lat", "lon", "wind_true_speed",
+        "wind_true_heading")
