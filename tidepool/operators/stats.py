@@ -8,7 +8,7 @@ into the long (group, column_name, statistic...) form.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -57,25 +57,18 @@ def column_stats(df: DataFrame, group: list[str], columns: list[str], quantiles:
 def merge_slice_stats(slices: DataFrame, group: list[str]) -> DataFrame:
     """Combine per-slice (n, mean, std, min, max) into per-group statistics
     without rescanning rows: weighted mean and pooled variance
-    s² = Σ[(nᵢ-1)sᵢ² + nᵢ(mᵢ-m)²] / (n-1), with sᵢ = 0 when nᵢ = 1."""
-    s = slices.where(F.col("n") > 0)
-    first = (s.groupBy(*group, "column_name")
-             .agg(F.sum("n").alias("n_tot"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("m"),
-                  F.min("min").alias("min_all"), F.max("max").alias("max_all")))
-    j = s.drop("min", "max").join(first, [*group, "column_name"])
-    si = F.when(F.col("n") > 1, F.col("std")).otherwise(F.lit(0.0))
-    ss = (F.col("n") - 1) * si * si + F.col("n") * F.pow(F.col("mean") - F.col("m"), 2)
-    merged = (j.groupBy(*group, "column_name", "n_tot", "m", F.col("min_all").alias("min"),
-                        F.col("max_all").alias("max"))
-              .agg(F.sum(ss).alias("ss")))
-    out = merged.select(*group, "column_name", F.col("n_tot").alias("n"), F.col("m").alias("mean"),
-                        F.when(F.col("n_tot") > 1, F.sqrt(F.col("ss") / (F.col("n_tot") - 1))).alias("std"),
-                        "min", "max")
-    zero = (slices.groupBy(*group, "column_name").agg(F.sum("n").alias("n"))
-            .where(F.col("n") == 0)
-            .select(*group, "column_name", F.col("n").cast("bigint"),
-                    *[F.lit(None).cast("double").alias(c) for c in ("mean", "std", "min", "max")]))
-    return out.unionByName(zero)
+    s² = Σ[(nᵢ-1)sᵢ² + nᵢ(mᵢ-m)²] / (n-1), with sᵢ = 0 when nᵢ = 1.
+    The window and the aggregation share one shuffle of the slices."""
+    key = [*group, "column_name"]
+    w = Window.partitionBy(*key)
+    n, total = F.col("n"), F.sum("n")
+    s = slices.withColumn("m", F.try_divide(F.sum(n * F.col("mean")).over(w), total.over(w)))
+    si = F.when(n > 1, F.col("std")).otherwise(F.lit(0.0))
+    ss = F.sum((n - 1) * si * si + n * F.pow(F.col("mean") - F.col("m"), 2))
+    return s.groupBy(*key).agg(
+        total.alias("n"), F.max("m").alias("mean"),
+        F.when(total > 1, F.sqrt(ss / F.nullif(total - 1, F.lit(0)))).alias("std"),
+        F.min("min").alias("min"), F.max("max").alias("max"))
 
 
 def table_stats(df: DataFrame, columns: list[str], time_col: str = "time") -> DataFrame:
