@@ -2,7 +2,8 @@
 
 Rolling hashes of a few tokens seed the search.  Seeds in a row form matches,
 and the longest match not yet covered is marked again and again.  Tiles may
-lie in any order, so passages with moved sentences are found too.
+lie in any order, so passages with moved sentences are found too.  Items too
+short for that are looked up whole.
 """
 
 from __future__ import annotations
@@ -18,7 +19,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W_]+")
+#: Scripts written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters.
+SPACELESS = ("\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+             "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
+ASCII_WORD = re.compile(r"[^\W_]+")
+WORD = re.compile(rf"[^\W_{SPACELESS}]+|(?![\W_])[{SPACELESS}]")
+#: Letters that make an item of few words distinctive: as many as five English words have on average.
+DISTINCTIVE = 23
 MATCHES = "item_id long, coverage double, tiles int, start int, end int"
 #: Tokens of benchmark text that one pass over the documents carries.
 BLOCK_TOKENS = 2_000_000
@@ -28,7 +35,8 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 @dataclass
 class SeedTable:
     """Tokens of benchmark items, and where each run of ``width`` tokens stands:
-    sorted hashes with item and place."""
+    sorted hashes with item and place.  ``whole`` has the items that count only
+    as a whole, by number of tokens and hash of them all."""
 
     width: int
     number: dict[str, int]
@@ -37,10 +45,19 @@ class SeedTable:
     hashes: np.ndarray
     items: np.ndarray
     places: np.ndarray
+    whole: dict[int, dict[int, list[int]]]
 
 
 def tokens(text: str | None) -> list[str]:
-    return WORD.findall(text.lower()) if text else []
+    """Lower-case runs of letters and digits; in scripts without spaces, single characters."""
+    text = (text or "").lower()
+    return (ASCII_WORD if text.isascii() else WORD).findall(text)
+
+
+def only_whole(words: list[str], width: int) -> bool:
+    """Whether part of an item says too little: it has fewer than ``width`` words, at two characters a word in scripts without spaces."""
+    single = sum(bool(re.match(f"[{SPACELESS}]", w)) for w in words)
+    return len(words) - single / 2 < width
 
 
 def rolling_hashes(numbers: np.ndarray, width: int) -> np.ndarray:
@@ -53,10 +70,15 @@ def rolling_hashes(numbers: np.ndarray, width: int) -> np.ndarray:
 
 def seed_table(items: list[tuple[int, str]], width: int) -> SeedTable:
     number: dict[str, int] = {}
-    hashes, owners, places, lengths = [], [], [], []
+    hashes, owners, places, lengths, whole = [], [], [], [], {}
     for k, (_, text) in enumerate(items):
-        numbers = np.array([number.setdefault(t, len(number) + 1) for t in tokens(text)], np.uint64)
+        words = tokens(text)
+        numbers = np.array([number.setdefault(t, len(number) + 1) for t in words], np.uint64)
         found = rolling_hashes(numbers, width)
+        if only_whole(words, width):
+            if len(words) >= width or sum(map(len, words)) >= DISTINCTIVE:
+                whole.setdefault(len(words), {}).setdefault(int(rolling_hashes(numbers, len(words))[0]), []).append(k)
+            found = found[:0]
         hashes.append(found)
         owners.append(np.full(len(found), k))
         places.append(np.arange(len(found)))
@@ -64,7 +86,7 @@ def seed_table(items: list[tuple[int, str]], width: int) -> SeedTable:
     joined = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
     order = np.argsort(joined, kind="stable")
     pick = lambda parts: (np.concatenate(parts) if parts else np.zeros(0, np.int64))[order]
-    return SeedTable(width, number, [i for i, _ in items], lengths, joined[order], pick(owners), pick(places))
+    return SeedTable(width, number, [i for i, _ in items], lengths, joined[order], pick(owners), pick(places), whole)
 
 
 def tile(in_item: np.ndarray, in_text: np.ndarray, length: int, width: int) -> list[tuple[int, int, int]]:
@@ -104,17 +126,22 @@ def covered_items(text: str | None, seeds: SeedTable, threshold: float) -> list[
     (item id, coverage, tiles, first word and end of the tiles in the text)."""
     words = tokens(text)
     numbers = np.fromiter((seeds.number.get(w, 0) for w in words), np.uint64, len(words))
+    found = []
+    for length, items in seeds.whole.items():
+        values, first = np.unique(rolling_hashes(numbers, length), return_index=True)
+        for value, at in zip(values.tolist(), first.tolist()):
+            found += [(seeds.ids[item], 1.0, 1, at, at + length) for item in items.get(value, ())]
     hashes = rolling_hashes(numbers, seeds.width)
     if not len(hashes) or not len(seeds.hashes):
-        return []
+        return found
     low = np.searchsorted(seeds.hashes, hashes)
     places = np.flatnonzero(seeds.hashes[np.minimum(low, len(seeds.hashes) - 1)] == hashes)
     if not len(places):
-        return []
+        return found
     low, high = low[places], np.searchsorted(seeds.hashes, hashes[places], "right")
     entry = np.concatenate([np.arange(a, b) for a, b in zip(low, high)])
     place = np.repeat(places, high - low)
-    owner, found = seeds.items[entry], []
+    owner = seeds.items[entry]
     for item in np.unique(owner).tolist():
         own, length = owner == item, seeds.lengths[item]
         distinct = len(np.unique(seeds.places[entry[own]]))
@@ -146,10 +173,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
 
     An item (columns ``item_id`` and ``text``) counts if tiles of at least
     ``width`` tokens cover ``threshold`` of it.  Tokens are lower-case runs of
-    letters and digits; start and end count them in the document.  The items
-    are carried to the documents in blocks of bounded size, each in a pass of
-    its own.  Null and empty texts match nothing, nor do items of fewer than
-    ``width`` tokens.
+    letters and digits, or single characters in scripts without spaces; start
+    and end count them in the document.  The items are carried to the documents
+    in blocks of bounded size, each in a pass of its own.  Items of few words
+    count if all of their tokens stand in a row.  Null and empty texts match
+    nothing, nor do items of fewer than ``width`` tokens with under
+    DISTINCTIVE letters.
     """
     spark = docs.sparkSession
     narrow = docs.select(F.col(key), F.col(text).alias("text"))
