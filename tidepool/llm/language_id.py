@@ -23,6 +23,8 @@ ORDER = 4
 MARK, GAP = 1, 32
 #: Characters scored at once; longer texts are scored piece by piece.
 PIECE = 1 << 18
+#: Share of the held-back texts that sets what is accepted, and how many a language needs for a limit of its own.
+USUAL, ENOUGH = 0.95, 100
 UNKNOWN = "und"
 RESULT = "lang string, score double, cross_entropy double, accepted boolean"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -38,7 +40,7 @@ class LanguageModel:
     contexts: list[tuple[np.ndarray, np.ndarray]]
     unseen: np.ndarray
     typical: np.ndarray
-    tolerance: float
+    tolerance: np.ndarray
 
 
 @lru_cache(maxsize=1)
@@ -150,7 +152,7 @@ def kneser_ney(counts: pd.DataFrame) -> LanguageModel:
                                       np.log(weight)))
         lower, below = names, p
     n = len(languages)
-    return LanguageModel(languages, tables, contexts, np.full(n, np.log(unseen), np.float32), np.zeros(n), np.inf)
+    return LanguageModel(languages, tables, contexts, np.full(n, np.log(unseen), np.float32), np.zeros(n), np.full(n, np.inf))
 
 
 def _find(table: tuple[np.ndarray, np.ndarray], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -197,16 +199,26 @@ def fit(labelled: DataFrame, documents_per_language: int = 1500, slack: float =
     """Models from columns ``text`` and ``lang``; rows where either is null are left out.
 
     About ``documents_per_language`` texts of each language are drawn, a fifth
-    of them only to calibrate what is accepted: up to ``slack`` times the worst
-    excess seen there.  None if no row is labelled.
+    of them only to calibrate what is accepted: up to ``slack`` times the excess
+    that USUAL of them stay within, so that a few wrong labels do not count.
+    A language whose texts would all be held back is fitted on them instead.
+    None if no row is labelled.
     """
     spark = labelled.sparkSession
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     sample = labelled.sampleBy("lang", {k: min(1.0, documents_per_language / n) for k, n in sizes.items()}, seed=11)
     held_back = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
-    counts = sample.where(~held_back).mapInPandas(_gram_counts, "lang string, gram string, n long")
-    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+
+    def gram_counts(texts: DataFrame) -> pd.DataFrame:
+        found = texts.mapInPandas(_gram_counts, "lang string, gram string, n long")
+        return found.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+
+    counts = gram_counts(sample.where(~held_back))
+    rare = sorted(set(sizes) - set(counts["lang"]))
+    if rare:
+        counts = pd.concat([counts, gram_counts(sample.where(F.col("lang").isin(rare)))], ignore_index=True)
+        held_back &= ~F.col("lang").isin(rare)
     if counts.empty:
         return None
     model = kneser_ney(counts)
@@ -216,15 +228,20 @@ def fit(labelled: DataFrame, documents_per_language: int = 1500, slack: float =
         for frame in batches:
             n, found = cross_entropies(shared.value, frame["text"].tolist())
             best = found.argmin(1)
-            yield pd.DataFrame({"n": n, "best": best, "entropy": found[np.arange(len(n)), best]})[n > 0]
+            named = np.array(shared.value.languages, object)[best] == frame["lang"].to_numpy()  # else the label may be wrong
+            yield pd.DataFrame({"n": n, "best": best, "entropy": found[np.arange(len(n)), best]})[(n > 0) & named]
 
     seen = sample.where(held_back).mapInPandas(entropies, "n long, best long, entropy double").toPandas()
     if len(seen):
         overall = seen["entropy"].median()
         model.typical = np.array([seen.loc[seen["best"] == k, "entropy"].median() for k in range(len(model.languages))])
         model.typical = np.where(np.isnan(model.typical), overall, model.typical)
-        worst = _excess(model, seen["n"].to_numpy(), seen["entropy"].to_numpy(), seen["best"].to_numpy()).max()
-        model.tolerance = slack * max(worst, 0.1)
+        seen["excess"] = _excess(model, seen["n"].to_numpy(), seen["entropy"].to_numpy(), seen["best"].to_numpy())
+        usual = np.full(len(model.languages), seen["excess"].quantile(USUAL))
+        for best, excess in seen.groupby("best")["excess"]:
+            if len(excess) >= ENOUGH:
+                usual[best] = excess.quantile(USUAL)
+        model.tolerance = slack * np.maximum(usual, 0.1)
     return model
 
 
@@ -241,7 +258,7 @@ def identify(model: LanguageModel | None, texts: list[str | None]) -> pd.DataFra
     out.loc[rows, "lang"] = np.array(model.languages, object)[best]
     out.loc[rows, "score"] = 1 / np.exp((lowest[:, None] - entropy) * n[:, None]).sum(1)
     out.loc[rows, "cross_entropy"] = lowest
-    out.loc[rows, "accepted"] = _excess(model, n, lowest, best) <= model.tolerance
+    out.loc[rows, "accepted"] = _excess(model, n, lowest, best) <= model.tolerance[best]
     return out
 
 
