@@ -24,8 +24,9 @@ SITE_RULES = tuple(url_filter.site_rule(name, verdict) for name, verdict in (
     ("net/fr/", "block"),
     ("com/", "allow"),
 ))
-#: Gambling and advertising hosts, for URLs that no site rule covers.
-UNWANTED = tuple(url_filter.Rule(f"*{word}*", f".*{word}*/**", "block") for word in ("casino", "free-bets", "adserver"))
+#: Gambling and advertising hosts, with a path or without, for URLs that no site rule covers.
+UNWANTED = tuple(url_filter.Rule(f"*{word}*", f".*{word}*{path}", "block")
+                 for word in ("casino", "free-bets", "adserver") for path in ("/**", ""))
 
 
 def _joined_spans(spans: Column) -> Column:
