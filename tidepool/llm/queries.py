@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import (bpe, chat_format, decontamination, jaccard_join, language_id, license_scan, quality_rules,
-                          repeated_text, secret_scan, url_filter)
+from tidepool.llm import (bpe, chat_format, decontamination, fill_in_middle, jaccard_join, language_id, license_scan,
+                          quality_rules, repeated_text, secret_scan, simhash, url_filter)
 from tidepool.sources.tables import read_table
 
 BPE_FILE = "byte_bpe_50k.json"
@@ -105,6 +105,20 @@ def document_groups(spark: SparkSession, tables: str) -> DataFrame:
     return jaccard_join.near_duplicates(read_table(spark, tables, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
+def document_infills(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, and the text rebuilt from it."""
+    docs = read_table(spark, tables, "documents")
+    made = docs.select("doc_id", fill_in_middle.filled_in_middle(F.col("text"), F.col("doc_id")).alias("made")).select("doc_id", "made.*")
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(text, 256).alias("restored_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of close fingerprints it belongs to."""
+    return simhash.near_duplicates(read_table(spark, tables, "documents"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Conversations formatted for training and read back from the formatted text."""
     return chat_format.read_back(chat_format.format_turns(turns))
