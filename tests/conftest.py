@@ -104,5 +104,7 @@ def assert_same_rows(actual, expected, columns, rel=1e-6):
         for c, u, v in zip(columns, x, y):
             if isinstance(u, float) and isinstance(v, float):
                 assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-6), (c, x, y)
+            elif isinstance(u, tuple) and u and all(isinstance(n, float) for n in u + v):
+                assert len(u) == len(v) and all(math.isclose(n, m, rel_tol=rel, abs_tol=1e-6) for n, m in zip(u, v)), (c, x, y)
             else:
                 assert u == v, (c, x, y)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import random
 
 import duckdb
 import pytest
@@ -106,3 +107,16 @@ def test_merge_slice_stats_equals_direct(spark):
         for f in ("n", "mean", "std", "min", "max"):
             a, b = getattr(merged[k], f), getattr(direct[k], f)
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-12), (k, f, a, b)
+
+
+def test_quartiles_of_any_group_equal_percentiles(spark):
+    rng = random.Random(8)
+    rows = [(None if k % 11 == 0 else k % 4, rng.choice([None, 1.0, rng.gauss(0, 5)]), float(k % 2)) for k in range(3000)] + [(9, None, None), (8, 2.5, None)]
+    df = spark.createDataFrame(rows, "g int, x double, y double")
+    got = {(r.g, r.column_name): (r.q25, r.q50, r.q75) for r in stats.column_stats(df, ["g"], ["x", "y"], quantiles="exact").collect()}
+    want = {}
+    for c in ("x", "y"):
+        for r in df.groupBy("g").agg(F.percentile(c, [0.25, 0.5, 0.75]).alias("q")).collect():
+            want[r.g, c] = tuple(r.q) if r.q else (None,) * 3
+    assert got.keys() == want.keys()
+    assert all(a == b or math.isclose(a, b, rel_tol=1e-12) for k in want for a, b in zip(got[k], want[k]))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from tidepool.plans import transects
 
 from .helpers import scratch_dir
@@ -32,8 +30,11 @@ def test_exports_become_measurements_and_cruise_data_sets(spark):
         ("c", 2, "no3", "CD2", "S1", 20.0, None, 5.0, None),
         ("c", 3, "no3", "CD2", "S1", 20.0, None, 6.0, None),
     ]
-    layouts = {tuple(spark.read.parquet(f.path).columns[7:-1]) for f in os.scandir(paths["cruises"]) if f.is_dir()}
-    assert layouts == {("no3", "no3_flag", "sal"), ("no3",)}
+    cruise = lambda name: spark.read.json(f"{paths['cruises']}/cruise={name}")
+    place = {"source_file", "line_no", "station", "time", "lat", "lon"}
+    assert set(cruise("AB1").columns) == place | {"depth", "no3", "no3_flag", "sal"}
+    assert set(cruise("CD2").columns) == place | {"depth", "no3"}
+    assert [(r.line_no, float(r.no3), r.depth) for r in cruise("CD2").orderBy("source_file", "line_no").collect()] == [(3, 6.0, 0.0), (2, 5.0, None), (3, 6.0, None)]
     legends = {(r.cruise, r.short_name) for r in read("variables").where("legend is not null").collect()}
     assert legends == {("AB1", "no3_flag")}
     assert {(r.cruise, r.type, r.agency_code) for r in read("datasets").collect()} == {("AB1", "B", "9"), ("CD2", "B", "9")}

@@ -40,3 +40,14 @@ def test_dense_ids_are_consecutive_after_start(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",)], "name string")
     got = {r.name: r.id for r in windows.dense_ids(df, ["name"], "id", start_after=10).collect()}
     assert got == {"a": 11, "b": 12, "c": 13}
+
+
+def test_running_totals_cross_ranges(spark):
+    rows = [(k, None if k % 7 == 0 else k % 5, k % 3) for k in range(500)]
+    df = spark.createDataFrame(rows, "k int, g int, w int").repartition(7)
+    got = windows.running_total(df, ["g", "k"], "upto", weight="w").collect()
+    total = 0
+    for row in sorted(got, key=lambda r: (r.g is not None, r.g or 0, r.k)):
+        total += row.w
+        assert row.upto == total
+    assert windows.running_total(df.limit(0), ["k"], "upto").count() == 0

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from .windows import running_total
+
 QUARTILES = (0.25, 0.5, 0.75)
+QUARTILE_NAMES = ["q25", "q50", "q75"]
 
 
 def _long(wide: DataFrame, group: list[str], columns: list[str], stats: list[str],
@@ -31,16 +34,14 @@ def column_stats(df: DataFrame, group: list[str], columns: list[str], quantiles:
     aggs: list[Column] = []
     stats = ["n", "mean", "std", "min"]
     if quantiles:
-        stats += ["q25", "q50", "q75"]
+        stats += QUARTILE_NAMES
     stats += ["max"]
     for c in columns:
         v = F.col(c)
         aggs += [F.count(v).alias(f"n__{c}"), F.avg(v).alias(f"mean__{c}"),
                  F.stddev_samp(v).alias(f"std__{c}"), F.min(v).alias(f"min__{c}"),
                  F.max(v).alias(f"max__{c}")]
-        if quantiles == "exact":
-            aggs.append(F.percentile(v, list(QUARTILES)).alias(f"q__{c}"))
-        elif quantiles == "approx":
+        if quantiles == "approx":
             aggs.append(F.percentile_approx(v, list(QUARTILES), accuracy).alias(f"q__{c}"))
     extra = []
     if time_col:
@@ -48,12 +49,47 @@ def column_stats(df: DataFrame, group: list[str], columns: list[str], quantiles:
                  F.max(time_col).alias("time_max")]
         extra = ["n_rows", "time_min", "time_max"]
     wide = df.groupBy(*group).agg(*aggs)
+    if quantiles == "exact":
+        long = _long(wide, group, columns, [s for s in stats if s not in QUARTILE_NAMES], extra)
+        return _with_groups(long, exact_quartiles(df, group, columns), [*group, "column_name"], "left").select(
+            *group, "column_name", *stats, *extra)
     if quantiles:
-        wide = wide.withColumns({f"{s}__{c}": F.col(f"q__{c}")[k]
-                                 for c in columns for k, s in enumerate(("q25", "q50", "q75"))})
+        wide = wide.withColumns({f"{s}__{c}": F.col(f"q__{c}")[k] for c in columns for k, s in enumerate(QUARTILE_NAMES)})
     return _long(wide, group, columns, stats, extra)
 
 
+def _with_groups(df: DataFrame, groups: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """Join on key columns that may be null."""
+    renamed = groups.withColumnsRenamed({k: f"_key_{k}" for k in key})
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in key]
+    return df.join(renamed, same, how).drop(*[f"_key_{k}" for k in key])
+
+
+def exact_quartiles(df: DataFrame, group: list[str], columns: list[str]) -> DataFrame:
+    """(group, column_name, q25, q50, q75) by linear interpolation between
+    order statistics, for groups of any size.
+
+    Equal values are counted first.  Running totals over the sorted distinct
+    values then tell which values hold the wanted ranks, so a large group is
+    sorted by many tasks and gathered by none.
+    """
+    key = [*group, "column_name"]
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]))
+    counted = df.select(*group, cells.alias("_c")).select(*group, "_c.*").where("value is not null").groupBy(*key, "value").agg(
+        F.count("*").alias("_n"))
+    ranked = running_total(counted, [*key, "value"], "_upto", weight="_n").withColumn("_from", F.col("_upto") - F.col("_n"))
+    sizes = ranked.groupBy(*key).agg(F.min("_from").alias("_first"), F.max("_upto").alias("_end"))
+    placed = _with_groups(ranked, sizes, key)
+    at = {s: F.col("_first") + (F.col("_end") - F.col("_first") - 1) * p for s, p in zip(QUARTILE_NAMES, QUARTILES)}
+    holds = lambda rank: (rank >= F.col("_from")) & (rank < F.col("_upto"))
+    found = placed.groupBy(*key).agg(*[
+        F.max(F.when(holds(rank), F.struct("value", (position - F.floor(position)).alias("share")))).alias(f"{side}_{s}")
+        for s, position in at.items() for side, rank in (("low", F.floor(position)), ("high", F.ceil(position)))])
+    between = lambda s: ((1 - F.col(f"low_{s}.share")) * F.col(f"low_{s}.value") + F.col(f"low_{s}.share") * F.col(f"high_{s}.value"))
+    return found.select(*key, *[F.when(F.col(f"low_{s}.value") == F.col(f"high_{s}.value"), F.col(f"low_{s}.value"))
+                                .otherwise(between(s)).alias(s) for s in QUARTILE_NAMES])
+
+
 def merge_slice_stats(slices: DataFrame, group: list[str]) -> DataFrame:
     """Combine per-slice (n, mean, std, min, max) into per-group statistics
     without rescanning rows: weighted mean and pooled variance
@@ -95,7 +131,7 @@ def stats_json(described: DataFrame, group: str = "dataset") -> DataFrame:
     time_doc = F.to_json(F.struct(F.date_format("time_min", iso).alias("min"),
                                   F.date_format("time_max", iso).alias("max")), {"ignoreNullFields": "false"})
     grouped = described.groupBy(group).agg(
-        F.map_from_entries(F.collect_list(F.struct("column_name", per_col))).alias("cols"),
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("column_name", per_col)))).alias("cols"),
         F.first(time_doc, ignorenulls=True).alias("time_doc"))
     head = F.when(F.size("cols") > 0, F.concat(F.expr("substring(to_json(cols, map('ignoreNullFields', 'false')), 1, "
                                                        "length(to_json(cols, map('ignoreNullFields', 'false'))) - 1)"),

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window, functions as F
 
+from ..session import fresh_dir
+
 
 def forward_fill(df: DataFrame, col: str, by: list[str], order: str, block: int = 100_000) -> DataFrame:
     """Carry the last non-null ``col`` down each ``by`` group in ``order``.
@@ -34,8 +38,29 @@ def first_per_key(df: DataFrame, key: list[str], order: list) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def running_total(df: DataFrame, order: list[str], name: str, weight: str | None = None) -> DataFrame:
+    """Adds the sum of ``weight`` (1 for each row if not given) over a row and
+    all rows before it in ``order``.
+
+    The rows are stored in ranges of the order.  Each range is summed in a
+    task of its own, and starts from the totals of the ranges before it: one
+    number for each task, which the driver adds up.  Rows of equal order come
+    in any order.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, "ranges")
+    ranges = df.withColumn("_add", F.col(weight) if weight else F.lit(1)).repartitionByRange(*order)
+    ranges.withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    sums = sorted(tuple(r) for r in stored.groupBy("_range").agg(F.sum("_add").cast("long")).collect())
+    before = list(zip((r for r, _ in sums), accumulate((n for _, n in sums), initial=0)))
+    starts = spark.createDataFrame(before, "_range int, _before long")
+    upto = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return stored.join(starts, "_range").withColumn(name, (F.sum("_add").over(upto) + F.col("_before")).cast("long")).drop(
+        "_range", "_add", "_before")
+
+
 def dense_ids(df: DataFrame, order: list[str], name: str, start_after=0) -> DataFrame:
-    """Consecutive ids 1, 2, ... (after ``start_after``) in ``order``.  The
-    numbering is global, so it is meant for catalog-sized inputs."""
-    w = Window.orderBy(*order)
-    return df.withColumn(name, (F.row_number().over(w) + F.lit(start_after)).cast("bigint"))
+    """Consecutive ids 1, 2, ... (after ``start_after``) in ``order``, over a
+    table of any size."""
+    return running_total(df, order, name).withColumn(name, F.col(name) + F.lit(start_after))

@@ -10,7 +10,7 @@ from ..functions.text import blank_to_null, norm_token, sanitize_export, trim_ws
 from ..functions.time import trunc_ntz
 from ..operators import catalog, cleaning, spatial, stats, windows
 from ..operators.cleaning import SUBMITTED_NUMERIC, SUBMITTED_TEXT, SUBMITTED_VARIABLES
-from ..session import fresh_dir
+from ..session import fresh_dir, stored
 from ..sources import sinks
 from ..sources.tables import read_table
 from . import underway as underway_plans
@@ -159,9 +159,7 @@ def sample_map_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe(clean_df: DataFrame) -> DataFrame:
-    """Exact statistics per dataset and numeric column with the dataset's time
-    range.  Exact quartiles hold each group's distinct values in memory; a
-    submission is a bounded upload, so its groups are bounded too."""
+    """Exact statistics per dataset and numeric column with the dataset's time range."""
     s = stats.column_stats(clean_df, ["dataset"], list(SUBMITTED_NUMERIC), quantiles="exact", time_col="time")
     return s.select("dataset", "column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max",
                     "time_min", "time_max")
@@ -169,12 +167,12 @@ def describe(clean_df: DataFrame) -> DataFrame:
 
 def describe_datasets(spark: SparkSession, root: str) -> DataFrame:
     """Summary statistics of every submitted dataset."""
-    return describe(clean(spark, root))
+    return describe(stored(clean(spark, root), "observations"))
 
 
 def stats_json(spark: SparkSession, root: str) -> DataFrame:
     """Each dataset's statistics as one JSON document."""
-    return stats.stats_json(describe(clean(spark, root)))
+    return stats.stats_json(describe_datasets(spark, root))
 
 
 def infer_submission_schema(spark: SparkSession, root: str) -> DataFrame:
@@ -272,19 +270,15 @@ def cruise_manifest(rows: DataFrame, columns: list[str] = SPLIT_COLUMNS, without
 
 
 def split_by_cruise(rows: DataFrame, out: str) -> DataFrame:
-    """Write one folder per (submission, cruise).  Each row keeps only the
-    cells of columns that hold data for its cruise, as a map, and the folder's
-    column list is written beside it; returns the column manifest."""
+    """Write one folder per submission and cruise in one job.  A line of its
+    JSON files holds only cells with text, so a folder read by itself has just
+    the columns with data.  The columns are listed beside; returns that list."""
     rows = cleaning.drop_copies(rows.select("submission", "line_no", "cruise_name", *SPLIT_COLUMNS))
+    named = rows.where(F.col("cruise_name").isNotNull()).withColumn("cruise", norm_token(F.col("cruise_name")))
+    cells = named.select("submission", "cruise", "line_no", *[F.when(_present(c), F.col(c)).alias(c) for c in SPLIT_COLUMNS])
+    sinks.write_records(cells, f"{out}/rows", ["submission", "cruise"], sort=["line_no"])
     manifest = cruise_manifest(rows)
-    cols = manifest.groupBy("submission", "cruise").agg(F.collect_set("column_name").alias("_cols"))
-    r = rows.where(F.col("cruise_name").isNotNull()).withColumn("cruise", norm_token(F.col("cruise_name")))
-    r = r.join(cols, ["submission", "cruise"])
-    cells = F.map_filter(F.create_map(*[x for c in SPLIT_COLUMNS for x in (F.lit(c), F.col(c))]),
-                         lambda k, v: F.array_contains(F.col("_cols"), k))
-    export = r.select("submission", "cruise", "line_no", cells.alias("cells"))
-    sinks.write_partitioned(export, f"{out}/rows", ["submission", "cruise"], sort=["line_no"])
-    manifest.write.mode("overwrite").partitionBy("submission", "cruise").parquet(f"{out}/columns")
+    manifest.write.mode("overwrite").parquet(f"{out}/columns")
     return manifest
 
 
@@ -379,6 +373,26 @@ def catalog_search(spark: SparkSession, root: str, keyword: str = "cyto",
 
 # -------------------------------------------------------------- ingestion
 
+def incomplete(submissions: DataFrame, sheets: DataFrame, var_sheets: DataFrame) -> DataFrame:
+    """(submission, reason) for submissions that lack one of their sheets."""
+    without = lambda sheet, reason: submissions.join(sheet.select("submission").distinct(), "submission", "left_anti").withColumn(
+        "reason", F.lit(reason))
+    return without(sheets, "no_dataset_sheet").unionByName(without(var_sheets, "no_variable_sheet"))
+
+
+def sheet_tables(sheets: DataFrame, var_sheets: DataFrame, cruises: DataFrame) -> dict[str, DataFrame]:
+    """Catalog tables that follow from the sheets alone."""
+    names = catalog.declared_cruise_names(sheets)
+    return {"datasets": catalog.datasets(sheets), "references": catalog.references(sheets), "keywords": catalog.keywords(var_sheets),
+            "dataset_cruises": catalog.link_cruises(names, cruises).select("submission", "cruise_id").distinct()}
+
+
+def observation_tables(observations: DataFrame, var_sheets: DataFrame, terms: DataFrame) -> dict[str, DataFrame]:
+    """Catalog tables that describe the observations of each dataset."""
+    return {"variables": register_variables_from(observations, var_sheets, terms),
+            "dataset_regions": dataset_regions(observations, terms), "stats": stats.stats_json(describe(observations))}
+
+
 def ingest(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Full ingestion of submitted datasets.
 
@@ -389,38 +403,24 @@ def ingest(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     variable sheet is listed under ``failed`` and left out of the catalog;
     the others are not affected.
     """
-    rows = _rows(spark, root)
-    ds_sheets = read_table(spark, root, "dataset_sheets")
-    var_sheets = read_table(spark, root, "variable_sheets")
-    cruises = read_table(spark, root, "cruises")
-    terms = read_table(spark, root, "catalog_terms")
-    paths = {k: f"{out}/{k}" for k in ("observations", "failed", "datasets", "references", "variables",
-                                       "keywords", "dataset_cruises", "dataset_regions", "stats")}
-    subs = rows.select("submission").distinct()
-    have_ds = ds_sheets.select("submission").distinct()
-    have_vs = var_sheets.select("submission").distinct()
-    failed = (subs.join(have_ds, "submission", "left_anti").withColumn("reason", F.lit("no_dataset_sheet"))
-              .unionByName(subs.join(have_vs, "submission", "left_anti").withColumn("reason", F.lit("no_variable_sheet"))))
-    failed.write.mode("overwrite").parquet(paths["failed"])
-    ok = subs.join(failed, "submission", "left_anti")
-
-    obs = cleaning.clean_submitted(rows.join(ok, "submission", "left_semi"), keep_extra=True)
+    rows, sheets, var_sheets, cruises, terms = (read_table(spark, root, t) for t in (
+        "submitted_rows", "dataset_sheets", "variable_sheets", "cruises", "catalog_terms"))
+    paths = {"failed": f"{out}/failed", "observations": f"{out}/observations"}
+    incomplete(rows.select("submission").distinct(), sheets, var_sheets).write.mode("overwrite").parquet(paths["failed"])
+    failed = spark.read.parquet(paths["failed"])
+    complete = lambda df: df.join(failed, "submission", "left_anti")
+
+    # sheets may describe submissions that have no rows
+    arrived = rows.select("submission").distinct()
+    sheets, var_sheets = (s.join(arrived, "submission", "left_semi") for s in (complete(sheets), complete(var_sheets)))
+    obs = cleaning.clean_submitted(complete(rows), keep_extra=True)
     obs = obs.withColumns({"year": F.year("time"), "month": F.month("time")})
     sinks.write_partitioned(obs.drop("submission", "station"), paths["observations"], ["dataset", "year", "month"],
                             sort=["time", "lat", "lon", "depth"])
-    stored = spark.read.parquet(paths["observations"])
-
-    ds = catalog.datasets(ds_sheets.join(ok, "submission", "left_semi"))
-    ds.write.mode("overwrite").parquet(paths["datasets"])
-    catalog.references(ds_sheets.join(ok, "submission", "left_semi")).write.mode("overwrite").parquet(paths["references"])
-    reg_vars = register_variables_from(stored, var_sheets.join(ok, "submission", "left_semi"), terms)
-    reg_vars.write.mode("overwrite").parquet(paths["variables"])
-    catalog.keywords(var_sheets.join(ok, "submission", "left_semi")).write.mode("overwrite").parquet(paths["keywords"])
-    names = catalog.declared_cruise_names(ds_sheets.join(ok, "submission", "left_semi"))
-    catalog.link_cruises(names, cruises).select("submission", "cruise_id").distinct().write.mode(
-        "overwrite").parquet(paths["dataset_cruises"])
-    dataset_regions(stored, terms).write.mode("overwrite").parquet(paths["dataset_regions"])
-    stats.stats_json(describe(stored)).write.mode("overwrite").parquet(paths["stats"])
+    kept = spark.read.parquet(paths["observations"])
+    for name, table in (sheet_tables(sheets, var_sheets, cruises) | observation_tables(kept, var_sheets, terms)).items():
+        paths[name] = f"{out}/{name}"
+        table.write.mode("overwrite").parquet(paths[name])
     return paths
 
 

@@ -10,6 +10,7 @@ from ..functions.numbers import parse_decimal
 from ..functions.text import blank_to_null, trim_ws
 from ..functions.time import parse_time
 from ..session import fresh_dir
+from ..sources import sinks
 from ..sources.tables import read_table
 
 # Given on a station's first line only
@@ -79,17 +80,14 @@ def variable_drafts(m: DataFrame) -> DataFrame:
 
 
 def write_cruises(m: DataFrame, out: str) -> None:
-    """One wide data set per cruise with only the columns that hold data.
-    Cruises with equal columns share a write; the column lists read here are
-    as few as the instruments' layouts."""
-    columns = variable_drafts(m).groupBy("cruise").agg(F.sort_array(F.collect_set("short_name")).alias("columns")).persist()
-    for i, (names,) in enumerate(columns.select("columns").distinct().collect()):
-        same = columns.where(F.col("columns") == F.array(*[F.lit(n) for n in names])).select("cruise")
-        rows = m.join(same.withColumnRenamed("cruise", "_c"), F.col("cruise").eqNullSafe(F.col("_c")), "left_semi")
-        value = lambda n: (F.max(F.when(F.concat("variable", F.lit("_flag")) == n, F.col("flag"))) if n.endswith("_flag")
-                           else F.max(F.when(F.col("variable") == n, F.col("value")))).alias(n)
-        rows.groupBy(*POSITION).agg(*[value(n) for n in names]).write.partitionBy("cruise").parquet(f"{out}/layout={i}")
-    columns.unpersist()
+    """One wide data set per cruise with only the columns that hold data, all
+    written by one job.  The variables of a line are gathered in maps: as many
+    as the columns of its file."""
+    pairs = lambda name, value: F.map_from_entries(F.array_compact(F.collect_list(F.when(value.isNotNull(), F.struct(name, value)))))
+    wide = m.groupBy(*POSITION).agg(pairs(F.col("variable"), F.col("value").cast("string")).alias("values"),
+                                    pairs(F.concat("variable", F.lit("_flag")), F.col("flag")).alias("flags"))
+    cells = wide.withColumn("cells", F.map_concat("values", "flags")).drop("values", "flags")
+    sinks.write_records(cells, out, ["cruise"], sort=["source_file", "line_no"], cells="cells")
 
 
 def prepare_exports(spark: SparkSession, files: DataFrame, out: str) -> dict[str, str]:

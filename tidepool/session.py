@@ -57,6 +57,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/tidepool/{name}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written to a new folder and read from it, so that plans which
+    use them more than once compute them once."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """The rows computed once and kept in the checkpoint folder, apart from
     the files they were read from.  Executors may be lost, and nothing stays

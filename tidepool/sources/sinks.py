@@ -34,6 +34,18 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file under another name first, so that it appears whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    fs, draft = _fs(spark, f"{folder}/../_drafts/{name}")
+    out = fs.create(draft, True)
+    out.write(text.encode())
+    out.close()
+    fs.mkdirs(_fs(spark, folder)[1])
+    if not fs.rename(draft, _fs(spark, path)[1]):
+        raise OSError(f"could not write {path}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p)
@@ -49,25 +61,39 @@ def write_sorted(df: DataFrame, path: str, sort: list[str], partition_by: list[s
     w.parquet(path)
 
 
+def _in_folders(df: DataFrame, partition_by: list[str], sort: list[str] | None) -> DataFrame:
+    """Rows placed so that a small folder value lands in one task and one file
+    while a heavy one is split over several tasks: by ranges of the folder
+    columns and the sort key, or without a sort key by the measured sizes."""
+    if not sort:
+        return df.hint("rebalance", *partition_by)
+    order = [F.col(c) for c in (*partition_by, *sort)]
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], sort: list[str] | None = None,
                       dynamic: bool = False) -> None:
     """Write with a folder per partition value.  With ``dynamic`` only the
-    partitions present in ``df`` are replaced; others are left untouched.
-
-    Rows are range-partitioned on the folder columns followed by the sort
-    key (or a row hash when there is none), so a small folder value lands in
-    one task and one file while a heavy one is split over several tasks
-    instead of all its rows going to one."""
-    order = [F.col(c) for c in (*partition_by, *(sort or []))]
-    if not sort:
-        hashable = [F.col(f.name) for f in df.schema.fields if not f.dataType.typeName() == "map"]
-        order.append(F.xxhash64(*hashable))
-    out = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    (out.write.mode("overwrite")
+    partitions present in ``df`` are replaced; others are left untouched."""
+    (_in_folders(df, partition_by, sort).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
      .partitionBy(*partition_by).parquet(path))
 
 
+def write_records(df: DataFrame, path: str, partition_by: list[str], sort: list[str], cells: str | None = None) -> None:
+    """Write JSON lines with a folder per partition value, in one job however
+    much the folders' columns differ.  Nulls are left out, and the entries of
+    the map ``cells`` stand beside the other columns, so a reader of one folder
+    sees only columns that hold data there."""
+    own = F.to_json(F.struct(*[c for c in df.columns if c not in (*partition_by, cells)]))
+    line = own
+    if cells:
+        more = F.to_json(F.map_filter(cells, lambda k, v: v.isNotNull()))
+        inside = [F.substr(o, F.lit(2), F.length(o) - 2) for o in (own, more)]
+        line = F.concat(F.lit("{"), F.concat_ws(",", *[F.when(i != "", i) for i in inside]), F.lit("}"))
+    _in_folders(df, partition_by, sort).select(*partition_by, line.alias("value")).write.mode("overwrite").partitionBy(*partition_by).text(path)
+
+
 def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 

@@ -5,25 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import cleaning
-from ..session import fresh_dir, work_root
-from ..sources import sinks
+from ..session import cut_lineage, fresh_dir, work_root
+from ..sources import buckets, sinks
 from ..sources.tables import read_table, table_path
 from .common import read_or_empty, run_available, single_file_glob
 
 DETECTION_SCHEMA = ("source_file string, polarity int, track long, time timestamp_ntz, lat double, lon double, "
                     "month date, batch_id long")
+TRACK = ("polarity", "track")
 TRACK_SCHEMA = "polarity int, track long, t_min timestamp_ntz, t_max timestamp_ntz"
 
 
 def eddy_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
                 max_files_per_trigger: int | None = None) -> None:
     """Store new detections (``out``/detections, by month and batch) and keep a
-    per-track summary of first and last detection (``out``/tracks, a
-    versioned snapshot).  A batch adds only detections not stored by earlier
-    batches, and updates the summary rows of the tracks it extends; min and
-    max merges make a replayed batch harmless."""
+    per-track summary of first and last detection (``out``/tracks, in hash
+    buckets).  A batch adds only detections not stored by earlier batches, and
+    rewrites the buckets of the tracks it extends; min and max merges make a
+    replayed batch harmless."""
     work_root(spark)
-    det_path, tracks = f"{out}/detections", f"{out}/tracks"
+    det_path = f"{out}/detections"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -42,12 +43,11 @@ def eddy_stream(spark: SparkSession, source: str, schema, out: str, checkpoint:
                    .where(F.col("month").isin(months) & (F.col("batch_id") != batch_id)))
         new = d.join(earlier.select("source_file", "track"), ["source_file", "track"], "left_anti")
         sinks.write_partitioned(new, det_path, ["month", "batch_id"], dynamic=True)
-        ext = d.groupBy("polarity", "track").agg(F.min("time").alias("t_min"), F.max("time").alias("t_max"))
-        old = sinks.read_published(spark, tracks, TRACK_SCHEMA)
-        touched = old.join(ext.select("polarity", "track"), ["polarity", "track"], "left_semi")
-        upd = (touched.unionByName(ext).groupBy("polarity", "track")
-               .agg(F.min("t_min").alias("t_min"), F.max("t_max").alias("t_max")))
-        sinks.publish(spark, sinks.replace_by_key(old, upd, ["polarity", "track"]), tracks)
+        ext = cut_lineage(d.groupBy(*TRACK).agg(F.min("time").alias("t_min"), F.max("time").alias("t_max")))
+        touched = buckets.touched(ext, *TRACK)
+        merged = (buckets.read(spark, f"{out}/tracks", "tracks", TRACK_SCHEMA, touched).unionByName(ext).groupBy(*TRACK)
+                  .agg(F.min("t_min").alias("t_min"), F.max("t_max").alias("t_max")))
+        buckets.apply(spark, f"{out}/tracks", {"tracks": buckets.Change(merged, TRACK, touched)})
 
     run_available(spark, stream, handle, checkpoint, "eddy_ingest")
 
@@ -55,7 +55,7 @@ def eddy_stream(spark: SparkSession, source: str, schema, out: str, checkpoint:
 def current_tracks(spark: SparkSession, out: str) -> DataFrame:
     """Stored detections with the age of their track over all batches."""
     det = spark.read.parquet(f"{out}/detections")
-    tr = sinks.read_published(spark, f"{out}/tracks")
+    tr = buckets.read(spark, f"{out}/tracks", "tracks", TRACK_SCHEMA)
     age = F.timestamp_diff("DAY", F.col("t_min"), F.col("t_max")).cast("int")
     return det.join(tr, ["polarity", "track"]).select("polarity", "track", "time", "lat", "lon",
                                                       age.alias("age_days"))

@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..session import fresh_dir, work_root
-from ..sources import sinks
+from ..session import cut_lineage, fresh_dir, work_root
+from ..sources import buckets, sinks
 from ..sources.tables import read_table, table_path
 from .common import run_available, single_file_glob
 
-STATUS_COLUMNS = ["table_name", "original_name", "status", "attempts", "ledger_id"]
+FILE = ("table_name", "original_name")
+STATUS_SCHEMA = "table_name string, original_name string, status string, attempts long, ledger_id long"
 
 
 def status_stream(spark: SparkSession, source: str, schema, table: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> None:
-    """Keep ``table`` (a versioned snapshot) equal to the file status over all
-    ledger rows read so far.  A stateful streaming aggregation keeps, per
-    file, the row with the greatest ledger_id and the row count in the
-    checkpointed state store, so a restart neither loses nor double counts
-    rows; each batch's updated files replace their old rows in a new
-    published version."""
+    """Keep ``table`` equal to the file status over all ledger rows read so
+    far.  A stateful streaming aggregation keeps, per file, the row with the
+    greatest ledger_id and the row count in the checkpointed state store, so a
+    restart neither loses nor double counts rows.  The status rows lie in hash
+    buckets; a batch rewrites only the buckets of its files."""
     work_root(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -33,15 +33,22 @@ def status_stream(spark: SparkSession, source: str, schema, table: str, checkpoi
                   .when(F.col("l.path").isNull(), "pending").otherwise("done"))
         upd = batch.select("table_name", "original_name", status.alias("status"), "attempts",
                            F.col("l.ledger_id").alias("ledger_id"))
-        merged = sinks.replace_by_key(sinks.read_published(spark, table), upd, ["table_name", "original_name"])
-        sinks.publish(spark, merged, table)
+        upd = cut_lineage(upd)
+        touched = buckets.touched(upd, *FILE)
+        merged = sinks.replace_by_key(buckets.read(spark, table, "status", STATUS_SCHEMA, touched), upd, list(FILE))
+        buckets.apply(spark, table, {"status": buckets.Change(merged, FILE, touched)})
 
     run_available(spark, agg, handle, checkpoint, "ledger_status", output_mode="update")
 
 
+def current_status(spark: SparkSession, table: str) -> DataFrame:
+    """The status of every file, as of the last batch."""
+    return buckets.read(spark, table, "status", STATUS_SCHEMA)
+
+
 def stream_ledger_status(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_dir(spark, "ledger_stream")
     schema = read_table(spark, root, "file_ledger").schema
     status_stream(spark, single_file_glob(table_path(root, "file_ledger")), schema, f"{base}/status",
                   f"{base}/checkpoint")
-    return sinks.read_published(spark, f"{base}/status").select(*STATUS_COLUMNS)
+    return current_status(spark, f"{base}/status")
