@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
+from tidepool.operators import cleaning
 from tidepool.plans import grids
 from tidepool.streaming import grid as grid_stream
 
@@ -45,3 +47,29 @@ def test_a_fully_masked_reissue_leaves_no_cells_and_no_statistics(spark):
     assert [(c.date, c.value) for c in cells] == [(dt.date(2021, 1, 11), 7.0)]
     statistics = spark.read.parquet(f"{base}/day_stats").where("n_cells > 0").collect()
     assert [s.date for s in statistics] == [dt.date(2021, 1, 11)]
+
+
+def test_any_number_of_axes_flattens_point_by_point(spark):
+    axes = {"t": [1.0, 2.0], "z": [0.0, 5.0, 9.0], "y": [10.0, 11.0], "x": [20.0, 21.0, 22.0]}
+    points = list(itertools.product(*axes.values()))
+    whole = [sum(p) for p in points]
+    some = [t * y * x for t in axes["t"] for y in axes["y"] for x in axes["x"]]
+    rows = [("a", *axes.values(), whole, some, [0.0]), ("empty", [1.0], [], [1.0], [1.0], [], [], None), ("null", [1.0], None, [1.0], [1.0], [], [], None)]
+    df = spark.createDataFrame(rows, "file string, t array<double>, z array<double>, y array<double>, x array<double>, "
+                                     "whole array<double>, some array<double>, other array<double>").drop("other")
+    got = cleaning.flatten_grid(df, ("t", "z", "y", "x"), {"whole": ("t", "z", "y", "x"), "some": ("t", "y", "x")}).collect()
+    assert [tuple(r) for r in got] == [("a", *p, sum(p), p[0] * p[2] * p[3]) for p in points]
+
+
+def test_a_newer_model_file_replaces_its_own_days(spark):
+    schema = ("product string, level string, tile int, time array<timestamp_ntz>, depth array<double>, lat array<double>, lon array<double>, "
+              "surface array<double>, field array<double>")
+    day = lambda d: dt.datetime(2020, 1, d)
+    make = lambda tile, days, v: spark.createDataFrame([("p", "rep", tile, [day(d) for d in days], [0.0, 50.0], [1.0], [190.0],
+                                                         [v] * len(days), [v, None] * len(days))], schema)
+    table = scratch_dir() + "/points"
+    grids.load_model_files(make(0, [1, 2], 1.0).unionByName(make(1, [1, 2], 5.0)), table)
+    grids.load_model_files(make(0, [2, 3], 2.0), table)
+    got = spark.read.parquet(table).select(grids.MODEL_COLUMNS)
+    assert {(r.tile, r.time.day, r.depth, r.lon, r.surface, r.field) for r in got.collect()} == {
+        (t, d, z, -170.0, v, v if z == 0 else None) for t, d, v in ((0, 1, 1.0), (0, 2, 2.0), (0, 3, 2.0), (1, 1, 5.0), (1, 2, 5.0)) for z in (0.0, 50.0)}

@@ -9,7 +9,7 @@ as possible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.geo import wrap_lon
 from ..functions.numbers import finite, parse_decimal
@@ -130,10 +130,11 @@ def float_profiles_clean(profiles: DataFrame) -> DataFrame:
     return p.withColumn("_r", F.row_number().over(first)).where("_r = 1").drop("_r")
 
 
-def float_levels(profiles: DataFrame) -> DataFrame:
+def float_levels(profiles: DataFrame, more: dict[str, Column] | None = None) -> DataFrame:
     """One row per profile level: time, position, depth and cleaned values,
     with per-level QC characters and calendar columns.  Core and
-    biogeochemical floats share the table; doxy is null for core floats."""
+    biogeochemical floats share the table; doxy is null for core floats.
+    ``more`` adds columns made from the profile and its ``level`` (from 0)."""
     p = float_profiles_clean(profiles)
     lv = p.select("*", F.posexplode("pres").alias("level", "depth"))
     i = F.col("level")
@@ -152,6 +153,7 @@ def float_levels(profiles: DataFrame) -> DataFrame:
         F.substring(F.col("temp_qc"), i + 1, 1).alias("temp_qc"),
         F.substring(F.col("psal_qc"), i + 1, 1).alias("psal_qc"),
         F.col("data_mode"),
+        *[c.alias(name) for name, c in (more or {}).items()],
     )
     return out.withColumns(calendar_columns(F.col("time")))
 
@@ -179,27 +181,44 @@ def latest_issue(slices: DataFrame) -> DataFrame:
     return slices.join(latest, ["source_file", "issued"], "left_semi")
 
 
+def flatten_grid(files: DataFrame, axes: tuple[str, ...], variables: dict[str, tuple[str, ...]]) -> DataFrame:
+    """One row per point of the grid that the array columns ``axes`` span.
+
+    ``variables`` names array columns and the axes each one runs over, the
+    slowest first; a variable over some of the axes repeats along the others.
+    In the result every axis and variable holds the point's own value, null
+    where an array is too short; other columns are kept.  Variables that are
+    not named are not read.  A file with an empty or null axis gives no row.
+    """
+    size = {a: F.size(a).cast("long") for a in axes}
+    total, stride = F.lit(1).cast("long"), {}
+    for axis in reversed(axes):
+        stride[axis] = total
+        total = total * size[axis]
+    kept = [c for c in files.columns if c not in axes and c not in variables]
+    # the size of a null array is null here, or -1, depending on the session
+    whole = files.where(F.forall(F.array(*[F.coalesce(n, F.lit(0)) for n in size.values()]), lambda n: n > 0))
+    points = whole.select(*kept, *axes, *variables, F.explode(F.sequence(F.lit(0).cast("long"), total - 1)).alias("_point"))
+    place = {a: F.floor(F.col("_point") / stride[a]) % size[a] for a in axes}
+
+    def value(name: str, over: tuple[str, ...]) -> Column:
+        at = F.lit(0).cast("long")
+        for axis in over:
+            at = at * size[axis] + place[axis]
+        return F.get(name, at.cast("int")).alias(name)
+
+    return points.select(*kept, *[value(a, (a,)) for a in axes], *[value(v, over) for v, over in variables.items()])
+
+
 def grid_cells(slices: DataFrame, keep_file: bool = False) -> DataFrame:
     """One row per unmasked cell of the latest issue of each gridded file,
     dated from the file-name stamp, with -180..180 longitude."""
-    g = latest_issue(slices).withColumn("date", paths.ydoy_date(F.col("source_file")))
-    nlon = F.size("lon")
-    cells = g.select("source_file", "product", "level", "date", "lat", "lon",
-                     F.posexplode("cell_values").alias("pos", "value"))
-    cells = cells.where(F.col("value").isNotNull())
-    i = F.floor(F.col("pos") / nlon).cast("int")
-    j = (F.col("pos") % nlon).cast("int")
-    cols = [
-        "product", "level",
-        F.col("date").cast("timestamp_ntz").alias("time"),
-        F.try_element_at(F.col("lat"), i + 1).alias("lat"),
-        wrap_lon(F.try_element_at(F.col("lon"), j + 1)).alias("lon"),
-        "value",
-        *[v.alias(k) for k, v in calendar_columns(F.col("date")).items()],
-    ]
-    if keep_file:
-        cols = ["source_file", *cols]
-    return cells.select(*cols)
+    files = latest_issue(slices).select("source_file", "product", "level", paths.ydoy_date(F.col("source_file")).alias("date"),
+                                        "lat", "lon", F.col("cell_values").alias("value"))
+    cells = flatten_grid(files, ("lat", "lon"), {"value": ("lat", "lon")}).where(F.col("value").isNotNull())
+    return cells.select(*(["source_file"] if keep_file else []), "product", "level", F.col("date").cast("timestamp_ntz").alias("time"),
+                        "lat", wrap_lon(F.col("lon")).alias("lon"), "value",
+                        *[v.alias(k) for k, v in calendar_columns(F.col("date")).items()])
 
 
 # ------------------------------------------------------------------ eddies

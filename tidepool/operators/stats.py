@@ -90,6 +90,31 @@ def exact_quartiles(df: DataFrame, group: list[str], columns: list[str]) -> Data
                                 .otherwise(between(s)).alias(s) for s in QUARTILE_NAMES])
 
 
+#: Size of the quantile sketches; ranks read from one are off by 0.5% at most, in 99 of 100 cases.
+SKETCH = 800
+
+
+def slice_sketches(df: DataFrame, group: list[str], columns: list[str], time_col: str = "time") -> DataFrame:
+    """Statistics of each slice and column that can be merged later, quartiles
+    included: a sketch of the values stands in for them."""
+    slices = column_stats(df, group, columns, time_col=time_col)
+    sketches = _long(df.groupBy(*group).agg(*[F.kll_sketch_agg_double(F.col(c).cast("double"), F.lit(SKETCH)).alias(f"sketch__{c}") for c in columns]),
+                     group, columns, ["sketch"])
+    return _with_groups(slices, sketches, [*group, "column_name"], "left")
+
+
+def merge_slice_sketches(slices: DataFrame, group: list[str]) -> DataFrame:
+    """Statistics of groups of slices (see :func:`merge_slice_stats`) with
+    quartiles, each a value of the column near its rank, and the time range.
+    No row of the data is read again."""
+    key = [*group, "column_name"]
+    filled = slices.where("n > 0").groupBy(*key).agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+    quartiles = filled.select(*key, *[F.kll_sketch_get_quantile_double("sketch", F.lit(p)).alias(q) for q, p in zip(QUARTILE_NAMES, QUARTILES)])
+    times = slices.groupBy(*group).agg(F.min("time_min").alias("time_min"), F.max("time_max").alias("time_max"))
+    merged = _with_groups(merge_slice_stats(slices, group), quartiles, key, "left")
+    return _with_groups(merged, times, group).select(*key, "n", "mean", "std", "min", *QUARTILE_NAMES, "max", "time_min", "time_max")
+
+
 def merge_slice_stats(slices: DataFrame, group: list[str]) -> DataFrame:
     """Combine per-slice (n, mean, std, min, max) into per-group statistics
     without rescanning rows: weighted mean and pooled variance

@@ -6,7 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ..functions.time import anchored_period, composite_period, day_number
+from ..functions.geo import wrap_lon
+from ..functions.time import anchored_period, calendar_columns, composite_period, day_number
 from ..operators import cleaning, incremental, stats
 from ..session import fresh_dir
 from ..sources import paths, sinks
@@ -43,6 +44,21 @@ def gridded_product_cells(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(p["cells"]).select(*CELL_COLUMNS)
 
 
+MODEL_AXES = ("time", "depth", "lat", "lon")
+MODEL_COLUMNS = ["product", "level", "tile", "time", "depth", "lat", "lon", "surface", "field", "year", "month", "week", "dayofyear"]
+
+
+def load_model_files(files: DataFrame, table: str) -> None:
+    """Flatten model files into ``table``: one row per time, depth, lat and
+    lon, masked points included, with the variables ``surface`` (repeated at
+    every depth) and ``field``.  The days that a file brings replace the stored
+    days of its product, level and tile; other days stay."""
+    points = cleaning.flatten_grid(files.select("product", "level", "tile", *MODEL_AXES, "surface", "field"), MODEL_AXES,
+                                   {"surface": ("time", "lat", "lon"), "field": MODEL_AXES})
+    placed = points.withColumns({"lon": wrap_lon(F.col("lon")), "date": F.col("time").cast("date"), **calendar_columns(F.col("time"))})
+    sinks.write_partitioned(placed, table, ["product", "level", "tile", "date"], dynamic=True)
+
+
 def file_index(slices: DataFrame) -> DataFrame:
     """Per file and issue: product, level, tile and file-name date (no arrays)."""
     return slices.select("source_file", "product", "level", "issued",
