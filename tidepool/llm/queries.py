@@ -94,10 +94,12 @@ def document_tokens(spark: SparkSession, tables: str, tokenizers: str | None = N
 
 
 def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document without the passages of 400 bytes or more that stand elsewhere too."""
+    """Every document without the passages of 400 bytes or more that stand elsewhere too.
+    ``text`` is what remains, with a mark where a removed passage ended inside a character."""
     found = repeated_text.remove_repeats(read_table(spark, tables, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
-                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
