@@ -1,8 +1,8 @@
 """Chat turns rendered as training text that can be read back exactly.
 
-Each turn is rendered on its own and reparsed.  If the parser does not return
-the source turn, control strings inside the text are escaped and the result is
-checked again.
+Control strings inside a text are escaped, so that no tokenizer takes them for
+marks of the template.  Each turn is rendered on its own and reparsed, and the
+parser must return the source turn.
 """
 
 from __future__ import annotations
@@ -68,11 +68,11 @@ def _reads_back(formatted: str, role: str, text: str) -> bool:
 
 def render(role: str, text: str) -> tuple[str, int, int]:
     """The turn as text, and the span of its content that is trained on (empty for other roles)."""
-    for content in (text, escape(text)):
-        formatted, start = _written(role, content)
-        if _reads_back(formatted, role, text):
-            return formatted, start, start + len(content) if role == TRAINED_ROLE else start
-    raise ValueError(f"a turn of role {role!r} cannot be read back")
+    content = escape(text)
+    formatted, start = _written(role, content)
+    if not _reads_back(formatted, role, text):
+        raise ValueError(f"a turn of role {role!r} cannot be read back")
+    return formatted, start, start + len(content) if role == TRAINED_ROLE else start
 
 
 def format_turns(turns: DataFrame, role: str = "role", text: str = "text") -> DataFrame:

@@ -24,8 +24,8 @@ SPACELESS = ("\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\
              "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
 ASCII_WORD = re.compile(r"[^\W_]+")
 WORD = re.compile(rf"[^\W_{SPACELESS}]+|(?![\W_])[{SPACELESS}]")
-#: Letters that make an item of few words distinctive: as many as five English words have on average.
-DISTINCTIVE = 23
+#: Letters that an item of few words must have to be looked for; fewer stand in many texts by chance.
+DISTINCTIVE = 12
 MATCHES = "item_id long, coverage double, tiles int, start int, end int"
 #: Tokens of benchmark text that one pass over the documents carries.
 BLOCK_TOKENS = 2_000_000
@@ -60,6 +60,20 @@ def only_whole(words: list[str], width: int) -> bool:
     return len(words) - single / 2 < width
 
 
+def searched(words: list[str], width: int, distinctive: int) -> bool:
+    """Whether an item has enough words or letters to be looked for."""
+    return len(words) >= width or len(words) > 0 and sum(map(len, words)) >= distinctive
+
+
+def left_out(benchmark: DataFrame, width: int = 5, distinctive: int = DISTINCTIVE) -> DataFrame:
+    """The benchmark items that are too short to be looked for, those without text included."""
+    @F.pandas_udf("boolean")
+    def short(texts: pd.Series) -> pd.Series:
+        return pd.Series([not searched(tokens(t), width, distinctive) for t in texts], dtype=bool)
+
+    return benchmark.where(short("text"))
+
+
 def rolling_hashes(numbers: np.ndarray, width: int) -> np.ndarray:
     n = max(0, len(numbers) - width + 1)
     out = np.zeros(n, np.uint64)
@@ -68,7 +82,7 @@ def rolling_hashes(numbers: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def seed_table(items: list[tuple[int, str]], width: int) -> SeedTable:
+def seed_table(items: list[tuple[int, str]], width: int, distinctive: int = DISTINCTIVE) -> SeedTable:
     number: dict[str, int] = {}
     hashes, owners, places, lengths, whole = [], [], [], [], {}
     for k, (_, text) in enumerate(items):
@@ -76,7 +90,7 @@ def seed_table(items: list[tuple[int, str]], width: int) -> SeedTable:
         numbers = np.array([number.setdefault(t, len(number) + 1) for t in words], np.uint64)
         found = rolling_hashes(numbers, width)
         if only_whole(words, width):
-            if len(words) >= width or sum(map(len, words)) >= DISTINCTIVE:
+            if searched(words, width, distinctive):
                 whole.setdefault(len(words), {}).setdefault(int(rolling_hashes(numbers, len(words))[0]), []).append(k)
             found = found[:0]
         hashes.append(found)
@@ -168,7 +182,8 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
-                 width: int = 5, threshold: float = 0.5) -> DataFrame:
+                 width: int = 5, threshold: float = 0.5,
+                 distinctive: int = DISTINCTIVE) -> DataFrame:
     """One row per document and benchmark item that it repeats: key, item_id, coverage, tiles, start, end.
 
     An item (columns ``item_id`` and ``text``) counts if tiles of at least
@@ -178,7 +193,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     in blocks of bounded size, each in a pass of its own.  Items of few words
     count if all of their tokens stand in a row.  Null and empty texts match
     nothing, nor do items of fewer than ``width`` tokens with under
-    DISTINCTIVE letters.
+    ``distinctive`` letters, which :func:`left_out` lists.
     """
     spark = docs.sparkSession
     narrow = docs.select(F.col(key), F.col(text).alias("text"))
@@ -186,7 +201,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     names = [key, "item_id", "coverage", "tiles", "start", "end"]
     found = spark.createDataFrame([], schema)
     for block in _blocks(benchmark.select("item_id", "text").where("text is not null")):
-        seeds = spark.sparkContext.broadcast(seed_table(block, width))
+        seeds = spark.sparkContext.broadcast(seed_table(block, width, distinctive))
 
         def search(batches, seeds=seeds):
             for frame in batches:
@@ -206,9 +221,10 @@ def _clean(seeds: Broadcast, threshold: float):
     return clean
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", width: int = 5, threshold: float = 0.5) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", width: int = 5, threshold: float = 0.5,
+                 distinctive: int = DISTINCTIVE) -> DataFrame:
     """The documents that repeat no benchmark item, judged as in :func:`contaminated`."""
     for block in _blocks(benchmark.select("item_id", "text").where("text is not null")):
-        seeds = docs.sparkSession.sparkContext.broadcast(seed_table(block, width))
+        seeds = docs.sparkSession.sparkContext.broadcast(seed_table(block, width, distinctive))
         docs = docs.where(_clean(seeds, threshold)(F.col(text)))
     return docs

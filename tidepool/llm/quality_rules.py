@@ -13,13 +13,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACES = r"[\x20\x09-\x0D]+"
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of languages in Latin script: English, German, French, Spanish, Italian and Portuguese,
+#: Dutch, Scandinavian languages, Polish, Czech, Turkish, Indonesian, Romanian, Hungarian, Finnish and Vietnamese.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "that", "is", "with",
     "der", "die", "und", "den", "von", "zu", "das", "mit",
     "de", "la", "le", "et", "les", "des", "est", "un",
     "el", "que", "y", "los", "se", "las", "por", "con",
+    "di", "che", "il", "per", "non", "do", "da", "em", "um", "para",
+    "het", "een", "van", "ik", "niet", "op",
+    "och", "att", "det", "som", "en", "på", "og", "er", "til",
+    "na", "się", "nie", "jest", "je", "že", "se",
+    "ve", "bir", "bu", "için", "yang", "dan", "ini", "untuk",
+    "în", "și", "nu", "cu", "az", "és", "hogy", "ja", "on", "ei", "oli", "là", "và", "của", "có",
 )
+#: Letters outside Latin script.  A text that mostly has these is not judged by its stop words.
+OTHER_LETTERS = r"[^\p{L}]|\p{IsLatin}"
 
 
 @dataclass(frozen=True)
@@ -90,6 +99,7 @@ def text_statistics(text: Column) -> Column:
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
             F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.length(F.regexp_replace(text, OTHER_LETTERS, "")).cast("long").alias("n_other_letters"),
             bind(lines, lambda x: F.struct(F.size(x).cast("long").alias("n_lines"),
                                            (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))).alias("lines"),
             repeated_window_words(words).cast("long").alias("n_repeat_words"),
@@ -114,11 +124,14 @@ def judge_quality(docs: DataFrame, text: str = "text", min_words: int = 50, max_
 
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` of them in repeated three-word windows.  ``kept``:
-    not failed, and within all thresholds.  Null and empty texts fail.
+    not failed, and within all thresholds.  Null and empty texts fail.  Stop
+    words only count for texts mostly in Latin script.
     """
     s = "_statistics"
     counted = docs.withColumn(s, text_statistics(F.col(text)))
     counts = {n: F.col(f"{s}.{n}") for n in ("n_words", "word_chars", "n_symbols", "n_stop_words", "n_repeat_words")}
     counts |= {n: F.col(f"{s}.lines.{n}") for n in ("n_lines", "n_dup_lines")}
     failed = (counts["n_words"] < min_words) | (counts["n_repeat_words"] * 100 > counts["n_words"] * max_repeat_percent)
-    return counted.withColumns(counts | {"base_failed": failed, "kept": ~failed & passes(thresholds, counts)}).drop(s)
+    foreign = F.col(f"{s}.n_other_letters") * 2 > counts["word_chars"]
+    rated = counts | {"n_stop_words": F.when(foreign, counts["n_words"]).otherwise(counts["n_stop_words"])}
+    return counted.withColumns(counts | {"base_failed": failed, "kept": ~failed & passes(thresholds, rated)}).drop(s)

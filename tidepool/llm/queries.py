@@ -45,7 +45,9 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Text counts and the quality verdict of every document."""
-    return quality_rules.judge_quality(read_table(spark, tables, "documents").select("doc_id", "text")).drop("text")
+    judged = quality_rules.judge_quality(read_table(spark, tables, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                         "n_lines", "n_stop_words")
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,8 +55,8 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     found = read_table(spark, tables, "documents").select("doc_id", secret_scan.secrets(F.col("text")).alias("found"))
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("found", lambda s: s["kind"] != "novel")
-    return found.select("doc_id", *[count(k) for k in secret_scan.KINDS],
-                        F.sha2(_joined_spans(base), 256).alias("base_sha256"), _joined_spans(F.col("found")).alias("spans"))
+    return found.select("doc_id", *[count(k) for k in secret_scan.KINDS if k != "novel"], F.sha2(_joined_spans(base), 256).alias("base_sha256"),
+                        _joined_spans(F.col("found")).alias("spans"), count("novel"))
 
 
 def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
