@@ -3,9 +3,12 @@ metadata-only registration, on small built tables with odd rows."""
 
 from __future__ import annotations
 
+import json
 import math
 import os
 
+from pyspark.sql import functions as F
+
 from tidepool.plans import catalog, floats, underway, web
 
 from .helpers import scratch_dir, write_table
@@ -59,7 +62,7 @@ def test_decode_float_text_job(spark, sf001):
 def test_audit_catalog_finds_planted_problems(spark, sf001):
     root = scratch_dir()
     terms = spark.read.parquet(os.path.join(sf001, "catalog_terms.parquet"))
-    terms.write.parquet(os.path.join(root, "catalog_terms.parquet"))
+    terms.where("label <> 'Boreal Basin'").write.parquet(os.path.join(root, "catalog_terms.parquet"))
     ds_schema = spark.read.parquet(os.path.join(sf001, "dataset_sheets.parquet")).schema
     vs_schema = spark.read.parquet(os.path.join(sf001, "variable_sheets.parquet")).schema
     blank_ds = {f.name: None for f in ds_schema.fields}
@@ -79,7 +82,15 @@ def test_audit_catalog_finds_planted_problems(spark, sf001):
                       visualize="0")]
     write_table(spark, root, "dataset_sheets", sheets, ds_schema)
     write_table(spark, root, "variable_sheets", variables, vs_schema)
+    # made-up observations: one dataset where no region is left, without depths or a published copy
+    row_schema = spark.read.parquet(os.path.join(sf001, "submitted_rows.parquet")).schema
+    blank_row = {f.name: None for f in row_schema.fields}
+    write_table(spark, root, "submitted_rows", [dict(blank_row, submission="ok_set", line_no=2, time="2020-01-01", lat="89.9", lon="0.1")], row_schema)
+    write_table(spark, root, "submission_files", [("f", "lonely", "time\n")], "source_file string, submission string, content string")
+    variables.append(dict(variables[0], var_short_name="Depth", row_no=2, var_long_name="Depth", visualize="0"))
+    write_table(spark, root, "variable_sheets", variables, vs_schema)
     found = {(r.check, r.item) for r in catalog.audit_catalog(spark, root).collect()}
+    assert ("missing_copy", "ok_set") in found and ("wrong_depth_flag", "ok_set") in found and ("missing_region", "ok_set") in found
     assert ("stranded_variable", "orphan/v") in found
     assert ("stranded_dataset", "lonely") in found
     assert ("bad_name", "9bad") in found and ("bad_name", "9bad/bad name") in found
@@ -99,6 +110,31 @@ def test_ingest_metadata_only_matches_table_stats(spark, sf001):
         assert r.region_id is not None
 
 
+def test_a_stored_table_gets_all_its_catalog_rows(spark, sf001):
+    table = underway.clean(spark, sf001).limit(50)
+    out = scratch_dir() + "/catalog"
+    paths = catalog.register_stored_table(spark, table.withColumn("nitrate", F.lit(1.5)), "ship_log", ("nitrate",), sf001, out)
+    read = lambda name: spark.read.parquet(paths[name]).collect()
+    registered = catalog.register_datasets(spark, sf001).count()
+    assert [(d.dataset_id, d.short_name) for d in read("datasets")] == [(registered + 1, "ship_log")]
+    assert [(v.var_short_name, v.n_values, v.n_rows, v.has_depth) for v in read("variables")] == [("nitrate", 50, 50, False)]
+    assert {k.submission for k in read("keywords")} == {"ship_log"}
+    assert [(r.dataset_id, r.region_id is not None) for r in read("dataset_regions")] == [(registered + 1, True)]
+    assert json.loads(read("stats")[0].stats)["nitrate"]["count"] == 50
+
+
+def test_files_set_aside_are_not_loaded(spark, sf001):
+    root = scratch_dir()
+    table = spark.read.parquet(os.path.join(sf001, "float_profiles.parquet"))
+    good = next(r for r in table.where("juld is not null and not isnan(latitude)").collect() if len(r.temp) == len(r.pres) == len(r.pres_qc))
+    # made-up file: its temperatures are one level short
+    rows = [good.asDict(), dict(good.asDict(), source_file="ragged.nc", cycle_number=999, temp=good.temp[:-1])]
+    write_table(spark, root, "float_profiles", rows, table.schema)
+    paths = floats.process_floats(spark, root, scratch_dir() + "/out", whole_files=True)
+    assert [r.source_file for r in spark.read.parquet(paths["quarantine"]).collect()] == ["ragged.nc"]
+    assert {r.cycle for r in spark.read.parquet(paths["levels"]).collect()} == {good.cycle_number}
+
+
 def test_draft_variable_metadata_marks_flags_and_undescribed(spark, sf001):
     got = catalog.draft_variable_metadata(spark, sf001).collect()
     assert got

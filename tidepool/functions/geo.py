@@ -38,3 +38,16 @@ def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     dp, dl = p2 - p1, F.radians(lon2 - lon1)
     h = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
     return F.lit(2 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
+
+
+def space_time_curve(time: Column, lat: Column, lon: Column, bits: int = 14) -> Column:
+    """The place of a point on a curve that fills time, latitude and longitude:
+    the bits of the three, each cut in 2^bits steps, taken in turn.  Steps are
+    two days (from 1950 to 2050; other times count as the nearest end), 0.01
+    and 0.02 degrees.  Points without a time or position come first."""
+    days = F.timestamp_diff("SECOND", F.lit("1950-01-01").cast("timestamp_ntz"), time) / 86400
+    shares = days / 36525, (lat + 90) / 180, (lon + 180) / 360
+    steps = [F.greatest(F.lit(0), F.least(F.lit(2 ** bits - 1), F.floor(s * 2 ** bits))).cast("long") for s in shares]
+    picked = [F.shiftleft(F.shiftright(s, k).bitwiseAND(1), 3 * k + i) for k in range(bits) for i, s in enumerate(steps)]
+    known = time.isNotNull() & lat.isNotNull() & lon.isNotNull()
+    return F.when(known, sum(picked[1:], picked[0]))

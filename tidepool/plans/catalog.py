@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.text import blank_to_null, trim_ws
-from ..operators import catalog, cleaning
-from ..session import fresh_dir
+from ..operators import catalog, cleaning, stats
+from ..operators.windows import first_per_key
+from ..session import fresh_dir, stored
 from ..sources import sinks
 from ..sources.tables import read_table
 from . import submissions as sub_plans
@@ -218,8 +219,10 @@ def audit_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Catalog-wide audit, one row per finding (check, item, detail):
     stranded variables (no dataset sheet) and datasets (no variables), names
     starting with a digit or holding blanks, duplicate long names, regions
-    without polygons, labels unknown to their vocabulary and variables
-    flagged for display that declare no unit."""
+    without polygons, labels unknown to their vocabulary, variables
+    flagged for display that declare no unit, datasets whose observations lie
+    in no region, a depth variable without depths, and
+    datasets without a published copy."""
     sheets, vs = _sheets(spark, root), _vars(spark, root)
     terms = read_table(spark, root, "catalog_terms")
     ds = catalog.datasets(sheets)
@@ -251,6 +254,15 @@ def audit_catalog(spark: SparkSession, root: str) -> DataFrame:
             F.format_string("%s '%s'", F.lit(kind), F.col(col))))
     f.append(var.where((trim_ws(F.col("visualize")) == "1") & blank_to_null(F.col("var_unit")).isNull()).select(
         F.lit("missing_unit"), F.concat_ws("/", "submission", "var_short_name"), F.lit("visualized without unit")))
+    observed = stored(cleaning.clean_submitted(read_table(spark, root, "submitted_rows")).select("dataset", "lat", "lon", "depth"), "audited")
+    f.append(sub_plans.datasets_without_region(observed, sub_plans.dataset_regions(observed, terms)).select(
+        F.lit("missing_region"), "dataset", F.lit("no observation lies in a region")))
+    described = var.groupBy(trim_ws(F.col("submission")).alias("dataset")).agg(F.bool_or(F.lower("var_short_name") == "depth").alias("flag"))
+    depths = observed.groupBy("dataset").agg(F.count("depth").alias("n")).join(described, "dataset")
+    f.append(depths.where("flag and n = 0").select(F.lit("wrong_depth_flag"), "dataset", F.lit("a depth variable without depths")))
+    copies = read_table(spark, root, "submission_files").select(trim_ws(F.col("submission")).alias("dataset"))
+    f.append(observed.select("dataset").distinct().join(copies, "dataset", "left_anti").select(
+        F.lit("missing_copy"), "dataset", F.lit("no published file")))
     out = f[0]
     for x in f[1:]:
         out = out.union(x)
@@ -288,32 +300,52 @@ def json_variable_metadata(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce(equal & valid, F.lit(False)).alias("equal_lengths"))
 
 
-def ingest_metadata_only(spark: SparkSession, root: str, table_name: str = "underway",
-                         variables=("temperature", "salinity")) -> DataFrame:
-    """Catalog variable rows for a large stored table registered without
-    reloading it: coverage bounds and counts computed from the stored table
-    in one pass, vocabulary ids from the variable sheets where a sheet
-    describes the variable, and the global region link."""
-    stored = underway_plans.clean(spark, root)
-    terms = read_table(spark, root, "catalog_terms")
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for c in ("time", "lat", "lon"):
-        aggs += [F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max")]
-    aggs += [F.count(v).alias(f"n__{v}") for v in variables]
-    cov = stored.agg(*aggs)
-    global_id = terms.where((F.col("kind") == "region") & (F.col("label") == "Global")).select(
-        F.min("term_id").alias("region_id"))
-    rows = cov.select("*", F.explode(F.array(*[F.struct(F.lit(v).alias("var_short_name"),
-                                                       F.col(f"n__{v}").alias("n_values")) for v in variables])).alias("v"))
-    desc = catalog.with_vocabulary_ids(catalog.variables(_vars(spark, root)), terms)
-    desc = desc.groupBy("var_short_name").agg(F.min(F.struct("submission", *catalog.VOCABULARY_COLUMNS)).alias("d"))
-    out = rows.select(F.lit(table_name).alias("table_name"), "v.*", "n_rows", "time_min", "time_max", "lat_min",
-                      "lat_max", "lon_min", "lon_max", F.lit(None).cast("double").alias("depth_min"),
-                      F.lit(None).cast("double").alias("depth_max"), F.lit(False).alias("has_depth"))
-    out = out.join(desc, "var_short_name", "left").select(
-        "table_name", "var_short_name",
-        *[F.coalesce(F.col(f"d.{c}"), F.lit(0)).cast("bigint").alias(c) for c in catalog.VOCABULARY_COLUMNS],
-        "n_values", "n_rows", "time_min", "time_max", "lat_min", "lat_max", "lon_min", "lon_max",
-        "depth_min", "depth_max", "has_depth")
-    # global_id is a single aggregated row
-    return out.withColumn("_k", F.lit(1)).join(F.broadcast(global_id.withColumn("_k", F.lit(1))), "_k").drop("_k")
+GLOBAL_REGION = "Global"
+
+
+def register_stored_table(spark: SparkSession, table: DataFrame, name: str, variables: tuple[str, ...], root: str, out: str) -> dict[str, str]:
+    """Enter a large table that is already stored in the catalog, without
+    copying it.
+
+    Writes under ``out`` the rows of its dataset (described by the dataset
+    sheet of that name, if there is one, and numbered after the registered
+    ones), its variables with ids and coverage, their keywords, the link to the
+    global region and the statistics.  The table is read once.
+    """
+    sheets, described, terms = _sheets(spark, root), catalog.variables(_vars(spark, root)), read_table(spark, root, "catalog_terms")
+    paths = {k: f"{out}/{k}" for k in ("statistics", "datasets", "variables", "keywords", "dataset_regions", "stats")}
+    measured = [c for c in ("lat", "lon", "depth") if c in table.columns]
+    whole = stats.column_stats(table.withColumn("dataset", F.lit(name)), ["dataset"], [*measured, *variables], "approx", time_col="time")
+    whole.write.parquet(paths["statistics"])
+    found = spark.read.parquet(paths["statistics"])
+    stats.stats_json(found).write.parquet(paths["stats"])
+
+    registered = catalog.datasets(sheets)
+    own = registered.where(F.col("short_name") == name).drop("submission", "dataset_id", "short_name")
+    number = registered.agg((F.coalesce(F.max("dataset_id"), F.lit(0)) + 1).alias("dataset_id"), F.lit(name).alias("short_name"))
+    number.join(own.withColumn("short_name", F.lit(name)), "short_name", "left").select(*DATASET_COLUMNS).write.parquet(paths["datasets"])
+
+    # a sheet of the table itself goes before those of other datasets with such a variable
+    mine = F.when(F.col("submission") == name, 0).otherwise(1)
+    sheet = described.where(F.col("var_short_name").isin(*variables)).withColumn("mine", mine)
+    first = catalog.with_vocabulary_ids(first_per_key(sheet, ["var_short_name"], ["mine", "submission"]), terms)
+    bounds = found.groupBy("dataset").agg(*[F.max(F.when(F.col("column_name") == c, F.col(e))).alias(f"{c}_{e}") for c in ("lat", "lon", "depth") for e in ("min", "max")])
+    rows = found.where(F.col("column_name").isin(*variables)).join(bounds, "dataset").withColumnsRenamed(
+        {"dataset": "table_name", "column_name": "var_short_name", "n": "n_values"})
+    ids = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in catalog.VOCABULARY_COLUMNS]
+    region = terms.where((F.col("kind") == "region") & (F.col("label") == GLOBAL_REGION)).agg(F.min("term_id").alias("region_id"))
+    linked = number.select("dataset_id", F.lit(name).alias("table_name")).join(region.withColumn("table_name", F.lit(name)), "table_name")
+    linked.select("dataset_id", "region_id").write.parquet(paths["dataset_regions"])
+    rows.join(first.select("var_short_name", *catalog.VOCABULARY_COLUMNS), "var_short_name", "left").join(linked, "table_name").select(
+        "table_name", "var_short_name", *ids, "n_values", "n_rows", "time_min", "time_max", "lat_min", "lat_max", "lon_min", "lon_max",
+        "depth_min", "depth_max", F.col("depth_min").isNotNull().alias("has_depth"), "dataset_id", "region_id").write.parquet(paths["variables"])
+    catalog.keywords(first.withColumn("submission", F.lit(name))).write.parquet(paths["keywords"])
+    return paths
+
+
+def ingest_metadata_only(spark: SparkSession, root: str) -> DataFrame:
+    """Register the stored underway table (see :func:`register_stored_table`);
+    returns its variables."""
+    paths = register_stored_table(spark, underway_plans.clean(spark, root), "underway", ("temperature", "salinity"), root,
+                                  fresh_dir(spark, "metadata_only"))
+    return spark.read.parquet(paths["variables"])

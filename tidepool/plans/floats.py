@@ -26,13 +26,18 @@ def float_slice_stats_of(lv: DataFrame) -> DataFrame:
         "platform", "column_name", "n_rows", "time_min", "time_max", "n", "mean", "std", "min", "max")
 
 
-def process_floats(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+def process_floats(spark: SparkSession, root: str, out: str, whole_files: bool = False) -> dict[str, str]:
     """Core and biogeochemical float files to one level table, written by
     year and month and sorted by platform, cycle and level, with per-float
-    slice statistics and the quarantine list of files that cannot load."""
+    slice statistics and the quarantine list of files that cannot load.
+
+    With ``whole_files`` no listed file is loaded; else files whose arrays or
+    flags differ in length still give their levels."""
     prof = read_table(spark, root, "float_profiles")
     paths = {k: f"{out}/{k}" for k in ("levels", "slice_stats", "quarantine")}
     cleaning.float_file_problems(prof).write.mode("overwrite").parquet(paths["quarantine"])
+    if whole_files:
+        prof = prof.join(spark.read.parquet(paths["quarantine"]), "source_file", "left_anti")
     lv = cleaning.float_levels(prof).select(*LEVEL_COLUMNS)
     sinks.write_partitioned(lv, paths["levels"], ["year", "month"], sort=["platform", "cycle", "level"])
     stored = spark.read.parquet(paths["levels"])
@@ -52,9 +57,9 @@ def float_slice_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_float_files(spark: SparkSession, root: str) -> DataFrame:
-    """Float files that cannot be loaded, with the first reason; the rest load
-    as in :func:`float_profile_levels`."""
-    paths = process_floats(spark, root, fresh_dir(spark, "float_levels"))
+    """Float files that cannot be loaded, with the first reason; only the rest
+    load, as in :func:`float_profile_levels`."""
+    paths = process_floats(spark, root, fresh_dir(spark, "float_levels"), whole_files=True)
     return spark.read.parquet(paths["quarantine"])
 
 

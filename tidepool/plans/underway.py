@@ -122,7 +122,9 @@ def register_cruises(spark: SparkSession, root: str, out: str) -> dict[str, str]
     sinks.publish(spark, merged, paths["trajectories"], sort=["cruise_id", "time"])
     links = spatial.classify_points(usable.select("cruise_id", "lat", "lon"), terms)
     links.select("cruise_id", "region_id").distinct().write.mode("overwrite").parquet(paths["regions"])
-    unmatched = (pos.join(cruises.select(F.upper("name").alias("cruise")), "cruise", "left_anti")
+    # a token counts wherever it stands, also on rows without a usable position
+    tokens = cleaning.drop_copies(log.select("source_file", "line_no", norm_token(F.col("cruise")).alias("cruise")))
+    unmatched = (tokens.join(cruises.select(F.upper("name").alias("cruise")), "cruise", "left_anti")
                  .groupBy("cruise").agg(F.count(F.lit(1)).alias("n_rows")))
     unmatched.write.mode("overwrite").parquet(paths["unmatched"])
     return paths
