@@ -130,45 +130,60 @@ def classify_points(points: DataFrame, terms: DataFrame, lon: str = "lon", lat:
     return in_cells(interior_cells(terms, cell)).unionByName(tested)
 
 
+def _open_cells(left: DataFrame, right: DataFrame, group: list[str], axes: int) -> DataFrame:
+    """Pairs of occupied cells (``_l0``, ... and ``_r0``, ...) of a group in
+    which a left row can find its nearest right row.  A cell is opened only if
+    it may hold a point nearer than the farthest point of the closest cell."""
+    lc, rc = [f"_l{i}" for i in range(axes)], [f"_r{i}" for i in range(axes)]
+    gaps = [F.abs(F.col(a) - F.col(b)) for a, b in zip(lc, rc)]
+    nearest = sum((F.greatest(g - 1, F.lit(0)) * F.greatest(g - 1, F.lit(0)) for g in gaps), F.lit(0))
+    farthest = sum(((g + 1) * (g + 1) for g in gaps), F.lit(0))
+    pairs = left.select(*group, *lc).distinct().join(right.select(*group, *rc).distinct(), group)
+    reach = F.min(farthest).over(Window.partitionBy(*group, *lc))
+    opened = pairs.withColumn("_reach", reach).where(nearest <= F.col("_reach")).drop("_reach")
+    return left.join(opened, [*group, *lc]).join(right, [*group, *rc]).drop(*lc, *rc)
+
+
 def nearest_in_group(left: DataFrame, right: DataFrame, group: list[str], left_key: list[str],
-                     order: list[str], payload: list[str],
-                     levels: tuple[float, ...] = (0.1, 2.0, 20.0, 1000.0),
+                     order: list[str], payload: list[str], levels: tuple[float, ...] = (0.1, 2.0), far: float = 5.0,
                      lat: str = "lat", lon: str = "lon") -> DataFrame:
     """For each left row, the right row of the same group with the smallest
     planar distance in degrees (ties broken by ``order``), as columns
     ``payload`` prefixed ``nn_`` plus ``dist``.  Left rows whose group has no
-    right row are dropped.  Left key columns must identify left rows."""
+    right row are dropped.  Left key columns must identify left rows.
+
+    Most rows find their nearest one in the neighbouring cells of one of the
+    ``levels``.  For the rest, the occupied cells of ``far`` degrees are
+    compared first, and only those that can hold the nearest row are opened."""
     extra = list(dict.fromkeys(c for c in (*order, *payload) if c not in (lat, lon)))
     r_cols = [F.col(c).alias(f"nn_{c}") for c in extra] + [F.col(lat).alias("nn_lat"), F.col(lon).alias("nn_lon")]
     right = cut_lineage(right.select(*group, *r_cols))
     remaining = left.select(*left_key, *[g for g in group if g not in left_key], lat, lon)
+    dist = F.sqrt(F.pow(F.col(lat) - F.col("nn_lat"), 2) + F.pow(F.col(lon) - F.col("nn_lon"), 2))
+
+    def best_of(pairs: DataFrame) -> DataFrame:
+        return (pairs.withColumn("dist", dist).groupBy(*left_key)
+                .agg(F.min(F.struct("dist", *[f"nn_{c}" for c in extra], "nn_lat", "nn_lon")).alias("b")).select(*left_key, "b.*"))
+
+    def in_cells(df: DataFrame, y: str, x: str, size: float, names: tuple[str, str]) -> DataFrame:
+        return df.withColumns({names[0]: cell_index(F.col(y), size), names[1]: cell_index(F.col(x), size)})
+
     found = []
-    for i, size in enumerate(levels):
-        l = remaining.withColumns({"_cx": cell_index(F.col(lon), size), "_cy": cell_index(F.col(lat), size)})
+    for size in levels:
+        l = in_cells(remaining, lat, lon, size, ("_cy", "_cx"))
         l = (l.withColumn("_dx", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
              .withColumn("_dy", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
              .withColumns({"_ncx": F.col("_cx") + F.col("_dx"), "_ncy": F.col("_cy") + F.col("_dy")})
              .drop("_cx", "_cy", "_dx", "_dy"))
-        r = right.withColumns({"_ncx": cell_index(F.col("nn_lon"), size),
-                               "_ncy": cell_index(F.col("nn_lat"), size)})
-        j = l.join(r, [*group, "_ncx", "_ncy"])
-        dist = F.sqrt(F.pow(F.col(lat) - F.col("nn_lat"), 2) + F.pow(F.col(lon) - F.col("nn_lon"), 2))
-        best = (j.withColumn("dist", dist)
-                .groupBy(*left_key)
-                .agg(F.min(F.struct("dist", *[f"nn_{c}" for c in extra], "nn_lat", "nn_lon")).alias("b"))
-                .select(*left_key, "b.*"))
-        last = i == len(levels) - 1
-        if last:
-            found.append(best)
-            break
-        # one row per unsettled left row: small, kept so that later levels
-        # and the final union do not recompute earlier joins
-        best = cut_lineage(best)
+        # one row per left row: small, kept so that later levels and the final
+        # union do not recompute earlier joins
+        best = cut_lineage(best_of(l.join(in_cells(right, "nn_lat", "nn_lon", size, ("_ncy", "_ncx")), [*group, "_ncx", "_ncy"])))
         settled = best.where(F.col("dist") <= size)
         found.append(settled)
         remaining = cut_lineage(remaining.join(settled.select(*left_key), left_key, "left_anti"))
-    res = reduce(lambda a, b: a.unionByName(b), found)
-    return left.join(res, left_key)
+    found.append(best_of(_open_cells(in_cells(remaining, lat, lon, far, ("_l0", "_l1")),
+                                     in_cells(right, "nn_lat", "nn_lon", far, ("_r0", "_r1")), group, 2)))
+    return left.join(reduce(DataFrame.unionByName, found), left_key)
 
 
 def near_on_sphere(left: DataFrame, right: DataFrame, group: list[str], left_at=("lat", "lon"),
@@ -178,19 +193,10 @@ def near_on_sphere(left: DataFrame, right: DataFrame, group: list[str], left_at=
 
     Positions are points of the unit sphere, sorted into cubes of edge
     ``size``.  The sphere meets a few hundred cubes, so comparing the occupied
-    cubes of a group does not grow with its rows.  A cube is opened only if it
-    may hold a point nearer than the farthest point of the closest cube."""
+    cubes of a group does not grow with its rows."""
     def cubes(df, at, prefix):
         lat, lon = (F.radians(c) for c in at)
         xyz = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
         return df.withColumns({f"{prefix}{i}": F.floor(v / size).cast("int") for i, v in enumerate(xyz)})
 
-    l, r = cubes(left, left_at, "_l"), cubes(right, right_at, "_r")
-    lc, rc = [f"_l{i}" for i in range(3)], [f"_r{i}" for i in range(3)]
-    gaps = [F.abs(F.col(a) - F.col(b)) for a, b in zip(lc, rc)]
-    nearest = sum((F.greatest(g - 1, F.lit(0)) * F.greatest(g - 1, F.lit(0)) for g in gaps), F.lit(0))
-    farthest = sum(((g + 1) * (g + 1) for g in gaps), F.lit(0))
-    pairs = l.select(*group, *lc).distinct().join(r.select(*group, *rc).distinct(), group)
-    reach = F.min(farthest).over(Window.partitionBy(*group, *lc))
-    opened = pairs.withColumn("_reach", reach).where(nearest <= F.col("_reach")).drop("_reach")
-    return l.join(opened, [*group, *lc]).join(r, [*group, *rc]).drop(*lc, *rc)
+    return _open_cells(cubes(left, left_at, "_l"), cubes(right, right_at, "_r"), group, 3)

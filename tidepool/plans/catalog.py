@@ -142,30 +142,23 @@ def remove_datasets(spark: SparkSession, root: str, prefix: str = "trace_metals_
     beyond that many latest releases among datasets of equal ``family``, a
     column of the dataset table; datasets where it is null are kept.
 
-    The catalog is stored first; each table then gets a new published
-    version without the removed rows, so readers see either the old or the
-    new catalog, never a half-removed one.  Returns per catalog table the
-    rows before, removed and after."""
+    The catalog is stored first; each table that holds rows of theirs then gets
+    a new published version without them, so readers see the old or the new
+    table, never a half-written one.  Returns per catalog table the rows
+    before, removed and after."""
     folders = store_catalog(spark, root, fresh_dir(spark, "catalog"))
     before = {name: sinks.read_published(spark, f) for name, f in folders.items()}
     ds = before["datasets"]
     chosen = ds.where(F.col("short_name").startswith(prefix)).select("dataset_id")
     if keep_releases is not None:
         chosen = chosen.unionByName(catalog.beyond_recent_releases(ds, family, keep_releases).select("dataset_id"))
-    after = catalog.remove_datasets(before, chosen.distinct())
-    for name, df in after.items():
-        sinks.publish(spark, df, folders[name])
-    counts = None
-    for name, f in folders.items():
-        now = sinks.read_published(spark, f)
-        c = (before[name].select(F.lit(1).alias("b"), F.lit(0).alias("a"))
-             .unionByName(now.select(F.lit(0).alias("b"), F.lit(1).alias("a")))
-             .agg(F.sum("b").cast("bigint").alias("n_before"), F.sum("a").cast("bigint").alias("n_after"))
-             .select(F.lit(name).alias("table_name"), F.coalesce("n_before", F.lit(0)).alias("n_before"),
-                     F.coalesce("n_after", F.lit(0)).alias("n_after")))
-        counts = c if counts is None else counts.unionByName(c)
-    return counts.withColumn("n_removed", F.col("n_before") - F.col("n_after")).select(
-        "table_name", "n_before", "n_removed", "n_after")
+    counts = []
+    for name, df in catalog.remove_datasets(before, stored(chosen.distinct(), "removed")).items():
+        n_before, n_after = before[name].count(), df.count()
+        if n_after < n_before:  # a table that loses nothing keeps its version
+            sinks.publish(spark, df, folders[name])
+        counts.append((name, n_before, n_before - n_after, n_after))
+    return spark.createDataFrame(counts, "table_name string, n_before long, n_removed long, n_after long")
 
 
 def draft_variable_metadata(spark: SparkSession, root: str) -> DataFrame:
@@ -215,6 +208,33 @@ def check_organisms(spark: SparkSession, root: str) -> DataFrame:
             .select("submission", "row_no", "var_short_name", F.col("_hits")[0]["label"].alias("organism")))
 
 
+#: Cells per litre in one unit, by the unit's text in lower case without spaces.
+CELLS_PER_LITRE = {"cells/ml": 1000.0, "cells/l": 1.0}
+
+
+def organism_variables(spark: SparkSession, root: str) -> DataFrame:
+    """Variables with an organism, a unit that converts to cells per litre, or both."""
+    first = catalog.variables(_vars(spark, root)).select("submission", "row_no", "var_short_name", "var_unit")
+    unit = F.lower(F.regexp_replace("var_unit", r"(?U)\s+", ""))
+    factor = F.coalesce(*[F.when(unit == text, F.lit(value)) for text, value in CELLS_PER_LITRE.items()])
+    named = first.join(check_organisms(spark, root).select("submission", "row_no", "organism"), ["submission", "row_no"], "left")
+    return named.withColumn("factor", factor).where("organism is not null or factor is not null").drop("row_no", "var_unit")
+
+
+def organism_abundances(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every organism in all submitted datasets, in cells per litre.
+    Variables that have an organism but no usable unit, or such a unit but no
+    organism, are listed beside the run."""
+    variables = stored(organism_variables(spark, root), "organism_variables")
+    variables.where("organism is null or factor is null").write.parquet(fresh_dir(spark, "organisms_incomplete"))
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("var_short_name"), F.col(c).alias("value")) for c in cleaning.SUBMITTED_NUMERIC]))
+    rows = cleaning.clean_submitted(read_table(spark, root, "submitted_rows"), keep_extra=True)
+    values = rows.select("submission", "dataset", "line_no", "time", "lat", "lon", "depth", cells.alias("c")).where("c.value is not null")
+    counted = variables.where("organism is not null and factor is not null")
+    return values.select("*", "c.*").join(counted, ["submission", "var_short_name"]).select(
+        "dataset", "line_no", "var_short_name", "organism", "time", "lat", "lon", "depth", (F.col("value") * F.col("factor")).alias("abundance"))
+
+
 def audit_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Catalog-wide audit, one row per finding (check, item, detail):
     stranded variables (no dataset sheet) and datasets (no variables), names
