@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning
-from ..session import cut_lineage, fresh_dir, work_root
-from ..sources import sinks
+from ..session import fresh_dir, work_root
+from ..sources import buckets
 from ..sources.tables import read_table, table_path
-from .common import read_or_empty, run_available, single_file_glob
+from .common import run_available, single_file_glob
 
 CLEAN_SCHEMA = ("source_file string, line_no int, cruise string, time timestamp_ntz, lat double, lon double, "
                 "temperature double, salinity double, temperature_flag int, salinity_flag int")
@@ -17,10 +17,10 @@ CLEAN_SCHEMA = ("source_file string, line_no int, cruise string, time timestamp_
 def ingest_underway_stream(spark: SparkSession, source: str, schema, table: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> None:
     """Clean underway rows as their files land and merge them into ``table``,
-    partitioned by source file.  Each batch rewrites only the folders of the
-    source files it touches, with the stored rows of those files plus the new
-    ones, one row per (source_file, line_no): late or repeated rows count
-    once and a replayed batch leaves the same table."""
+    whose source files lie in hash buckets.  Each batch rewrites only the
+    buckets of its files, with their stored rows plus the new ones, one row per
+    (source_file, line_no): late or repeated rows count once and a replayed
+    batch leaves the same table."""
     work_root(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -28,20 +28,24 @@ def ingest_underway_stream(spark: SparkSession, source: str, schema, table: str,
     stream = reader.parquet(source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = cleaning.clean_underway(batch)
-        touched = new.select("source_file").distinct()
-        stored = read_or_empty(spark, table, CLEAN_SCHEMA).join(touched, "source_file", "left_semi")
+        touched = buckets.touched(batch, "source_file")
+        kept = buckets.read(spark, table, "rows", CLEAN_SCHEMA, touched)
         # a row delivered twice is cleaned to the same values both times
-        merged = cut_lineage(cleaning.drop_copies(stored.unionByName(new)))
-        sinks.write_partitioned(merged, table, ["source_file"], sort=["line_no"], dynamic=True)
+        merged = cleaning.drop_copies(kept.unionByName(cleaning.clean_underway(batch)))
+        buckets.apply(spark, table, {"rows": buckets.Change(merged, ("source_file",), touched)})
 
     run_available(spark, stream, handle, checkpoint, "underway_ingest")
 
 
+def current_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The clean table, as of the last batch."""
+    return buckets.read(spark, table, "rows", CLEAN_SCHEMA)
+
+
 def stream_ingest_underway(spark: SparkSession, root: str) -> DataFrame:
     """Stream the stored underway log into a fresh clean table and return it."""
     base = fresh_dir(spark, "underway_stream")
     schema = read_table(spark, root, "underway_log").schema
     ingest_underway_stream(spark, single_file_glob(table_path(root, "underway_log")), schema,
                            f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table").select(*[c.split()[0] for c in CLEAN_SCHEMA.split(", ")])
+    return current_rows(spark, f"{base}/table")
