@@ -131,7 +131,8 @@ def read_back(formatted: DataFrame, key: str = "conv_id", order: str = "turn") -
                 state[2] += len(trained)
                 state[3].update(trained.encode("utf-8", "surrogatepass"))
                 state[4] += len(text)
-            yield pd.DataFrame(done, columns=names, dtype=object)
+            if done:
+                yield pd.DataFrame(done, columns=names, dtype=object)
         if state is not None:
             yield pd.DataFrame([(current, *_summary(state))], columns=names, dtype=object)
 

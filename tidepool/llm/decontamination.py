@@ -207,7 +207,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
             for frame in batches:
                 keys = frame[key].tolist()
                 rows = [(keys[k], *m) for k, t in enumerate(frame["text"]) for m in covered_items(t, seeds.value, threshold)]
-                yield pd.DataFrame(rows, columns=names)
+                if rows:
+                    yield pd.DataFrame(rows, columns=names)
 
         found = found.unionByName(narrow.mapInPandas(search, schema))
     return found

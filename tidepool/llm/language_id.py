@@ -89,7 +89,8 @@ def _gram_counts(batches):
                 for k, c in enumerate(n.tolist()):
                     gram = chars[k * ORDER:(k + 1) * ORDER]
                     counts[gram] = counts.get(gram, 0) + c
-            yield pd.DataFrame({"lang": lang, "gram": list(counts), "n": list(counts.values())})
+            if counts:
+                yield pd.DataFrame({"lang": lang, "gram": list(counts), "n": list(counts.values())})
 
 
 def _pieces(texts: list[str]):
