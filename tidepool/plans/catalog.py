@@ -103,9 +103,10 @@ def build_catalog(spark: SparkSession, root: str, clean_obs: DataFrame | None =
     (``clean_obs``: the clean observations, when already stored)."""
     sheets, vs = _sheets(spark, root), _vars(spark, root)
     terms = read_table(spark, root, "catalog_terms")
-    ds = catalog.datasets(sheets)
+    # every other table joins these two
+    ds = stored(catalog.datasets(sheets), "datasets")
     ids = ds.select("submission", "dataset_id")
-    vids = catalog.variable_ids(vs, ds).select("dataset_id", "submission", "var_short_name", "variable_id").distinct()
+    vids = stored(catalog.variable_ids(vs, ds).select("dataset_id", "submission", "var_short_name", "variable_id").distinct(), "variables")
     kw = catalog.keywords(vs).join(vids, ["submission", "var_short_name"]).select("variable_id", "keyword")
     refs = catalog.references(sheets).join(ds.select("short_name", "dataset_id"), "short_name")
     cruises = (catalog.link_cruises(catalog.declared_cruise_names(sheets), read_table(spark, root, "cruises"))
