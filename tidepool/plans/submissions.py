@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions.numbers import has_text, text_kind
-from ..functions.text import blank_to_null, norm_token, sanitize_export, trim_ws
+from ..functions.text import norm_token, sanitize_export, trim_ws
 from ..functions.time import trunc_ntz
 from ..operators import catalog, cleaning, spatial, stats, windows
 from ..operators.cleaning import SUBMITTED_NUMERIC, SUBMITTED_TEXT, SUBMITTED_VARIABLES
