@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from . import sinks
 
-BUCKETS = 64
+BUCKETS = 32
 #: Folders of one bucket, from which on a change merges them.
 CROWDED = 16
 
