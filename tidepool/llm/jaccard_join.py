@@ -1,13 +1,13 @@
 """Near-duplicate documents: an exact Jaccard join over word shingles.
 
-Documents of equal shingle sets count as one.  Min-hash bands put similar sets
-into groups.  For the sets in groups, a table holds every token of the groups'
-unions with the number of sets that have it.  A set whose tokens the union
-holds too rarely cannot reach the threshold with any other and is never
-opened.  The rest meet under their rarest shared tokens: first each set with
-the most central one there, then only sets that are still in different
-components.  So a large group of copies costs one comparison for each copy, not
-one for each pair.
+Documents of equal shingle sets count as one.  All tokens (shingle hashes) have
+one order, the rare ones first, so two sets that link share one of their first
+tokens.  Each set meets the most central one under each of these, and sets that
+link form groups.  A token-group matrix then holds the union of the first
+tokens of each group's sets, with bounds on the sizes and the tokens that
+follow.  A set opens only the groups with which the bounds allow a link.  So a
+large group of copies costs about one comparison for each copy, not one for
+each pair, and no link between different groups is missed.
 """
 
 from __future__ import annotations
@@ -21,29 +21,22 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.session import fresh_dir
+from tidepool.session import stored
 
-BANDS = 40
-#: Chance to miss a pair exactly at the threshold when sets are put into groups.
-MISS = 1e-6
+#: Counters of the table that tells rare tokens from frequent ones, as a power of two: 256 KB in each task.
+COUNTER_BITS = 18
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Parts of a text of about a million bytes that end with a whole word.
 _PARTS = re.compile(rb"(?s).{1,1048576}[^\x20\x09-\x0D]*")
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
-def band_rows(threshold: float) -> int:
-    """Hashes in a band: as many as leave a pair at the threshold a chance under MISS to share none of the bands."""
-    return max(r for r in range(1, 65) if r == 1 or (1 - threshold ** r) ** BANDS <= MISS)
-
-
 @lru_cache(maxsize=1)
-def _numbers() -> tuple[np.ndarray, np.ndarray]:
-    """A random number for each byte, A-Z as a-z, and random odd factors for min-hashes."""
-    random = np.random.default_rng(9)
-    of_byte = random.integers(1, 1 << 63, 256, np.uint64)
+def _byte_numbers() -> np.ndarray:
+    """A random number for each byte, A-Z as a-z."""
+    of_byte = np.random.default_rng(9).integers(1, 1 << 63, 256, np.uint64)
     of_byte[65:91] = of_byte[97:123]
-    return of_byte, random.integers(0, 1 << 63, BANDS * 64, np.uint64) * np.uint64(2) + np.uint64(1)
+    return of_byte
 
 
 def word_hashes(data: bytes) -> np.ndarray:
@@ -59,7 +52,7 @@ def word_hashes(data: bytes) -> np.ndarray:
             powers[0] = 1
             letters = inside[1:-1]
             at = np.arange(len(piece))[letters] - np.repeat(starts, ends - starts)
-            values = _numbers()[0][piece[letters]] * np.cumprod(powers)[at]
+            values = _byte_numbers()[piece[letters]] * np.cumprod(powers)[at]
             found.append(np.add.reduceat(values, np.concatenate([[0], np.cumsum(ends - starts)[:-1]])))
     return np.concatenate(found)
 
@@ -75,16 +68,11 @@ def shingles(data: bytes, width: int) -> np.ndarray:
     return np.unique(out ^ (out >> np.uint64(29)))
 
 
-def bands(tokens: np.ndarray, rows: int) -> np.ndarray:
-    """One hash for each band of ``rows`` min-hashes."""
-    factors = _numbers()[1][:BANDS * rows, None]
-    lowest = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(tokens), 1024):
-        np.minimum(lowest, (factors * tokens[at:at + 1024]).min(1), out=lowest)
-    out = np.arange(BANDS, dtype=np.uint64)
-    for column in lowest.reshape(BANDS, rows).T:
-        out = (out ^ (out >> np.uint64(29))) * _FACTOR + column
-    return out
+def first_tokens(tokens: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """The tokens of a sorted set among which a set that links must share one: rare ones first, then by value."""
+    n = len(tokens)
+    order = np.argsort(levels[tokens >> np.uint64(64 - COUNTER_BITS)], kind="stable")
+    return tokens[order[:n + 1 + (-n * percent) // 100]]
 
 
 def _lists(parts: list[np.ndarray]) -> pa.Array:
@@ -92,20 +80,13 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)))
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows written to shared storage and read again, so that nothing before is computed twice."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def components(links: DataFrame) -> DataFrame:
     """Rows (node, root) for every node of the links (a, b): the smallest node that links reach.
 
     Alternates between hanging larger and smaller neighbours of each node on
     the smallest one, until nothing changes; long chains halve in each step.
     """
-    edges = _stored(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), "links")
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), "links")
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
@@ -113,7 +94,7 @@ def components(links: DataFrame) -> DataFrame:
         larger = both.where("root > node").join(lowest, "node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
         lowest = larger.groupBy("node").agg(F.min("root").alias("low"))
         smaller = larger.join(lowest, "node")
-        edges = _stored(smaller.select("node", F.col("low").alias("root")).unionByName(
+        edges = stored(smaller.select("node", F.col("low").alias("root")).unionByName(
             smaller.where("root <> low").select(F.col("root").alias("node"), F.col("low").alias("root"))).distinct(), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
         if now == before:
@@ -121,6 +102,28 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def _frequency_levels(rows: DataFrame, width: int) -> np.ndarray:
+    """For each counter the rounded logarithm of the tokens of all documents that fall into it."""
+    def count(batches):
+        counters = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(counters, shingles(text.as_py(), width) >> np.uint64(64 - COUNTER_BITS), 1)
+        used = np.flatnonzero(counters)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(counters[used])], names=["counter", "n"])
+
+    total = rows.select("data").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    found = total.select("counter", F.round(F.log2("n") * 4).cast("int").alias("level")).toPandas()
+    levels = np.zeros(1 << COUNTER_BITS, np.uint8)
+    levels[found["counter"].to_numpy()] = found["level"].to_numpy()
+    return levels
+
+
+def _can_link(n: Column, other: Column, common: Column, percent: int) -> Column:
+    """Whether sets of these sizes with at most so many common tokens can reach the threshold."""
+    return (F.least(n, other) * 100 >= F.greatest(n, other) * percent) & (common * (100 + percent) >= (n + other) * percent)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the threshold."""
     one = sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("tokens_a"))
@@ -143,7 +146,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     """
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
     rows = docs.select(F.col(key).alias("key"), data.alias("data")).withColumn("text_hash", F.xxhash64("data"))
-    threshold, key_type = percent / 100, docs.schema[key].dataType.simpleString()
+    key_type = docs.schema[key].dataType.simpleString()
+    levels = _frequency_levels(rows, width)
 
     def sketch(batches):
         for batch in batches:
@@ -154,15 +158,33 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
                 yield pa.RecordBatch.from_arrays(
                     [some.column("key"), some.column("text_hash"), pa.array([len(s) for s in sets], pa.int32()),
                      pa.array(np.array(ids, np.uint64).view(np.int64)),
-                     _lists([bands(s, band_rows(threshold)) if len(s) else s for s in sets])],
-                    names=["key", "text_hash", "n", "set_id", "bands"])
-
-    sketches = _stored(rows.mapInArrow(sketch, f"key {key_type}, text_hash long, n int, set_id long, bands array<long>"), "sketches")
-    in_bands = sketches.where("n > 0").select("set_id", F.explode("bands").alias("band"))
-    groups = in_bands.groupBy("band").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    grouped = in_bands.join(groups.select("band"), "band").select("set_id").distinct()
-    # one text for each grouped set
-    texts = sketches.join(grouped, "set_id").groupBy("set_id").agg(F.min(F.struct("key", "text_hash")).alias("one"))
+                     _lists([first_tokens(s, levels, percent) if len(s) else s for s in sets])],
+                    names=["key", "text_hash", "n", "set_id", "first"])
+
+    sketches = stored(rows.mapInArrow(sketch, f"key {key_type}, text_hash long, n int, set_id long, first array<long>"), "sketches")
+    distinct = sketches.where("n > 0").groupBy("set_id").agg(F.first("n").alias("n"), F.first("first").alias("first"))
+    entries = distinct.select("set_id", "n", F.posexplode("first").alias("place", "token"))
+    # the most central set under a token has the fewest rarer ones
+    central = entries.groupBy("token").agg(F.count("*").alias("held"), F.min(
+        F.struct((F.col("place") / F.col("n")).alias("rarer"), "set_id", "n", "place")).alias("centre")).where("held > 1")
+    opened = stored(entries.join(central.drop("held"), "token"), "opened")
+    sets = _token_sets(rows, sketches, opened.select("set_id").distinct(), width)
+
+    after = F.least(F.col("n") - F.col("place"), F.col("centre.n") - F.col("centre.place"))
+    first = opened.where((F.col("set_id") != F.col("centre.set_id")) & _can_link(F.col("n"), F.col("centre.n"), after, percent))
+    first = first.select(F.least("set_id", "centre.set_id").alias("a"), F.greatest("set_id", "centre.set_id").alias("b")).distinct()
+    links = stored(_linked(first, sets, percent), "first_links")
+
+    groups = components(links).select(F.col("node").alias("set_id"), F.col("root").alias("group"))
+    placed = opened.drop("centre").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+    placed = stored(placed, "placed")
+    links = links.unionByName(_linked(_between_groups(placed, percent), sets, percent))
+    return _with_components(sketches, components(links), key)
+
+
+def _token_sets(rows: DataFrame, sketches: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """All tokens of the wanted sets, each from one of its texts."""
+    texts = sketches.join(wanted, "set_id").groupBy("set_id").agg(F.min(F.struct("key", "text_hash")).alias("one"))
     same = F.col("key").eqNullSafe(F.col("one.key")) & (F.col("text_hash") == F.col("one.text_hash"))
 
     def token_sets(batches):
@@ -173,36 +195,28 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
                     [shingles(d, width) for d in some.column("data").to_pylist()])], names=["set_id", "tokens"])
 
     sets = rows.join(texts, same).dropDuplicates(["set_id"]).select("set_id", "data")
-    sets = _stored(sets.mapInArrow(token_sets, "set_id long, tokens array<long>"), "token_sets")
-
-    tokens = sets.select("set_id", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
-    union = tokens.groupBy("token").agg(F.count("*").alias("held")).where("held > 1")
-    shared = tokens.join(union, "token").groupBy("set_id", "n").agg(
-        F.sort_array(F.collect_list(F.struct("held", "token"))).alias("shared"))
-    # of two sets that link, both have a common token among their n - ceil(threshold * n) + 1 rarest
-    alone = F.col("n") - F.size("shared")
-    reach = F.col("n") - F.ceil(F.col("n") * percent / F.lit(100)) + 1 - alone
-    opened = shared.where(reach > 0).select("set_id", "n", alone.alias("alone"), F.posexplode(
-        F.slice("shared", F.lit(1), reach.cast("int"))).alias("place", "entry"))
-    opened = _stored(opened.select("set_id", "n", "alone", (F.col("alone") + F.col("place")).alias("place"), "entry.token"), "opened")
-
-    central = opened.groupBy("token").agg(F.min(F.struct((F.col("alone") / F.col("n")).alias("own"), "set_id")).alias("centre"))
-    first = opened.join(central, "token").select(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).where("a <> b").distinct()
-    links = _stored(_linked(first, sets, percent), "first_links")
-    roots = components(links)
-    placed = opened.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    placed = _stored(placed, "placed")
-    sizes = placed.groupBy("token", "root").agg(F.count("*").alias("members"))
-    largest = sizes.groupBy("token").agg(F.max(F.struct("members", "root")).alias("most"), F.count("*").alias("roots")).where("roots > 1")
-    open_tokens = placed.join(largest.select("token", F.col("most.root").alias("main")), "token")
-    rest = open_tokens.where("root <> main").select("token", *[F.col(c).alias(f"{c}_a") for c in ("set_id", "root", "n", "place")])
-    again = rest.join(open_tokens, "token").where(
-        (F.col("root") != F.col("root_a")) & (F.least("n", "n_a") * 100 >= F.greatest("n", "n_a") * percent)
-        # no more tokens can be common than follow this one in either set
-        & (F.least(F.col("n") - F.col("place"), F.col("n_a") - F.col("place_a")) * (100 + percent) >= (F.col("n") + F.col("n_a")) * percent))
-    again = again.select(F.least("set_id", "set_id_a").alias("a"), F.greatest("set_id", "set_id_a").alias("b")).distinct()
-    links = links.unionByName(_linked(again, sets, percent))
-    return _with_components(sketches, components(links), key)
+    return stored(sets.mapInArrow(token_sets, "set_id long, tokens array<long>"), "token_sets")
+
+
+def _between_groups(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in different groups that can link, from rows (set_id, n, place, token, group)."""
+    follow = F.col("n") - F.col("place")
+    matrix = placed.groupBy("token", "group").agg(
+        F.count("*").alias("members"), F.min("n").alias("shortest"), F.max("n").alias("longest"), F.max(follow).alias("follow"))
+    # sets of a token's largest group need not ask: those of the other groups ask for them
+    largest = matrix.groupBy("token").agg(F.max(F.struct("members", "group"))["group"].alias("main"), F.count("*").alias("groups"))
+    largest = largest.where("groups > 1").drop("groups")
+    asking = placed.join(largest, "token").where("group <> main").select(
+        "token", F.col("set_id").alias("a"), F.col("n").alias("n_a"), follow.alias("follow_a"), F.col("group").alias("group_a"))
+    nearest_size = F.greatest(F.least("n_a", "longest"), "shortest")
+    bound = F.least("follow_a", "follow") * (100 + percent) >= (F.col("n_a") + F.greatest(
+        F.col("shortest"), F.ceil(F.col("n_a") * percent / F.lit(100)))) * percent
+    qualifying = asking.join(matrix, "token").where(
+        (F.col("group") != F.col("group_a")) & bound
+        & (F.least("n_a", nearest_size) * 100 >= F.greatest("n_a", nearest_size) * percent))
+    pairs = qualifying.select("token", "group", "a", "n_a", "follow_a").join(placed, ["token", "group"]).where(
+        _can_link(F.col("n"), F.col("n_a"), F.least(follow, F.col("follow_a")), percent))
+    return pairs.select(F.least("set_id", "a").alias("a"), F.greatest("set_id", "a").alias("b")).distinct()
 
 
 def _with_components(sketches: DataFrame, roots: DataFrame, key: str) -> DataFrame:
