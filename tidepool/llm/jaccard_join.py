@@ -124,8 +124,11 @@ def _can_link(n: Column, other: Column, common: Column, percent: int) -> Column:
     return (F.least(n, other) * 100 >= F.greatest(n, other) * percent) & (common * (100 + percent) >= (n + other) * percent)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold."""
+def _linked(pairs: DataFrame, rows: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets reach the threshold; only the texts of these sets are read."""
+    pairs = stored(pairs, "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = _token_sets(rows, sketches, wanted, width)
     one = sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("tokens_a"))
     other = sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("tokens_b"))
     common = F.size(F.array_intersect("tokens_a", "tokens_b")).alias("common")
@@ -162,23 +165,25 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
                     names=["key", "text_hash", "n", "set_id", "first"])
 
     sketches = stored(rows.mapInArrow(sketch, f"key {key_type}, text_hash long, n int, set_id long, first array<long>"), "sketches")
+    some = sketches.select("set_id", F.explode("first").alias("token")).groupBy("token")
+    shared = some.agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("token")
     distinct = sketches.where("n > 0").groupBy("set_id").agg(F.first("n").alias("n"), F.first("first").alias("first"))
     entries = distinct.select("set_id", "n", F.posexplode("first").alias("place", "token"))
-    # the most central set under a token has the fewest rarer ones
-    central = entries.groupBy("token").agg(F.count("*").alias("held"), F.min(
-        F.struct((F.col("place") / F.col("n")).alias("rarer"), "set_id", "n", "place")).alias("centre")).where("held > 1")
-    opened = stored(entries.join(central.drop("held"), "token"), "opened")
-    sets = _token_sets(rows, sketches, opened.select("set_id").distinct(), width)
+    opened = stored(entries.join(shared, "token"), "opened")
 
+    # the most central set under a token has the fewest rarer ones
+    central = opened.groupBy("token").agg(F.min(
+        F.struct((F.col("place") / F.col("n")).alias("rarer"), "set_id", "n", "place")).alias("centre"))
     after = F.least(F.col("n") - F.col("place"), F.col("centre.n") - F.col("centre.place"))
-    first = opened.where((F.col("set_id") != F.col("centre.set_id")) & _can_link(F.col("n"), F.col("centre.n"), after, percent))
+    first = opened.join(central, "token").where(
+        (F.col("set_id") != F.col("centre.set_id")) & _can_link(F.col("n"), F.col("centre.n"), after, percent))
     first = first.select(F.least("set_id", "centre.set_id").alias("a"), F.greatest("set_id", "centre.set_id").alias("b")).distinct()
-    links = stored(_linked(first, sets, percent), "first_links")
+    links = stored(_linked(first, rows, sketches, width, percent), "first_links")
 
     groups = components(links).select(F.col("node").alias("set_id"), F.col("root").alias("group"))
-    placed = opened.drop("centre").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+    placed = opened.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     placed = stored(placed, "placed")
-    links = links.unionByName(_linked(_between_groups(placed, percent), sets, percent))
+    links = links.unionByName(_linked(_between_groups(placed, percent), rows, sketches, width, percent))
     return _with_components(sketches, components(links), key)
 
 
