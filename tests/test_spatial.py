@@ -114,3 +114,25 @@ def test_classify_points_plan_has_no_cartesian_product(spark):
                                  (F.col("id") % 12).cast("double").alias("lat"))
     plan = spatial.classify_points(df, terms_df(spark))._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_nearest_in_group_meets_few_points_of_a_dense_cloud(spark, monkeypatch):
+    kept, stored = [], spatial.stored
+
+    def counting(df, name):
+        found = stored(df, name)
+        kept.append(found.count() if name == "nearest_cells" else 0)
+        return found
+
+    monkeypatch.setattr(spatial, "stored", counting)
+    rnd = random.Random(3)
+    right = [(1, float(i % 50), 10 + rnd.randrange(900) / 10000, 20 + rnd.randrange(900) / 10000) for i in range(4000)]
+    left = [(i, 1, 10 + rnd.uniform(-0.02, 0.1), 20 + rnd.uniform(-0.02, 0.1)) for i in range(200)]
+    left += [(200 + i, 1, la, lo) for i, (_, _, la, lo) in enumerate(right[:50])]
+    got = {r.id: (r.dist, r.nn_t) for r in spatial.nearest_in_group(
+        spark.createDataFrame(left, "id long, g int, lat double, lon double"),
+        spark.createDataFrame(right, "g int, t double, lat double, lon double"), group=["g"], left_key=["id"], order=["t"], payload=["t"]).collect()}
+    for i, _, la, lo in left:
+        want = min((math.sqrt((la - y) ** 2 + (lo - x) ** 2), t) for _, t, y, x in right)
+        assert math.isclose(got[i][0], want[0], abs_tol=1e-12) and got[i][1] == want[1]
+    assert max(kept) <= 10 * len(left)
