@@ -76,3 +76,15 @@ def test_station_number_forms(spark):
     got = [r.n for r in one_col(spark, labels, "string")
            .select(cleaning.station_number(F.col("v")).alias("n")).collect()]
     assert got == [7, 7, 7, 7, 12, 3, None, None]
+
+
+def test_space_time_curve_takes_the_bits_in_turn(spark):
+    rows = [(i, -90 + i * 1.79, -180 + i * 3.57, i * 361) for i in range(101)]
+    at = F.expr("cast(timestamp_ntz'1950-01-01' + make_interval(0, 0, 0, days) as timestamp_ntz)")
+    curve = geo.space_time_curve(at, F.col("lat"), F.col("lon"))
+    placed = spark.createDataFrame(rows, "id int, lat double, lon double, days int").select("*", curve.alias("place"))
+    for r in placed.collect():
+        steps = [min(2 ** 14 - 1, int(share * 2 ** 14)) for share in (r.days / 36525, (r.lat + 90) / 180, (r.lon + 180) / 360)]
+        assert r.place == sum((s >> k & 1) << 3 * k + i for k in range(14) for i, s in enumerate(steps))
+    # every mention is computed for each record, unless the engine finds that they are equal
+    assert str(curve).lower().count("second") <= 3
