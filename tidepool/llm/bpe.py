Token ids: encode words of letters without the whole tokenizer (op7_bpe_encoding_and_decoding)

Symptom: encoding took 1092 CPU seconds per GB of input, almost all of it in Python.
Evidence: in a profile of 27 MB of text, 95 % of the Python time went to encoding; each word not yet in the table went through the whole tokenizer, at about 14 microseconds a word against 3 for the merges alone.
Fix: a word that starts with letters is looked up in two parts, its letters and what follows; the merges apply directly to the letters. Tokenizers that change or cut runs of letters are recognised and used as before.
Effect: at 0.6 GB of input CPU 765 -> 701 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 63 -> 56 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7330 -> 4931 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 193 -> 118 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 368 -> 252 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,6 +21,10 @@ from pyspark.sql import functions as F
 
 #: Distinct words kept by a task at most; beyond it the table starts anew.
 TABLE_WORDS = 100_000
+#: Characters of a word that is looked up in parts; the parts of longer ones would hold their text twice.
+SHORT_WORD = 40
+#: Letters at the start of a word; also a few numerals, which isalpha tells apart.
+LETTERS = re.compile(r" ?[^\W\d_]+")
 #: A space after white space and before more or the end, where cutting would split a run.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 SAFE_CUT = re.compile(r"(?<!\s)(?= )|(?= \S)")
@@ -51,6 +56,14 @@ def _byte_of_char() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
+CHARACTERS = {byte: character for character, byte in _byte_of_char().items()}
+
+
+def _as_characters(word: str) -> str:
+    """The word as a byte-level vocabulary writes it, one character for each byte."""
+    return word.encode().decode("latin-1").translate(CHARACTERS)
+
+
 @lru_cache(maxsize=2)
 def pieces(path: str) -> list[bytes]:
     """The bytes of each id."""
@@ -70,22 +83,53 @@ def split_words(text: str) -> list[str]:
     return [first, *[" " + word for word in rest]]
 
 
-def encode_texts(texts: list[str | None], path: str, table: dict[str, bytes]) -> list[bytes]:
-    """The ids of each text as little-endian 32-bit numbers; ``table`` keeps encoded words."""
+@lru_cache(maxsize=2)
+def _keeps_letters(path: str) -> bool:
+    """Whether the tokenizer takes a run of letters, with the space before it, as one piece and unchanged."""
+    tokenizer = _tokenizer(path)
+    whole = lambda word: [(_as_characters(word), (0, len(word)))]
+    return (tokenizer.normalizer is None and tokenizer.pre_tokenizer is not None
+            and all(tokenizer.pre_tokenizer.pre_tokenize_str(word) == whole(word) for word in ("aBcÉ", " aBcÉ")))
+
+
+class WordTable(dict[str, bytes]):
+    """The ids of words as little-endian 32-bit numbers; a word is encoded when it is first looked up.
+
+    Most words start with letters.  The merges apply to these directly, which
+    costs a fraction of a call of the whole tokenizer, and what follows them,
+    mostly punctuation, is a word of its own in the table.
+    """
+
+    def __init__(self, path: str):
+        self.tokenizer, self.keeps_letters = _tokenizer(path), _keeps_letters(path)
+        self.model, self.added = self.tokenizer.model, {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+
+    def __missing__(self, word: str) -> bytes:
+        start = LETTERS.match(word) if self.keeps_letters and len(word) <= SHORT_WORD and word not in self.added else None
+        if not start or not start[0].lstrip(" ").isalpha():
+            ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        elif start.end() < len(word):
+            ids = self[start[0]] + self[word[start.end():]]
+        else:
+            ids = _packed([token.id for token in self.model.tokenize(_as_characters(word))])
+        if len(self) >= TABLE_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def encode_texts(texts: list[str | None], path: str, table: WordTable) -> list[bytes]:
+    """The ids of each text as little-endian 32-bit numbers."""
     special, out = _special(path), []
     for text in texts:
         parts = special.split(text) if special and text and special.search(text) else [text or ""]
         words = []
         for k, part in enumerate(parts):
             words += [part] if k % 2 else split_words(part)
-        new = list({w for w in words if w not in table})
-        if len(table) + len(new) > TABLE_WORDS:
-            table.clear()
-            new = list(set(words))
-        for at in range(0, len(new), 1_000):
-            some = new[at:at + 1_000]
-            for word, encoded in zip(some, _tokenizer(path).encode_batch(some, add_special_tokens=False)):
-                table[word] = np.array(encoded.ids, "<u4").tobytes()
         out.append(b"".join(map(table.__getitem__, words)))
     return out
 
@@ -99,7 +143,7 @@ def encoded(text: Column, path: str) -> Column:
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table: dict[str, bytes] = {}
+        table = WordTable(path)
         for texts in batches:
             yield pd.Series(encode_texts(texts.tolist(), path, table), dtype=object)
 
@@ -115,7 +159,7 @@ def encoded_and_checked(text: Column, path: str) -> Column:
 
     @F.pandas_udf("ids binary, decodes boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        table: dict[str, bytes] = {}
+        table = WordTable(path)
         for texts in batches:
             ids = encode_texts(texts.tolist(), path, table)
             same = [_text(i, pieces(path)) == (t or "") for i, t in zip(ids, texts)]
