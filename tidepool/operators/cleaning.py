Wind records: deal each table once for the join by minute (georeference_wind_records)

Symptom: the job shuffled 232 MB for 0.08 GB of input.
Evidence: the plan had four exchanges. Track records were dealt by file and line to drop copies (104 MB), then again by cruise and minute for the join (100 MB); wind records likewise (28 MB for both).
Fix: copies share their cruise and minute, so both tables are dealt and sorted by these first. Copies are dropped as neighbours in that order, and the join uses the same order.
Effect: at 1 GB of input CPU 919 -> 761 s, shuffle 2.94 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 671 -> 310 MB; at 6 GB of input CPU 5820 -> 5931 s, shuffle 17.95 -> 8.08 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 3.81 GB, longest task 31 -> 35 s, peak JVM execution memory of a task 336 -> 206 MB; with hot keys, at 1 GB of input CPU 731 -> 712 s, shuffle 2.94 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 19 -> 28 s, peak JVM execution memory of a task 671 -> 310 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ..functions.geo import wrap_lon
 from ..functions.numbers import finite, parse_decimal
 from ..functions.text import decode_bytes, norm_token, trim_ws
-from ..functions.time import calendar_columns, from_decimal_day, from_julian_days, parse_time
+from ..functions.time import calendar_columns, from_decimal_day, from_julian_days, parse_time, trunc_ntz
 from ..sources import paths
 
 SUBMITTED_NUMERIC = ("lat", "lon", "depth", "prochlorococcus", "synechococcus", "nitrate")
@@ -24,7 +24,7 @@ SUBMITTED_TEXT = ("time", "lat", "lon", "depth", "cruise_name", "station",
 
 
 
-def drop_copies(df: DataFrame) -> DataFrame:
+def drop_copies(df: DataFrame, by: tuple = ()) -> DataFrame:
     """One row per group of exact copies.
 
     The raw tables guarantee that rows agreeing on their key are exact
@@ -32,8 +32,18 @@ def drop_copies(df: DataFrame) -> DataFrame:
     per key.  It runs as a hash aggregation with map-side combining, where
     ``dropDuplicates(key)`` keeps the first value of every other column with
     a sort-based aggregate.  Select only the needed columns first: long text
-    left out is never hashed."""
-    return df.distinct()
+    left out is never hashed.
+
+    With ``by``, columns on which the rows are joined next, rows are dealt and
+    sorted by these first, and copies are dropped as neighbours.  The join then
+    needs no further shuffle or sort, and no task holds a table of its rows.
+    Rows that share ``by`` stay in one task, so they should be few."""
+    if not by:
+        return df.distinct()
+    # as in distinct(), -0.0 becomes 0.0
+    plain = df.withColumns({c: F.col(c) + F.lit(0.0) for c, kind in df.dtypes if kind == "double"})
+    same = Window.partitionBy(*by, *[c for c in df.columns if c not in by]).orderBy(*by)
+    return plain.repartition(*by).withColumn("_copy", F.row_number().over(same)).where("_copy = 1").drop("_copy")
 
 
 # ---------------------------------------------------------------- underway
@@ -41,18 +51,24 @@ def drop_copies(df: DataFrame) -> DataFrame:
 UNDERWAY_READINGS = ("temperature", "salinity", "flag_word")
 
 
-def underway_positions(log: DataFrame, readings: tuple = UNDERWAY_READINGS) -> DataFrame:
+def underway_positions(log: DataFrame, readings: tuple = UNDERWAY_READINGS, minutes: bool = False) -> DataFrame:
     """Distinct underway records with a latitude, carrying cruise token,
     time and -180..180 longitude; no range check on latitude.  ``readings``
     are the sensor columns carried along; jobs that need positions only pass
     none, so the scan and the de-duplication skip them.
 
     Records are dealt by their key before copies are dropped.  Copies are few,
-    so a task that read a large file would otherwise hold all its records."""
-    readings = tuple(readings)
+    so a task that read a large file would otherwise hold all its records.
+    With ``minutes`` a column ``minute`` is added, and records are dealt by
+    cruise and minute, which copies share too, ready for a join on both.  A task
+    then holds what a ship records in a minute, however long the cruise."""
+    readings, key = tuple(readings), ("source_file", "line_no")
+    if minutes:
+        typed = _typed_positions(log.where(F.col("lat").isNotNull()), key, readings)
+        return drop_copies(typed.withColumn("minute", trunc_ntz(F.col("time"))), by=("cruise", "minute"))
     kept = log.select("source_file", "line_no", "cruise", "year", "day_of_year", "lat", "lon", *readings).where(
         F.col("lat").isNotNull())
-    return _typed_positions(drop_copies(kept.repartition("source_file", "line_no")), ("source_file", "line_no"), readings)
+    return _typed_positions(drop_copies(kept.repartition(*key)), key, readings)
 
 
 def _typed_positions(log: DataFrame, key: tuple = (), readings: tuple = ()) -> DataFrame:
@@ -68,13 +84,14 @@ def track_points(log: DataFrame) -> DataFrame:
     return _typed_positions(log.where(F.col("lat").isNotNull())).groupBy("cruise", "lat", "lon").agg(F.min("time").alias("time"))
 
 
-def clean_underway(log: DataFrame, readings: bool = True) -> DataFrame:
+def clean_underway(log: DataFrame, readings: bool = True, minutes: bool = False) -> DataFrame:
     """Typed underway observations: one row per (source_file, line_no), latitude
     in range, decimal-day time, -180..180 longitude, sentinels nulled and the
     two-digit flag word split into per-variable flags.  Without ``readings``
-    only the key, cruise, time and position columns are read and returned."""
+    only the key, cruise, time and position columns are read and returned; these
+    can be dealt by ``minutes`` (see :func:`underway_positions`)."""
     if not readings:
-        return underway_positions(log.where(F.col("lat").between(-90, 90)), readings=())
+        return underway_positions(log.where(F.col("lat").between(-90, 90)), readings=(), minutes=minutes)
     pos = underway_positions(log.where(F.col("lat").between(-90, 90)))
     t = F.col("temperature")
     return pos.select(

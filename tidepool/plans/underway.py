@@ -15,8 +15,8 @@ from ..sources.tables import read_table
 UNDERWAY_VARIABLES = ["temperature", "salinity"]
 
 
-def clean(spark: SparkSession, root: str, readings: bool = True) -> DataFrame:
-    return cleaning.clean_underway(read_table(spark, root, "underway_log"), readings)
+def clean(spark: SparkSession, root: str, readings: bool = True, minutes: bool = False) -> DataFrame:
+    return cleaning.clean_underway(read_table(spark, root, "underway_log"), readings, minutes)
 
 
 def underway_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -182,16 +182,17 @@ def underway_region_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def georeference_wind_records(spark: SparkSession, root: str) -> DataFrame:
     """Wind records, which carry only a clock time, with the ship positions
-    recorded in the same minute of the same cruise (one row per pair)."""
-    parts = ["year", "jday", "hour", "minute", "second", "msec"]
-    wind = cleaning.drop_copies(read_table(spark, root, "wind_log").select(
-        "source_file", "line_no", "cruise", *parts, "wind_true_speed", "wind_true_heading"))
-    at = from_day_and_clock(*[F.col(c).cast("int") for c in parts])
-    wind = wind.select("source_file", "line_no", norm_token(F.col("cruise")).alias("cruise"),
-                       trunc_ntz(at).alias("time"), "wind_true_speed", "wind_true_heading").where(F.col("time").isNotNull())
-    track = clean(spark, root, readings=False).select(
+    recorded in the same minute of the same cruise (one row per pair).  Both
+    tables are dealt once, by cruise and minute: copies meet there, and so do
+    the rows to join."""
+    at = from_day_and_clock(*[F.col(c).cast("int") for c in ("year", "jday", "hour", "minute", "second", "msec")])
+    wind = read_table(spark, root, "wind_log").select(
+        "source_file", "line_no", norm_token(F.col("cruise")).alias("cruise"), at.alias("at"),
+        trunc_ntz(at).alias("time"), "wind_true_speed", "wind_true_heading").where(F.col("time").isNotNull())
+    wind = cleaning.drop_copies(wind, by=("cruise", "time")).drop("at")
+    track = clean(spark, root, readings=False, minutes=True).select(
         F.col("source_file").alias("track_file"), F.col("line_no").alias("track_line"), "cruise",
-        trunc_ntz(F.col("time")).alias("time"), "lat", "lon")
+        F.col("minute").alias("time"), "lat", "lon")
     return wind.join(track, ["cruise", "time"]).select(
         "source_file", "line_no", "track_file", "track_line", "cruise", "time", "lat", "lon", "wind_true_speed",
         "wind_true_heading")
