Grid cells near a record: look in wider buckets (colocate_underway_with_grid)

Symptom: the job shuffled 429 MB for 0.08 GB of input.
Evidence: 276 MB of it were probes. A bucket was as wide as the search range, so each of 3.5 million records was sent to four buckets, 14.0 million rows in all.
Fix: buckets are four times as wide. A record goes to a further bucket only if it lies near an edge; the exact distance test is unchanged. A record is compared with more cells of its day, about 25 instead of 4 on a quarter-degree grid.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 718 -> 563 s, shuffle 5.58 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3014 -> 2162 s, shuffle 33.73 -> 18.48 GB, spill 0.00 -> 0.00 GB, read 15.25 -> 15.25 GB, longest task 53 -> 14 s, peak JVM execution memory of a task 807 -> 543 MB; with hot keys, at 1 GB of input CPU 662 -> 554 s, shuffle 5.58 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -4,7 +4,7 @@ copies, re-issues, gaps, climatologies and co-location with ship data."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ..functions.geo import wrap_lon
 from ..functions.time import anchored_period, calendar_columns, composite_period, day_number
@@ -206,24 +206,34 @@ def grid_daily_anomaly(spark: SparkSession, root: str) -> DataFrame:
         "anomaly", F.col("value") - F.col("climatology"))
 
 
+#: Width of a bucket of grid cells, as a multiple of the distance within which a cell is near.
+BUCKET_WIDTH = 8
+
+
+def near_buckets(degrees: Column, half: float) -> Column:
+    """The buckets, one or two, that hold all values within ``half`` of the given one."""
+    bucket = lambda value: F.floor(value / (BUCKET_WIDTH * half)).cast("long")
+    return F.sequence(bucket(degrees - half), bucket(degrees + half))
+
+
 def colocate(left: DataFrame, grid: DataFrame, half: float = 0.125, keys=("source_file", "line_no"),
              value: str = "sst") -> DataFrame:
     """Each left row matched to the same-day grid cell whose centre lies within
     ``half`` degrees in both lat and lon (smallest cell lat, then lon, among
-    several).  Cells are bucketed by ``2 * half`` degrees, so a row probes at
-    most four buckets in an equi-join; the exact test follows.  The left rows
-    and the matches are stored, so a few matches find their rows by a broadcast
-    and the left rows are not moved again."""
-    size = 2 * half
+    several).  Cells are joined by day and bucket, and the exact test follows.
+    Buckets are wide, so few rows lie near an edge and go to more than one:
+    spread evenly, 16 rows make 25 probes.  The left rows and the matches are
+    stored, so a few matches find their rows by a broadcast and the left rows
+    are not moved again."""
+    size = BUCKET_WIDTH * half
     left = stored(left, "colocated_rows")
     g = grid.select(F.col("time").cast("date").alias("date"), F.col("lat").alias("cell_lat"),
                     F.col("lon").alias("cell_lon"), F.col("value").alias(value),
                     F.floor(F.col("lat") / size).cast("long").alias("_by"),
                     F.floor(F.col("lon") / size).cast("long").alias("_bx"))
     l = left.withColumn("date", F.col("time").cast("date"))
-    by = F.sequence(F.floor((F.col("lat") - half) / size).cast("long"), F.floor((F.col("lat") + half) / size).cast("long"))
-    bx = F.sequence(F.floor((F.col("lon") - half) / size).cast("long"), F.floor((F.col("lon") + half) / size).cast("long"))
-    l = l.withColumn("_by", F.explode(by)).withColumn("_bx", F.explode(bx))
+    l = l.withColumn("_by", F.explode(near_buckets(F.col("lat"), half))).withColumn(
+        "_bx", F.explode(near_buckets(F.col("lon"), half)))
     j = l.join(g, ["date", "_by", "_bx"]).where(
         (F.abs(F.col("lat") - F.col("cell_lat")) <= half) & (F.abs(F.col("lon") - F.col("cell_lon")) <= half))
     keys = list(keys)
